@@ -15,21 +15,32 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Lazily scan landed table ``name`` under ``source_dir``."""
-    return spark.read.parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Lazily scan landed table ``name`` under ``source_dir``.
+
+    With ``spread``, a table that arrives in fewer scan partitions than the
+    cluster has cores (a few large files or row groups) is redistributed first,
+    so that per-row decoding uses every core. Large tables already come in many
+    partitions and are read as they are, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def series_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, SERIES_PAYLOADS)
+    return read_table(spark, source_dir, SERIES_PAYLOADS, spread=True)
 
 
 def survey_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, SURVEY_PAYLOADS)
+    return read_table(spark, source_dir, SURVEY_PAYLOADS, spread=True)
 
 
 def home_value_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, HOME_VALUE_WIDE)
+    return read_table(spark, source_dir, HOME_VALUE_WIDE, spread=True)
 
 
 def state_codes(spark: SparkSession, source_dir: str) -> DataFrame:

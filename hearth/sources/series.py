@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions import DATE_PATTERN, DECIMAL_PATTERN
+from hearth.functions import DATE_PATTERN, strict_double
 
 # Reject reasons, in the order they are tested.
 REASON_STATUS = "status"
@@ -20,69 +20,80 @@ REASON_SHAPE = "shape"
 REASON_DATE = "date"
 REASON_CONFLICT = "conflict"
 
-_ELEMENT_OK = (
-    "coalesce(forall(elements, e -> "
-    "schema_of_variant(e) LIKE 'OBJECT<%' "
-    "AND schema_of_variant(variant_get(e, '$.date', 'variant')) = 'STRING' "
-    "AND schema_of_variant(variant_get(e, '$.value', 'variant')) IN ('STRING', 'VOID')), false)"
-)
-_DATES_OK = (
-    "coalesce(forall(elements, e -> "
-    f"variant_get(e, '$.date', 'string') RLIKE '{DATE_PATTERN}' "
-    "AND try_to_date(variant_get(e, '$.date', 'string'), 'yyyy-MM-dd') IS NOT NULL), false)"
-)
-_OBSERVATIONS = (
-    "transform(elements, e -> named_struct("
-    "'date', try_to_date(variant_get(e, '$.date', 'string'), 'yyyy-MM-dd'), "
-    "'value', CASE WHEN variant_get(e, '$.value', 'string') "
-    f"RLIKE '{DECIMAL_PATTERN}' "
-    "THEN try_cast(variant_get(e, '$.value', 'string') AS DOUBLE) END))"
-)
+# Merged JSON type of a well-formed ``observations`` list, as ``schema_of_variant``
+# reports it: a list of objects whose ``date`` is always a string and whose
+# ``value`` is a string or null.
+_EMPTY_LIST = "ARRAY<VOID>"
+_OBJECT_LIST = r"^ARRAY<OBJECT<.*>>$"
+_DATE_FIELD = r"[<,] ?date: STRING[,>]"
+_VALUE_FIELD = r"[<,] ?value: (STRING|VOID)[,>]"
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its verdict and its parsed observations.
 
     Columns: payload_id, series_id, landed_at, http_status, reason (null when the
-    payload decodes), conflict (the list gives one date two different values)
-    and observations ``array<struct<date: date, value: double>>`` (null unless
-    the payload decodes; empty when the list is missing or empty) and kept
-    (the observations again, null when the payload conflicts).
+    payload decodes), conflict (the list gives one date two different values),
+    observations ``array<struct<date: date, value: double>>`` (null unless the
+    payload decodes; empty when the list is missing or empty) and kept (the
+    observations again, null when the payload conflicts).
+
+    The body is parsed once. Field types are checked on the merged type of the
+    whole list, so no per-element JSON work is needed beyond one extraction.
     """
     doc = F.try_parse_json("body")
-    base = payloads.select(
-        "payload_id",
-        "series_id",
-        "landed_at",
-        "http_status",
-        doc.alias("doc"),
+    parsed = payloads.select(
+        "payload_id", "series_id", "landed_at", "http_status", doc.alias("doc")
     ).select(
-        "*",
+        "payload_id", "series_id", "landed_at", "http_status", "doc",
         F.schema_of_variant("doc").alias("doc_type"),
         F.variant_get("doc", "$.observations", "variant").alias("obs"),
     ).select(
-        "*",
-        F.try_variant_get("obs", "$", "array<variant>").alias("elements"),
+        "payload_id", "series_id", "landed_at", "http_status", "doc", "doc_type", "obs",
+        F.schema_of_variant("obs").alias("obs_type"),
+    )
+    typed_ok = (F.col("obs_type") == _EMPTY_LIST) | (
+        F.col("obs_type").rlike(_OBJECT_LIST)
+        & F.col("obs_type").rlike(_DATE_FIELD)
+        & F.col("obs_type").rlike(_VALUE_FIELD)
+    )
+    extracted = parsed.select(
+        "payload_id", "series_id", "landed_at", "http_status", "doc", "doc_type", "obs",
+        F.when(typed_ok, F.try_variant_get("obs", "$", "array<struct<date: string, value: string>>")).alias(
+            "elements"
+        ),
     )
+    elements = F.col("elements")
     status_bad = F.col("http_status").isNull() | (F.col("http_status") != 200)
     body_bad = F.col("doc").isNull() | ~F.coalesce(F.col("doc_type").startswith("OBJECT<"), F.lit(False))
     present = F.col("obs").isNotNull()
-    shape_bad = present & (F.col("elements").isNull() | ~F.expr(_ELEMENT_OK))
-    date_bad = present & ~F.expr(_DATES_OK)
+    well_formed = F.coalesce(F.forall(elements, lambda e: e.isNotNull() & e["date"].isNotNull()), F.lit(False))
+    valid_dates = F.coalesce(
+        F.forall(elements, lambda e: e["date"].rlike(DATE_PATTERN) & F.try_to_date(e["date"], "yyyy-MM-dd").isNotNull()),
+        F.lit(False),
+    )
     reason = (
         F.when(status_bad, F.lit(REASON_STATUS))
         .when(body_bad, F.lit(REASON_BODY))
-        .when(shape_bad, F.lit(REASON_SHAPE))
-        .when(date_bad, F.lit(REASON_DATE))
+        .when(present & ~well_formed, F.lit(REASON_SHAPE))
+        .when(present & ~valid_dates, F.lit(REASON_DATE))
     )
-    checked = base.select(
+    judged = extracted.select(
         "payload_id", "series_id", "landed_at", "http_status", reason.alias("reason"), "elements"
     )
     observations = F.when(
         F.col("reason").isNull(),
-        F.coalesce(F.expr(_OBSERVATIONS), F.array().cast("array<struct<date: date, value: double>>")),
+        F.coalesce(
+            F.transform(
+                elements,
+                lambda e: F.struct(
+                    F.try_to_date(e["date"], "yyyy-MM-dd").alias("date"), strict_double(e["value"]).alias("value")
+                ),
+            ),
+            F.array().cast("array<struct<date: date, value: double>>"),
+        ),
     )
-    with_obs = checked.select(
+    with_obs = judged.select(
         "payload_id", "series_id", "landed_at", "http_status", "reason", observations.alias("observations")
     )
     flagged = with_obs.withColumn("conflict", has_conflict(F.col("observations")))
@@ -101,12 +112,21 @@ def decoded_rows(checked: DataFrame) -> DataFrame:
     Rejected payloads carry a null list and explode to no rows. Filtering on
     ``reason`` instead would make the optimizer evaluate the checks twice.
     """
-    return checked.select("payload_id", "series_id", "landed_at", F.inline("observations"))
+    return _explode(checked, "observations")
 
 
 def kept_rows(checked: DataFrame) -> DataFrame:
     """Observations of accepted payloads that list no date with two different values."""
-    return checked.select("payload_id", "series_id", "landed_at", F.inline("kept"))
+    return _explode(checked, "kept")
+
+
+def _explode(checked: DataFrame, column: str) -> DataFrame:
+    # The outer form keeps the optimizer from inferring a non-empty filter on the
+    # list and pushing it, with the whole check, below the projection. Null and
+    # empty lists give one null row, removed after the explode (accepted dates
+    # are never null).
+    rows = checked.select("payload_id", "series_id", "landed_at", F.inline_outer(column))
+    return rows.where(F.col("date").isNotNull())
 
 
 def rejects(checked: DataFrame, include_conflicts: bool = True) -> DataFrame:

@@ -27,12 +27,8 @@ REASON_BODY = "body"
 REASON_HEADER = "header"
 REASON_RAGGED = "ragged"
 
-_GRID_OK = (
-    "coalesce(size(arrays) > 0 AND forall(arrays, r -> "
-    "schema_of_variant(r) LIKE 'ARRAY<%' "
-    "AND forall(try_variant_get(r, '$', 'array<variant>'), "
-    "x -> schema_of_variant(x) IN ('STRING', 'VOID'))), false)"
-)
+# Merged JSON types of a body that is a list of lists of strings or nulls.
+_GRID_TYPES = ["ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>"]
 
 
 def _index_of(field: str) -> Column:
@@ -52,16 +48,19 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         doc.alias("doc"),
     ).select(
         "*",
-        F.try_variant_get("doc", "$", "array<variant>").alias("arrays"),
+        F.schema_of_variant("doc").alias("doc_type"),
     )
-    grid_ok = F.expr(_GRID_OK)
-    with_grid = base.select(
+    typed = base.select(
         "*",
-        grid_ok.alias("grid_ok"),
-    ).select(
+        F.when(F.col("doc_type").isin(*_GRID_TYPES), F.try_variant_get("doc", "$", "array<array<string>>")).alias(
+            "grid"
+        ),
+    )
+    with_grid = typed.select(
         "*",
-        F.when(F.col("grid_ok"), F.try_variant_get("doc", "$", "array<array<string>>")).alias("grid"),
-    ).select("*", F.col("grid")[0].alias("header"))
+        F.coalesce(F.forall("grid", lambda r: r.isNotNull()), F.lit(False)).alias("grid_ok"),
+        F.col("grid")[0].alias("header"),
+    )
     header = F.col("header")
     header_bad = (F.size(F.array_distinct(header)) < F.size(header)) | ~F.forall(
         F.array(*[F.lit(f) for f in SURVEY_REQUIRED_FIELDS]), lambda f: F.coalesce(F.array_contains(header, f), F.lit(False))
@@ -110,9 +109,12 @@ def decoded_rows(checked: DataFrame) -> DataFrame:
         _index_of(SURVEY_AREA_FIELD).alias("i_area"),
         *[_index_of(code).alias(f"i_{code}") for code, _ in SURVEY_MEASURES],
     )
+    # The outer form keeps the optimizer from pushing an inferred non-empty
+    # filter, with the whole check, below the projection; the null row it gives
+    # for rejected payloads fails ``pos > 0``.
     positioned = indexed.select(
         *[c for c in indexed.columns if c != "grid"],
-        F.posexplode("grid").alias("pos", "row"),
+        F.posexplode_outer("grid").alias("pos", "row"),
     ).where(F.col("pos") > 0)
 
     def field(index: str) -> Column:
