@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.housing import DEFAULT_START, SUPPRESSED
+from hearth.operators import index as index_ops
+from hearth.operators import panel as panel_ops
 from hearth.operators import quality as q
+from hearth.operators import survey as survey_ops
 from hearth.plans import index as index_plans
 from hearth.plans import series as series_plans
 from hearth.plans import survey as survey_plans
-from hearth.plans.panel import panel_frame
 from hearth.sources import index as wide_index
 from hearth.sources import landed
+from hearth.sources.store import materialize
 
 # ---------------------------------------------------------------- source profiles
 
@@ -143,13 +146,15 @@ def quality_report(spark: SparkSession, source_dir: str, start: str = DEFAULT_ST
 
     Columns: table_name, rule, column_name, violations.
     """
-    survey_payloads = landed.survey_payloads(spark, source_dir)
-    wide = landed.home_value_wide(spark, source_dir)
-    ingest = survey_plans.ingest_frame(survey_payloads)
-    clean_survey = survey_plans.clean_frame(survey_payloads)
-    long = index_plans.reshape_frame(wide, start)
-    clean_index = index_plans.clean_frame(wide, start)
-    panel = panel_frame(spark, source_dir, start)
+    # Each intermediate is staged once; the clean tables and the panel are built
+    # from the staged copies, so no landed table is decoded twice.
+    ingest = materialize(spark, survey_plans.ingest_frame(landed.survey_payloads(spark, source_dir)))
+    long = materialize(spark, index_plans.reshape_frame(landed.home_value_wide(spark, source_dir), start))
+    clean_survey = survey_ops.clean(ingest)
+    clean_index = index_ops.clean(long)
+    index_yearly = index_ops.yearly_means(clean_index).select("region_name", "year", "zhvi")
+    national = series_plans.national_frame(landed.series_payloads(spark, source_dir), start)
+    panel = materialize(spark, panel_ops.join_panel(index_yearly, clean_survey, national))
 
     panel_rules = (
         q.nulls(panel, "build_panel", ["state_name"])

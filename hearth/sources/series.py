@@ -135,11 +135,15 @@ def rejects(checked: DataFrame, include_conflicts: bool = True) -> DataFrame:
         F.col("reason"),
         F.when(F.col("conflict"), F.lit(REASON_CONFLICT)) if include_conflicts else F.lit(None),
     )
-    return checked.select(
-        "payload_id", "series_id", "landed_at", "http_status", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    # The reason passes through a one-row explode so the filter on it stays above
+    # the checks; pushed below them, it would repeat every check once more.
+    rows = checked.select(
+        "payload_id", "series_id", "landed_at", "http_status", F.explode_outer(F.array(reason)).alias("reason")
+    )
+    return rows.where(F.col("reason").isNotNull())
 
 
 def kept_payloads(checked: DataFrame) -> DataFrame:
     """Accepted payloads that list no date with two different values."""
-    return checked.where(F.col("kept").isNotNull())
+    rows = checked.select(*[c for c in checked.columns if c != "kept"], F.explode_outer(F.array("kept")).alias("kept"))
+    return rows.where(F.col("kept").isNotNull())

@@ -36,6 +36,23 @@ def storage_root(spark: SparkSession, root: str | None = None) -> str:
     return f"{base.rstrip('/')}/hearth"
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint directory and cut its lineage.
+
+    A job that reads one intermediate several times computes it once, and a
+    lost executor costs a re-read of the checkpoint, not a recomputation from
+    the landed tables. The checkpoint directory is taken from the session
+    (``spark.checkpoint.dir``), which a cluster points at shared storage.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise ValueError("set spark.checkpoint.dir to a shared folder to stage intermediates")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -149,6 +149,11 @@ def survey_rows(checked: DataFrame) -> DataFrame:
 
 
 def rejects(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select(
-        "payload_id", "survey_year", "geo_level", "requested_state", "landed_at", "http_status", "reason"
+    """Payloads that cannot be used, with the first reason that applies."""
+    # The reason passes through a one-row explode so the filter on it stays above
+    # the checks; pushed below them, it would repeat every check once more.
+    rows = checked.select(
+        "payload_id", "survey_year", "geo_level", "requested_state", "landed_at", "http_status",
+        F.explode_outer(F.array("reason")).alias("reason"),
     )
+    return rows.where(F.col("reason").isNotNull())
