@@ -14,6 +14,25 @@ from hearth.sources.store import TableStore, read_csv
 from hearth.plans.survey import preview_order
 
 
+# Reference SQL (DuckDB) for ``index_yearly_means`` over the landed wide table:
+# unpivot the month columns, drop empty and NaN cells and months before the
+# default start, collapse exact copies, then average per name and year.
+INDEX_YEARLY_MEANS_SQL = """
+WITH long AS (
+    SELECT region_id, region_name, state_name, size_rank, region_type,
+           CAST(try_strptime(substr(month, 2), '%Y_%m_%d') AS DATE) AS date, zhvi
+    FROM (UNPIVOT home_value_wide ON COLUMNS('^m[0-9]{4}_[0-9]{2}_[0-9]{2}$') INTO NAME month VALUE zhvi)
+), clean AS (
+    SELECT DISTINCT * FROM long
+    WHERE zhvi IS NOT NULL AND NOT isnan(zhvi) AND date >= DATE '2000-01-01'
+)
+SELECT region_name, CAST(year(date) AS INTEGER) AS year, avg(zhvi) AS zhvi
+FROM clean
+WHERE region_name IS NOT NULL
+GROUP BY region_name, year(date)
+"""
+
+
 def reshape_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None) -> DataFrame:
     return wide_index.reshape(wide, start, end, INDEX_ID_COLUMNS).select(
         "region_id", "region_name", "state_name", "size_rank", "region_type", "date", "zhvi"
