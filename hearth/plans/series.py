@@ -203,3 +203,26 @@ def series_preview(
     head = aligned.orderBy("date").limit(PREVIEW_ROWS)
     path = store.write_csv(head.coalesce(1), "series_preview")
     return read_csv(spark, path, ALIGNED_SCHEMA).orderBy("date")
+
+
+def state_series_yearly(spark: SparkSession, source_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Yearly means of the state-level series, keyed by state FIPS code, ready to meet the panel.
+
+    The catalog marks a series as state-level and names its state's FIPS code;
+    the upserted values of those series are averaged per calendar year.
+    Catalog entries listed more than once count once (the least title and
+    units win). Columns: state_fips, series_id, title, units, year,
+    mean_value, observations.
+    """
+    entry = F.min(F.struct("geo_fips", "title", "units"))
+    catalog = (
+        landed.series_catalog(spark, source_dir)
+        .where((F.col("geo_level") == "state") & F.col("geo_fips").isNotNull())
+        .groupBy("series_id")
+        .agg(entry.alias("e"))
+        .select("series_id", F.col("e.geo_fips").alias("state_fips"), F.col("e.title").alias("title"), F.col("e.units").alias("units"))
+    )
+    means = series_yearly_means_frame(ingest_frame(landed.series_payloads(spark, source_dir), start))
+    return means.join(catalog, "series_id", "inner").select(
+        "state_fips", "series_id", "title", "units", "year", "mean_value", "observations"
+    )

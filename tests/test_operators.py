@@ -66,3 +66,26 @@ def test_index_yearly_means_match_reference_sql(spark, data_root, scale):
     want = {(n, y): z for n, y, z in con.execute(index_plans.INDEX_YEARLY_MEANS_SQL).fetchall()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_state_series_yearly_is_yearly_means_of_state_series(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    from hearth.plans import series as series_plans
+
+    catalog = pq.read_table(f"{small_dir}/series_catalog.parquet").to_pylist()
+    state = {}
+    for c in catalog:
+        if c["geo_level"] == "state" and c["geo_fips"] is not None:
+            entry = (c["geo_fips"], c["title"], c["units"])
+            state[c["series_id"]] = min(state.get(c["series_id"], entry), entry, key=lambda e: tuple((x is not None, x or "") for x in e))
+    want = sorted(
+        (state[r.series_id][0], r.series_id, r.year, r.mean_value, r.observations)
+        for r in series_plans.series_yearly_means(spark, small_dir).collect()
+        if r.series_id in state
+    )
+    got = sorted(
+        (r.state_fips, r.series_id, r.year, r.mean_value, r.observations)
+        for r in series_plans.state_series_yearly(spark, small_dir).collect()
+    )
+    assert got == want and len(got) > 0
