@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hearth.functions import round_half_even
 from hearth.housing import (
@@ -318,3 +319,41 @@ def region_trend(spark: SparkSession, source_dir: str, start: str = DEFAULT_STAR
     return region_trend_of(index_plans.index_yearly_means(spark, source_dir, start))
 
 
+
+
+# ---------------------------------------------------------------- year-on-year change
+
+
+def region_yearly_change_of(panel: DataFrame) -> DataFrame:
+    """Per region and panel year: index value and price-to-income ratio, and their change
+    from the region's previous panel year.
+
+    Repeated panel rows of one region and year are averaged first, so the
+    window sees one row per region and year: its partitions hold a region's
+    years, however many input rows a region has. Columns: region_name, year,
+    zhvi, price_to_income_ratio, previous_year, zhvi_change_pct (percent,
+    null without a previous positive value), ratio_change.
+    """
+    yearly = (
+        panel.where(F.col("region_name").isNotNull())
+        .groupBy("region_name", "year")
+        .agg(F.avg("zhvi").alias("zhvi"), F.avg("price_to_income_ratio").alias("price_to_income_ratio"))
+    )
+    by_region = Window.partitionBy("region_name").orderBy("year")
+    prev_zhvi = F.lag("zhvi").over(by_region)
+    prev_ratio = F.lag("price_to_income_ratio").over(by_region)
+    return yearly.select(
+        "region_name",
+        "year",
+        "zhvi",
+        "price_to_income_ratio",
+        F.lag("year").over(by_region).alias("previous_year"),
+        F.when(prev_zhvi > 0, (F.col("zhvi") / prev_zhvi - F.lit(1.0)) * F.lit(100.0)).alias("zhvi_change_pct"),
+        (F.col("price_to_income_ratio") - prev_ratio).alias("ratio_change"),
+    )
+
+
+def region_yearly_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-on-year change of each region's index value and affordability ratio, to show
+    where affordability moved fastest."""
+    return region_yearly_change_of(panel_frame(spark, source_dir))

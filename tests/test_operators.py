@@ -89,3 +89,27 @@ def test_state_series_yearly_is_yearly_means_of_state_series(spark, small_dir):
         for r in series_plans.state_series_yearly(spark, small_dir).collect()
     )
     assert got == want and len(got) > 0
+
+
+def test_region_yearly_change_against_direct_computation(spark):
+    from hearth.plans.analytics import region_yearly_change_of
+
+    # Made-up panel rows: a repeated region-year, a gap year, a zero value and a null name.
+    rows = [
+        ("A", 2018, 100.0, 4.0),
+        ("A", 2019, 110.0, 4.4),
+        ("A", 2019, 130.0, 4.6),
+        ("A", 2021, 90.0, None),
+        ("B", 2020, 0.0, 3.0),
+        ("B", 2021, 50.0, 3.5),
+        (None, 2020, 1.0, 1.0),
+    ]
+    panel = spark.createDataFrame(rows, "region_name string, year int, zhvi double, price_to_income_ratio double")
+    got = {(r.region_name, r.year): tuple(r)[2:] for r in region_yearly_change_of(panel).collect()}
+    assert got[("A", 2018)] == (100.0, 4.0, None, None, None)
+    z, ratio, prev, pct, change = got[("A", 2019)]
+    assert (z, prev) == (120.0, 2018) and abs(ratio - 4.5) < 1e-12 and abs(pct - 20.0) < 1e-9 and abs(change - 0.5) < 1e-12
+    assert got[("A", 2021)][2:4] == (2019, (90.0 / 120.0 - 1) * 100)
+    assert got[("A", 2021)][4] is None
+    assert got[("B", 2021)][3] is None  # no change from a zero value
+    assert len(got) == 5
