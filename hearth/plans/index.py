@@ -73,6 +73,20 @@ def index_yearly_means(spark: SparkSession, source_dir: str, start: str = DEFAUL
     return yearly_frame(landed.home_value_wide(spark, source_dir), start)
 
 
+# Reference SQL (DuckDB) for ``index_key_check``: count copies of each whole
+# wide row (grouping treats nulls as equal and NaN as equal), then per region id
+# the rows and distinct rows, keeping ids landed more than once.
+INDEX_KEY_CHECK_SQL = """
+WITH copies AS (
+    SELECT *, count(*) AS copies FROM home_value_wide GROUP BY ALL
+)
+SELECT region_id, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM copies
+GROUP BY region_id
+HAVING sum(copies) > 1
+"""
+
+
 def index_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region ids landed in more than one row: how many rows and how many distinct ones.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import duckdb
@@ -57,9 +58,16 @@ def test_align_pivots_one_row_per_date(spark):
     assert rows[dt.date(2020, 1, 1)].MSPUS == 1.0 and rows[dt.date(2020, 2, 1)].MSPUS is None
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_index_yearly_means_match_reference_sql(spark, data_root, scale):
+def _landed(data_root: str, scale: str) -> str:
     folder = f"{data_root}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    return folder
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_index_yearly_means_match_reference_sql(spark, data_root, scale):
+    folder = _landed(data_root, scale)
     got = {(r.region_name, r.year): r.zhvi for r in index_plans.index_yearly_means(spark, folder).collect()}
     con = duckdb.connect()
     con.execute(f"CREATE VIEW home_value_wide AS SELECT * FROM read_parquet('{folder}/home_value_wide.parquet')")
@@ -113,3 +121,13 @@ def test_region_yearly_change_against_direct_computation(spark):
     assert got[("A", 2021)][4] is None
     assert got[("B", 2021)][3] is None  # no change from a zero value
     assert len(got) == 5
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_index_key_check_matches_reference_sql(spark, data_root, scale):
+    folder = _landed(data_root, scale)
+    got = sorted(tuple(r) for r in index_plans.index_key_check(spark, folder).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW home_value_wide AS SELECT * FROM read_parquet('{folder}/home_value_wide.parquet')")
+    want = sorted(con.execute(index_plans.INDEX_KEY_CHECK_SQL).fetchall())
+    assert got == want and len(got) > 0
