@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions import DATE_PATTERN, strict_double
+from hearth.functions import strict_date, strict_double
 
 # Reject reasons, in the order they are tested.
 REASON_STATUS = "status"
@@ -20,15 +20,44 @@ REASON_SHAPE = "shape"
 REASON_DATE = "date"
 REASON_CONFLICT = "conflict"
 
-# Merged JSON type of a well-formed ``observations`` list, as ``schema_of_variant``
-# reports it: a list of objects whose ``date`` is always a string and whose
-# ``value`` is a string or null.
-_EMPTY_LIST = "ARRAY<VOID>"
-_OBJECT_LIST = r"^ARRAY<OBJECT<.*>>$"
+# JSON types an observation's fields may have, as ``schema_of_variant`` names them.
+_DATE_TYPE = "STRING"
+_VALUE_TYPES = ["STRING", "VOID"]
+
+# Merged types of a list of objects whose fields are all scalars, and of such a
+# list whose ``date`` is always a string and ``value`` a string or null. With no
+# nested types, the field list shown is exactly the elements' top-level fields.
+_SCALAR_OBJECT_LIST = r"^ARRAY<OBJECT<[^<>]*>>$"
 _DATE_FIELD = r"[<,] ?date: STRING[,>]"
 _VALUE_FIELD = r"[<,] ?value: (STRING|VOID)[,>]"
 
 
+def _observation_maps(obs: Column, obs_type: Column) -> Column:
+    """The list as ``array<map<string, string>>``; null when it is not a list of objects
+    with well-typed fields, and a null element for each element that is not one.
+
+    Most responses list objects of scalars only; their field types are read from
+    the list's merged type and the list is cast once. Other lists are checked
+    element by element.
+    """
+    scalar = obs_type.rlike(_SCALAR_OBJECT_LIST)
+    typed = obs_type.rlike(_DATE_FIELD) & obs_type.rlike(_VALUE_FIELD)
+    fast = F.try_variant_get(obs, "$", "array<map<string, string>>")
+    slow = F.transform(
+        F.try_variant_get(obs, "$", "array<map<string, variant>>"),
+        lambda e: F.when(
+            e.isNotNull()
+            & (F.schema_of_variant(e["date"]) == F.lit(_DATE_TYPE))
+            & F.schema_of_variant(e["value"]).isin(*_VALUE_TYPES),
+            F.create_map(
+                F.lit("date"), F.variant_get(e["date"], "$", "string"),
+                F.lit("value"), F.variant_get(e["value"], "$", "string"),
+            ),
+        ),
+    )
+    return F.when(scalar, F.when(typed, fast)).otherwise(slow)
+
+
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its verdict and its parsed observations.
 
@@ -38,8 +67,9 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     payload decodes; empty when the list is missing or empty) and kept (the
     observations again, null when the payload conflicts).
 
-    The body is parsed once. Field types are checked on the merged type of the
-    whole list, so no per-element JSON work is needed beyond one extraction.
+    The body is parsed once into a variant; see :func:`_observation_maps` for
+    how the list's field types are checked. A missing ``date`` or ``value``
+    key, a number or a nested value fails the shape check.
     """
     doc = F.try_parse_json("body")
     parsed = payloads.select(
@@ -48,30 +78,24 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         "payload_id", "series_id", "landed_at", "http_status", "doc",
         F.schema_of_variant("doc").alias("doc_type"),
         F.variant_get("doc", "$.observations", "variant").alias("obs"),
-    ).select(
-        "payload_id", "series_id", "landed_at", "http_status", "doc", "doc_type", "obs",
-        F.schema_of_variant("obs").alias("obs_type"),
-    )
-    typed_ok = (F.col("obs_type") == _EMPTY_LIST) | (
-        F.col("obs_type").rlike(_OBJECT_LIST)
-        & F.col("obs_type").rlike(_DATE_FIELD)
-        & F.col("obs_type").rlike(_VALUE_FIELD)
     )
+    parsed = parsed.select("*", F.schema_of_variant("obs").alias("obs_type"))
     extracted = parsed.select(
         "payload_id", "series_id", "landed_at", "http_status", "doc", "doc_type", "obs",
-        F.when(typed_ok, F.try_variant_get("obs", "$", "array<struct<date: string, value: string>>")).alias(
-            "elements"
-        ),
+        _observation_maps(F.col("obs"), F.col("obs_type")).alias("elements"),
     )
     elements = F.col("elements")
     status_bad = F.col("http_status").isNull() | (F.col("http_status") != 200)
     body_bad = F.col("doc").isNull() | ~F.coalesce(F.col("doc_type").startswith("OBJECT<"), F.lit(False))
     present = F.col("obs").isNotNull()
-    well_formed = F.coalesce(F.forall(elements, lambda e: e.isNotNull() & e["date"].isNotNull()), F.lit(False))
-    valid_dates = F.coalesce(
-        F.forall(elements, lambda e: e["date"].rlike(DATE_PATTERN) & F.try_to_date(e["date"], "yyyy-MM-dd").isNotNull()),
+    well_formed = F.coalesce(
+        F.forall(
+            elements,
+            lambda e: e.isNotNull() & e["date"].isNotNull() & F.map_contains_key(e, "value"),
+        ),
         F.lit(False),
     )
+    valid_dates = F.coalesce(F.forall(elements, lambda e: strict_date(e["date"]).isNotNull()), F.lit(False))
     reason = (
         F.when(status_bad, F.lit(REASON_STATUS))
         .when(body_bad, F.lit(REASON_BODY))

@@ -31,6 +31,13 @@ BODIES = [
     (200, json.dumps({"observations": [{"date": "2020-01-01", "value": None}, {"date": "2020-03-01", "value": "1e3"}]})),
     (200, json.dumps({"observations": [{"date": "2020-01-01", "value": " 7"}, {"date": "2020-02-01", "value": "-2"}]})),
     (200, json.dumps({"observations": {"date": "2020-01-01"}})),
+    (200, json.dumps({"observations": [{"date": "2020-01-01", "value": "1"}, {"date": "2020-02-01"}]})),
+    (200, json.dumps({"observations": None})),
+    (200, json.dumps({"observations": [{"date": "2020-01-01", "value": {"v": "1"}}]})),
+    (200, json.dumps({"observations": [{"date": "2020-01-01", "value": "4", "realtime_start": "2024-01-01", "n": 3}]})),
+    (200, json.dumps({"observations": [{"date": 20200101, "value": "1", "x": {"date": "2020-01-01"}}]})),
+    (200, json.dumps({"observations": [None, {"date": "2020-01-01", "value": "1"}]})),
+    (200, json.dumps({"units": "lin", "observations": [{"date": "2021-02-29", "value": "1"}]})),
 ]
 
 DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -57,13 +64,14 @@ def expected(status, body):
         doc = None
     if not isinstance(doc, dict):
         return "body", None
-    if "observations" not in doc or doc["observations"] is None:
+    if "observations" not in doc:
         return None, []
     obs = doc["observations"]
     if not isinstance(obs, list) or not all(
         isinstance(o, dict)
         and isinstance(o.get("date"), str)
-        and (o.get("value") is None or isinstance(o.get("value"), str))
+        and "value" in o
+        and (o["value"] is None or isinstance(o["value"], str))
         for o in obs
     ):
         return "shape", None
