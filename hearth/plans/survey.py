@@ -13,6 +13,78 @@ from hearth.sources import survey as decode
 from hearth.sources.store import TableStore, read_csv
 
 
+# Reference SQL (DuckDB) for the rows of ``ingest_survey``: keep responses with
+# status 200 whose body is a non-empty array of arrays of strings or nulls, whose
+# header has distinct names (nulls equal) including the required ones, and whose
+# other arrays match the header's length; then one row per later array with
+# fields found by header name, strict integers, the sentinel as null and the two
+# ratios rounded half to even.
+SURVEY_ROWS_SQL = """
+WITH parsed AS (
+    SELECT payload_id, survey_year, geo_level, http_status,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc
+    FROM survey_payloads
+), grids AS (
+    SELECT payload_id, survey_year, geo_level, CAST(doc AS VARCHAR[][]) AS grid
+    FROM parsed
+    WHERE http_status = 200
+      AND json_type(doc) = 'ARRAY'
+      AND json_array_length(doc) > 0
+      AND list_bool_and(list_transform(json_extract(doc, '$[*]'), lambda r:
+            json_type(r) = 'ARRAY'
+            AND coalesce(list_bool_and(list_transform(json_extract(r, '$[*]'), lambda x:
+                  json_type(x) IN ('VARCHAR', 'NULL'))), true)))
+), accepted AS (
+    SELECT payload_id, survey_year, geo_level, grid[1] AS header, grid[2:] AS data
+    FROM grids
+    WHERE len(list_distinct(grid[1]))
+          + CASE WHEN len(list_filter(grid[1], lambda x: x IS NULL)) > 0 THEN 1 ELSE 0 END = len(grid[1])
+      AND list_has_all(grid[1], ['NAME', 'B19013_001E', 'B25077_001E', 'B25064_001E', 'B25003_001E',
+                                 'B25003_002E', 'B25003_003E', 'B01003_001E', 'state'])
+      AND coalesce(list_bool_and(list_transform(grid[2:], lambda r: len(r) = len(grid[1]))), true)
+), fields AS (
+    SELECT survey_year, geo_level, header, unnest(data) AS r
+    FROM accepted
+), typed AS (
+    SELECT
+        r[list_position(header, 'NAME')] AS state_name,
+        r[list_position(header, 'state')] AS state_fips,
+        r[list_position(header, 'area')] AS area_code,
+        CAST(survey_year AS INTEGER) AS year,
+        geo_level,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B19013_001E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B19013_001E')] AS BIGINT) END, -666666666) AS median_household_income,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B25077_001E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B25077_001E')] AS BIGINT) END, -666666666) AS median_home_value,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B25064_001E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B25064_001E')] AS BIGINT) END, -666666666) AS median_gross_rent,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B25003_001E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B25003_001E')] AS BIGINT) END, -666666666) AS total_occupied_units,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B25003_002E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B25003_002E')] AS BIGINT) END, -666666666) AS owner_occupied_units,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B25003_003E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B25003_003E')] AS BIGINT) END, -666666666) AS renter_occupied_units,
+        nullif(CASE WHEN regexp_full_match(r[list_position(header, 'B01003_001E')], '-?[0-9]+')
+                    THEN TRY_CAST(r[list_position(header, 'B01003_001E')] AS BIGINT) END, -666666666) AS total_population
+    FROM fields
+)
+SELECT *,
+       round_even(CAST(owner_occupied_units AS DOUBLE) / nullif(CAST(total_occupied_units AS DOUBLE), 0) * 100.0 * 10.0, 0)
+           / 10.0 AS homeownership_rate,
+       round_even(CAST(median_home_value AS DOUBLE) / nullif(CAST(median_household_income AS DOUBLE), 0) * 100.0, 0)
+           / 100.0 AS price_to_income_ratio
+FROM typed
+"""
+
+
+# Reference SQL (DuckDB) for ``clean_survey``: the rows above that carry income
+# and home value, with exact copies collapsed.
+CLEAN_SURVEY_SQL = (
+    "SELECT DISTINCT * FROM (" + SURVEY_ROWS_SQL + ") AS rows\n"
+    "WHERE median_household_income IS NOT NULL AND median_home_value IS NOT NULL\n"
+)
+
+
 def ingest_frame(payloads: DataFrame) -> DataFrame:
     return decode.survey_rows(decode.check_payloads(payloads))
 

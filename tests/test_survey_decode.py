@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+from collections import Counter
 
+import duckdb
+import pytest
+
+from hearth.plans import survey as survey_plans
 from hearth.sources import survey as decode
 
 SCHEMA = (
@@ -57,3 +63,22 @@ def test_rows_by_header_name(spark):
     assert b.median_home_value is None and b.price_to_income_ratio is None
     assert b.homeownership_rate is None
     assert b.total_population == 10
+
+
+def _landed(data_root: str, scale: str) -> str:
+    folder = f"{data_root}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    return folder
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_survey_jobs_match_reference_sql(spark, data_root, scale):
+    folder = _landed(data_root, scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW survey_payloads AS SELECT * FROM read_parquet('{folder}/survey_payloads.parquet')")
+    payloads = spark.read.parquet(f"{folder}/survey_payloads.parquet")
+    rows = Counter(tuple(r) for r in survey_plans.ingest_frame(payloads).collect())
+    assert rows == Counter(tuple(r) for r in con.execute(survey_plans.SURVEY_ROWS_SQL).fetchall())
+    clean = Counter(tuple(r) for r in survey_plans.clean_frame(payloads).collect())
+    assert clean == Counter(tuple(r) for r in con.execute(survey_plans.CLEAN_SURVEY_SQL).fetchall())
