@@ -14,6 +14,86 @@ from hearth.sources import series as decode
 from hearth.sources.store import TableStore, read_csv
 
 
+# Reference SQL (DuckDB) for the series jobs. ``verdicts`` gives every payload
+# its first failing rule (status, body, shape, date; null when it decodes) and
+# its observation list; ``observations`` lists every observation of an accepted
+# payload with its parsed date and strict numeric value.
+_SERIES_VERDICTS_SQL = """
+WITH parsed AS (
+    SELECT payload_id, series_id, landed_at, http_status,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc
+    FROM series_payloads
+), lists AS (
+    SELECT *, json_extract(doc, '$.observations') AS obs FROM parsed
+), verdicts AS (
+    SELECT payload_id, series_id, landed_at, http_status, obs,
+        CASE
+            WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
+            WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' THEN 'body'
+            WHEN obs IS NOT NULL AND NOT (
+                json_type(obs) = 'ARRAY'
+                AND coalesce(list_bool_and(list_transform(json_extract(obs, '$[*]'), lambda e: coalesce(
+                    json_type(e) = 'OBJECT'
+                    AND json_type(e, '$.date') = 'VARCHAR'
+                    AND json_type(e, '$.value') IN ('VARCHAR', 'NULL'), false))), true)) THEN 'shape'
+            WHEN obs IS NOT NULL AND NOT coalesce(list_bool_and(list_transform(json_extract(obs, '$[*]'), lambda e: coalesce(
+                    regexp_full_match(e ->> '$.date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    AND try_strptime(e ->> '$.date', '%Y-%m-%d') IS NOT NULL, false))), true) THEN 'date'
+        END AS reason
+    FROM lists
+), elements AS (
+    SELECT payload_id, series_id, landed_at, unnest(json_extract(obs, '$[*]')) AS e
+    FROM verdicts
+    WHERE reason IS NULL AND obs IS NOT NULL
+), observations AS (
+    SELECT payload_id, series_id, landed_at,
+           CAST(e ->> '$.date' AS DATE) AS date,
+           CASE WHEN regexp_full_match(e ->> '$.value', '-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(e ->> '$.value' AS DOUBLE) END AS value
+    FROM elements
+), conflicts AS (
+    SELECT payload_id
+    FROM observations
+    GROUP BY payload_id
+    HAVING count(DISTINCT date) < count(DISTINCT {'d': date, 'v': value})
+)
+"""
+
+# Reference SQL for ``decode_series_payloads``.
+DECODED_SERIES_SQL = _SERIES_VERDICTS_SQL + """
+SELECT payload_id, series_id, landed_at, date, value FROM observations
+"""
+
+# Reference SQL for ``series_payload_rejects``.
+SERIES_REJECTS_SQL = _SERIES_VERDICTS_SQL + """
+SELECT payload_id, series_id, landed_at, http_status,
+       coalesce(reason, CASE WHEN payload_id IN (SELECT payload_id FROM conflicts) THEN 'conflict' END) AS reason
+FROM verdicts
+WHERE reason IS NOT NULL OR payload_id IN (SELECT payload_id FROM conflicts)
+"""
+
+# Reference SQL for the rows of ``ingest_series``: from 2000-01-01 on, per series
+# and date the value of the latest landing (ties to the larger payload id) among
+# payloads without a conflicting date.
+UPSERTED_SERIES_SQL = _SERIES_VERDICTS_SQL + """
+SELECT series_id, date,
+       arg_max({'value': value, 'payload_id': payload_id}, {'t': landed_at, 'p': payload_id}).value AS value,
+       arg_max({'value': value, 'payload_id': payload_id}, {'t': landed_at, 'p': payload_id}).payload_id AS payload_id
+FROM observations
+WHERE payload_id NOT IN (SELECT payload_id FROM conflicts) AND date >= DATE '2000-01-01'
+GROUP BY series_id, date
+"""
+
+# Reference SQL for ``series_yearly_means``: per series and year, the mean of the
+# upserted non-null values and their count.
+SERIES_YEARLY_MEANS_SQL = (
+    "SELECT series_id, CAST(year(date) AS INTEGER) AS year, avg(value) AS mean_value,\n"
+    "       count(value) AS observations\n"
+    "FROM (" + UPSERTED_SERIES_SQL + ") AS upserted\n"
+    "GROUP BY series_id, year(date)\n"
+)
+
+
 def checked_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode.check_payloads(landed.series_payloads(spark, source_dir))
 

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
+from collections import Counter
 
+import duckdb
+import pytest
+
+from hearth.plans import series as series_plans
 from hearth.sources import series as decode
 
 SCHEMA = "payload_id bigint, series_id string, landed_at timestamp, http_status int, body string"
@@ -116,3 +122,30 @@ def test_kept_rows_skip_conflicting_payloads(spark):
     for i, (status, body) in enumerate(BODIES):
         reason, rows = expected(status, body)
         assert (i in kept_ids) == (reason is None and bool(rows)), i
+
+
+def _rounded(rows):
+    return Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in rows)
+
+
+def _naive(rows):
+    return [tuple(x.astimezone(dt.timezone.utc).replace(tzinfo=None) if isinstance(x, dt.datetime) and x.tzinfo else x for x in r) for r in rows]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_series_jobs_match_reference_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW series_payloads AS SELECT * FROM read_parquet('{folder}/series_payloads.parquet')")
+    payloads = spark.read.parquet(f"{folder}/series_payloads.parquet")
+    upserted = series_plans.ingest_frame(payloads)
+    jobs = [
+        (series_plans.decoded_frame(payloads), series_plans.DECODED_SERIES_SQL),
+        (decode.rejects(decode.check_payloads(payloads)), series_plans.SERIES_REJECTS_SQL),
+        (upserted, series_plans.UPSERTED_SERIES_SQL),
+        (series_plans.series_yearly_means_frame(upserted), series_plans.SERIES_YEARLY_MEANS_SQL),
+    ]
+    for df, sql in jobs:
+        assert _rounded(df.collect()) == _rounded(_naive(con.execute(sql).fetchall()))
