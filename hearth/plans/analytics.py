@@ -29,7 +29,7 @@ from hearth.operators.broadcast import calendar_year_table
 from hearth.operators.panel import with_postal_codes
 from hearth.plans import index as index_plans
 from hearth.plans import series as series_plans
-from hearth.plans.panel import panel_frame
+from hearth.plans.panel import BUILD_PANEL_SQL, panel_frame
 from hearth.sources import landed
 
 
@@ -46,6 +46,27 @@ def _headline_figures() -> list:
     ]
 
 
+# Reference SQL (DuckDB) for ``year_summary`` of the default year: means over
+# that year's panel rows, rounded half to even after scaling.
+YEAR_SUMMARY_SQL = (
+    "WITH panel AS (" + BUILD_PANEL_SQL + ")\n"
+    "SELECT round_even(avg(price_to_income_ratio) * 100.0, 0) / 100.0 AS price_to_income_ratio,\n"
+    "       round_even(avg(median_home_value) / 1000.0 * 10.0, 0) / 10.0 AS median_home_value_k,\n"
+    "       round_even(avg(median_household_income) / 1000.0 * 10.0, 0) / 10.0 AS median_household_income_k,\n"
+    "       round_even(avg(MORTGAGE30US) * 100.0, 0) / 100.0 AS mortgage_rate,\n"
+    "       CAST(round_even(avg(median_gross_rent), 0) AS BIGINT) AS median_gross_rent\n"
+    f"FROM panel WHERE year = {DEFAULT_YEAR}\n"
+)
+
+# Reference SQL (DuckDB) for ``national_trend``: per panel year the mean mortgage
+# rate and sale price, years missing either dropped.
+NATIONAL_TREND_SQL = (
+    "WITH panel AS (" + BUILD_PANEL_SQL + ")\n"
+    "SELECT year, avg(MORTGAGE30US) AS MORTGAGE30US, avg(MSPUS) AS MSPUS FROM panel GROUP BY year\n"
+    "HAVING avg(MORTGAGE30US) IS NOT NULL AND avg(MSPUS) IS NOT NULL ORDER BY year\n"
+)
+
+
 def year_summary_of(panel: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row of five headline means over ``year``'s panel rows; nulls when it has none."""
     return panel.where(F.col("year") == F.lit(year)).agg(*_headline_figures())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.housing import DEFAULT_START
+from hearth.housing import DEFAULT_START, NATIONAL_SERIES
 from hearth.operators import index as index_ops
 from hearth.operators import panel as ops
 from hearth.plans import index as index_plans
@@ -16,6 +16,28 @@ from hearth.sources import landed
 from hearth.sources.store import TableStore, read_csv
 
 
+# Reference SQL (DuckDB) for ``build_panel``: index yearly means meet the clean
+# survey on exact name and year; each year gets the six national series' yearly
+# means; the price-to-income ratio is recomputed unrounded.
+BUILD_PANEL_SQL = (
+    "WITH idx AS (" + index_plans.INDEX_YEARLY_MEANS_SQL + "),\n"
+    "sv AS (" + survey_plans.CLEAN_SURVEY_SQL + "),\n"
+    "upserted AS (" + series_plans.UPSERTED_SERIES_SQL + "),\n"
+    "nat AS (\n"
+    "    SELECT CAST(year(date) AS INTEGER) AS year,\n"
+    + ",\n".join(f"        avg(value) FILTER (WHERE series_id = '{s}') AS {s}" for s in NATIONAL_SERIES)
+    + "\n    FROM upserted GROUP BY year(date)\n)\n"
+    "SELECT idx.region_name, idx.year, idx.zhvi, sv.state_name, sv.state_fips, sv.area_code, sv.geo_level,\n"
+    "       sv.median_household_income, sv.median_home_value, sv.median_gross_rent, sv.total_occupied_units,\n"
+    "       sv.owner_occupied_units, sv.renter_occupied_units, sv.total_population, sv.homeownership_rate,\n"
+    "       CAST(sv.median_home_value AS DOUBLE) / nullif(CAST(sv.median_household_income AS DOUBLE), 0)\n"
+    "           AS price_to_income_ratio,\n"
+    "       " + ", ".join(f"nat.{s}" for s in NATIONAL_SERIES) + "\n"
+    "FROM idx JOIN sv ON idx.region_name = sv.state_name AND idx.year = sv.year\n"
+    "LEFT JOIN nat ON nat.year = idx.year\n"
+)
+
+
 def panel_frame(spark: SparkSession, source_dir: str, start: str | None = DEFAULT_START) -> DataFrame:
     """The panel as a lazy plan over the landed tables.
 
@@ -147,6 +169,16 @@ def panel_parquet_roundtrip(
     return read_panel(spark, path)
 
 
+# Reference SQL (DuckDB) for ``region_list``: distinct non-null names in code point order.
+REGION_LIST_SQL = (
+    "WITH panel AS (" + BUILD_PANEL_SQL + ")\n"
+    "SELECT DISTINCT state_name FROM panel WHERE state_name IS NOT NULL ORDER BY state_name\n"
+)
+
+# Reference SQL (DuckDB) for ``panel_years``: distinct years, ascending.
+PANEL_YEARS_SQL = "WITH panel AS (" + BUILD_PANEL_SQL + ")\nSELECT DISTINCT year FROM panel ORDER BY year\n"
+
+
 def region_list(spark: SparkSession, source_dir: str, start: str | None = DEFAULT_START) -> DataFrame:
     """Distinct non-null panel names, by code point, for the region selector."""
     return (
