@@ -59,14 +59,14 @@ WITH parsed AS (
 )
 """
 
-# Reference SQL for ``decode_series_payloads``.
+# Reference SQL for ``decode_series_payloads``; landing times as UTC wall-clock time.
 DECODED_SERIES_SQL = _SERIES_VERDICTS_SQL + """
-SELECT payload_id, series_id, landed_at, date, value FROM observations
+SELECT payload_id, series_id, landed_at AT TIME ZONE 'UTC' AS landed_at, date, value FROM observations
 """
 
 # Reference SQL for ``series_payload_rejects``.
 SERIES_REJECTS_SQL = _SERIES_VERDICTS_SQL + """
-SELECT payload_id, series_id, landed_at, http_status,
+SELECT payload_id, series_id, landed_at AT TIME ZONE 'UTC' AS landed_at, http_status,
        coalesce(reason, CASE WHEN payload_id IN (SELECT payload_id FROM conflicts) THEN 'conflict' END) AS reason
 FROM verdicts
 WHERE reason IS NOT NULL OR payload_id IN (SELECT payload_id FROM conflicts)
