@@ -32,9 +32,11 @@ from hearth.llm.components import connected_components
 from hearth.llm.staging import staged
 from hearth.llm.words import shingle_sets, text_slices
 
-GROUPS = 32
+GROUPS = 64
 #: Points under one bounding box.
 LEAF = 64
+#: Slots of the filter that spares most texts a shuffle; it has no more rows than this.
+SLOTS = 1 << 19
 #: A shingle counts as common from so many documents on. At most COMMON_KEPT of them are
 #: told apart; the choice affects speed only, as any fixed order finds all links.
 COMMON = 24
@@ -116,26 +118,37 @@ def shared_at_most(counts_a: Column | str, counts_b: Column | str) -> Column:
 def may_link(n_a: Column, counts_a: Column, n_b: Column, counts_b: Column) -> Column:
     """Whether two points allow a similarity of 0.8, by the sum of the coordinates' minima."""
     # Jaccard >= 4/5 means that the shared shingles are at least 4/9 of both sizes' sum.
-    return (5 * F.least(n_a, n_b) >= 4 * F.greatest(n_a, n_b)) & (9 * shared_at_most(counts_a, counts_b) >= 4 * (n_a + n_b))
+    return like_size(n_a, n_b) & (9 * shared_at_most(counts_a, counts_b) >= 4 * (n_a + n_b))
+
+
+def like_size(n_a: Column | str, n_b: Column | str) -> Column:
+    """Whether sets of these sizes can have a similarity of 0.8."""
+    return 5 * F.least(n_a, n_b) >= 4 * F.greatest(n_a, n_b)
 
 
 def block_members(points: DataFrame) -> DataFrame:
-    """block, doc_id, plain, size, pivot for every block of two documents or more."""
-    named = points.select("doc_id", F.explode("plain").alias("block"), F.lit(True).alias("plain")).unionByName(
-        points.select("doc_id", F.explode("common").alias("block"), F.lit(False).alias("plain"))
+    """block, doc_id, n_shingles, size, pivot, n_pivot for every block of two documents or more."""
+    known = ["doc_id", "n_shingles"]
+    named = points.select(*known, F.explode("plain").alias("block"), F.lit(True).alias("plain")).unionByName(
+        points.select(*known, F.explode("common").alias("block"), F.lit(False).alias("plain"))
+    )
+    blocks = (
+        named.groupBy("block")
+        .agg(F.count("*").cast("int").alias("size"), F.min(F.struct("doc_id", "n_shingles")).alias("first"))
+        .where("size > 1")
+        .select("block", "size", F.col("first.doc_id").alias("pivot"), F.col("first.n_shingles").alias("n_pivot"))
     )
-    blocks = named.groupBy("block").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
     members = staged(named.join(blocks, "block"), "similar-blocks")
     # A document stands in a common block only when all its plain shingles name blocks too.
     # Those that no other document has can't be shared, which rules most strangers out.
+    in_common = members.where("NOT plain")
+    met = members.where("plain").groupBy("doc_id").agg(F.count("*").alias("met"))
     alone = (
-        members.where("plain").groupBy("doc_id").agg(F.count("*").alias("met"))
-        .join(members.where("NOT plain").select("doc_id").distinct(), "doc_id", "right")
-        .join(points.select("doc_id", "n_shingles", F.size("plain").alias("n_plain")), "doc_id")
+        points.where(F.size("common") > 0).select("doc_id", "n_shingles", F.size("plain").alias("n_plain"))
+        .join(met, "doc_id", "left")
         .where(5 * (F.col("n_plain") - F.coalesce("met", F.lit(0))) > F.col("n_shingles"))
-        .select("doc_id", F.lit(False).alias("plain"))
     )
-    return members.join(alone, ["doc_id", "plain"], "left_anti")
+    return members.where("plain").unionByName(in_common.join(alone.select("doc_id"), "doc_id", "left_anti")).drop("plain")
 
 
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -159,7 +172,13 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             sets = [found.view(np.int64) for found in _sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(used, "doc_id", "left_semi")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    texts = (
+        docs.select(F.col("doc_id").cast("long"), "text").withColumn("slot", slot)
+        .join(F.broadcast(used.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+        .drop("slot")
+        .join(used, "doc_id", "left_semi")
+    )
     sets = staged(texts.mapInArrow(with_sets, "doc_id long, shingles array<long>"), "similar-sets")
     n_shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     n_both = F.size("shingles_a") + F.size("shingles_b") - F.col("n_shared")
@@ -173,42 +192,53 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a block that are in different groups and that its pivot wasn't one of."""
+    """Pairs of a block that are in different groups; those with the pivot are known already."""
     placed = (
         members.where("size > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        .select("block", "size", "doc_id", "n_shingles", "pivot", F.coalesce("component", "doc_id").alias("component"))
     )
     split = (
         placed.groupBy("block")
         .agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("block", "main")
     )
-    placed = staged(
-        placed.join(split, "block").where("doc_id <> pivot")
-        .join(points.select("doc_id", "n_shingles", "counts"), "doc_id")
-        # Points of like size lie under one box.
-        .withColumn("box", F.struct(F.floor(F.log(1.1, "n_shingles")).alias("like"), F.pmod(F.xxhash64("component"), F.ceil(F.col("size") / LEAF)).alias("part"))),
-        "similar-apart",
+    placed = staged(placed.join(split, "block").where("doc_id <> pivot").drop("pivot"), "similar-apart")
+
+    # All points of a small block lie under one box.
+    small = placed.where(F.col("size") <= LEAF)
+    a, b = small.alias("a"), small.alias("b")
+    near = a.join(b, F.col("a.block") == F.col("b.block")).where(
+        (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
+        & like_size("a.n_shingles", "b.n_shingles")
     )
-    boxes = placed.groupBy("block", "box").agg(
+    pairs = _bounded(near.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), points)
+
+    # In a large block, points of like size share boxes of about LEAF points.
+    part = F.pmod(F.xxhash64("component"), F.ceil(F.col("size") / LEAF))
+    large = (
+        placed.where(F.col("size") > LEAF).join(points.select("doc_id", "counts"), "doc_id")
+        .withColumn("box", F.struct(F.floor(F.log(1.1, "n_shingles")).alias("like"), part.alias("part")))
+    )
+    boxes = large.groupBy("block", "box").agg(
         F.min("n_shingles").alias("n_least"), F.max("n_shingles").alias("n_most"),
         F.array(*[F.max(F.col("counts")[i]) for i in range(GROUPS)]).alias("most"),
     )
-    outside = placed.where("component <> main").select(
-        "block", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"), F.col("counts").alias("counts_a")
+    outside = large.where("component <> main").select(
+        "block", F.col("doc_id").alias("a"), F.col("component").alias("component_a"),
+        F.col("n_shingles").alias("n_a"), F.col("counts").alias("counts_a"),
     )
-    nearest = F.greatest("n_least", F.least("n_most", "n_a"))
     open_boxes = outside.join(boxes, "block").where(
-        (5 * F.least("n_a", nearest) >= 4 * F.greatest("n_a", nearest)) & (9 * shared_at_most("counts_a", "most") >= 4 * (F.col("n_a") + F.col("n_least")))
-    ).select("block", "box", "a", "component_a", "n_a", "counts_a")
-    inside = placed.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts")
-    return (
+        like_size("n_a", F.greatest("n_least", F.least("n_most", "n_a")))
+        & (9 * shared_at_most("counts_a", "most") >= 4 * (F.col("n_a") + F.col("n_least")))
+    )
+    inside = large.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts")
+    far = (
         open_boxes.join(inside, ["block", "box"])
-        .where((F.col("component") != F.col("component_a")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b"))))
+        .where("component <> component_a AND (component = main OR a < b)")
         .where(may_link(F.col("n_a"), F.col("counts_a"), F.col("n_shingles"), F.col("counts")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
     )
+    return pairs.unionByName(far).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -219,7 +249,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     points = staged(document_points(docs), "similar-points")
     members = staged(block_members(points), "similar-members")
     same = points.where("doc_id <> same_as").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
-    to_pivot = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    to_pivot = members.where((F.col("doc_id") != F.col("pivot")) & like_size("n_shingles", "n_pivot")).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     links = staged(verified(_bounded(to_pivot, points), docs).unionByName(same), "similar-links")
     groups = connected_components(links)
     more = staged(verified(_left_apart(members, points, groups), docs), "similar-links")
