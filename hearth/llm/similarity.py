@@ -8,10 +8,12 @@ similarity of at least 0.8. No link is lost:
    such a shingle form a block.
 2. Each set is a point: its shingles are hashed into ``GROUPS`` groups and counted. The
    sum of the coordinates' minima bounds how many shingles two sets can share.
-3. In each block all points are compared with one pivot. Pairs that pass the bound are
-   verified with the sets themselves, which joins most large groups of copies.
-4. What a block still leaves apart is searched through a tree of bounding boxes over the
-   block's points: first the boxes, then the points in those that pass, then the sets.
+3. In a small block, a leaf, points are compared with each other. Sets that are similar
+   meet in many blocks, so a pair that meets in too few is out before its points are read.
+   In a large block all points are compared with one pivot, which joins most large groups
+   of copies. Pairs that pass the bound are verified with the sets themselves.
+4. What a large block still leaves apart is searched through a tree of bounding boxes over
+   its points: first the boxes, then the points in those that pass, then the sets.
 
 Copies within a batch are linked before anything is shuffled. All text is used. A null,
 empty or white-space text has no shingles and no links; a text of one to four words is a
@@ -33,7 +35,7 @@ from hearth.llm.staging import staged
 from hearth.llm.words import shingle_sets, text_slices
 
 GROUPS = 64
-#: Points under one bounding box.
+#: Points under one bounding box, and in a small block.
 LEAF = 64
 #: Slots of the filter that spares most texts a shuffle; it has no more rows than this.
 SLOTS = 1 << 19
@@ -191,10 +193,31 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _leaf_pairs(members: DataFrame) -> DataFrame:
+    """Pairs that meet in enough small blocks to be similar."""
+    small = members.where(F.col("size") <= LEAF)
+    a, b = small.alias("a"), small.alias("b")
+    met = (
+        a.join(b, F.col("a.block") == F.col("b.block"))
+        .where((F.col("a.doc_id") < F.col("b.doc_id")) & like_size("a.n_shingles", "b.n_shingles"))
+        .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+        .agg(F.first("a.n_shingles").alias("n_a"), F.first("b.n_shingles").alias("n_b"), F.count("*").alias("met"))
+    )
+    elsewhere = staged(
+        members.where(F.col("size") > LEAF).groupBy("doc_id").agg(F.count("*").alias("n_large")), "similar-large"
+    )
+    met = met.join(elsewhere.toDF("a", "large_a"), "a", "left").join(elsewhere.toDF("b", "large_b"), "b", "left")
+    most_met = F.col("met") + F.least(F.coalesce("large_a", F.lit(0)), F.coalesce("large_b", F.lit(0)))
+    # One of the two sets has all its names within the range that the other's names cover,
+    # so whatever they don't both have there is not shared at all.
+    unnamed = F.floor((4 * F.greatest("n_a", "n_b") + 4) / 5) - 1
+    return met.where(9 * (unnamed + most_met) >= 4 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a block that are in different groups; those with the pivot are known already."""
+    """Pairs of a large block that are in different groups; those with the pivot are known already."""
     placed = (
-        members.where("size > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        members.where(F.col("size") > LEAF).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("block", "size", "doc_id", "n_shingles", "pivot", F.coalesce("component", "doc_id").alias("component"))
     )
     split = (
@@ -204,26 +227,17 @@ def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> Dat
     )
     placed = staged(placed.join(split, "block").where("doc_id <> pivot").drop("pivot"), "similar-apart")
 
-    # All points of a small block lie under one box.
-    small = placed.where(F.col("size") <= LEAF)
-    a, b = small.alias("a"), small.alias("b")
-    near = a.join(b, F.col("a.block") == F.col("b.block")).where(
-        (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-        & like_size("a.n_shingles", "b.n_shingles")
-    )
-    pairs = _bounded(near.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), points)
-
-    # In a large block, points of like size share boxes of about LEAF points.
+    # Points of like size share boxes of about LEAF points.
     part = F.pmod(F.xxhash64("component"), F.ceil(F.col("size") / LEAF))
-    large = (
-        placed.where(F.col("size") > LEAF).join(points.select("doc_id", "counts"), "doc_id")
+    inner = (
+        placed.join(points.select("doc_id", "counts"), "doc_id")
         .withColumn("box", F.struct(F.floor(F.log(1.1, "n_shingles")).alias("like"), part.alias("part")))
     )
-    boxes = large.groupBy("block", "box").agg(
+    boxes = inner.groupBy("block", "box").agg(
         F.min("n_shingles").alias("n_least"), F.max("n_shingles").alias("n_most"),
         F.array(*[F.max(F.col("counts")[i]) for i in range(GROUPS)]).alias("most"),
     )
-    outside = large.where("component <> main").select(
+    outside = inner.where("component <> main").select(
         "block", F.col("doc_id").alias("a"), F.col("component").alias("component_a"),
         F.col("n_shingles").alias("n_a"), F.col("counts").alias("counts_a"),
     )
@@ -231,14 +245,14 @@ def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> Dat
         like_size("n_a", F.greatest("n_least", F.least("n_most", "n_a")))
         & (9 * shared_at_most("counts_a", "most") >= 4 * (F.col("n_a") + F.col("n_least")))
     )
-    inside = large.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts")
-    far = (
+    inside = inner.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts")
+    return (
         open_boxes.join(inside, ["block", "box"])
         .where("component <> component_a AND (component = main OR a < b)")
         .where(may_link(F.col("n_a"), F.col("counts_a"), F.col("n_shingles"), F.col("counts")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
-    return pairs.unionByName(far).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -249,8 +263,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     points = staged(document_points(docs), "similar-points")
     members = staged(block_members(points), "similar-members")
     same = points.where("doc_id <> same_as").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
-    to_pivot = members.where((F.col("doc_id") != F.col("pivot")) & like_size("n_shingles", "n_pivot")).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    links = staged(verified(_bounded(to_pivot, points), docs).unionByName(same), "similar-links")
+    to_pivot = members.where((F.col("size") > LEAF) & (F.col("doc_id") != F.col("pivot")) & like_size("n_shingles", "n_pivot")).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    links = staged(verified(_bounded(to_pivot.unionByName(_leaf_pairs(members)), points), docs).unionByName(same), "similar-links")
     groups = connected_components(links)
     more = staged(verified(_left_apart(members, points, groups), docs), "similar-links")
     if not more.isEmpty():
