@@ -5,21 +5,28 @@ from __future__ import annotations
 import numpy as np
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys and each one's rank; equal keys have one rank."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(keys.size, np.int64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return order, ranks
+
+
 def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
     """Positions in the order of the strings that start there, told apart up to ``length``."""
     n = symbols.size
-    ranks, step = symbols.astype(np.int64), 1
-    order = np.argsort(ranks, kind="stable")
+    # Seven symbols fit into one number.
+    padded = np.append(symbols.astype(np.int64), np.zeros(6, np.int64))
+    keys, step = np.zeros(n, np.int64), min(7, length)
+    for i in range(step):
+        keys = keys * 257 + padded[i : n + i]
+    order, ranks = _ranked(keys)
     while step < length:
         following = np.zeros(n, np.int64)
         following[: n - step] = ranks[step:] + 1
-        keys = ranks * (max(n, 258) + 2) + following
-        order = np.argsort(keys, kind="stable")
-        ordered = keys[order]
-        ranks = np.empty(n, np.int64)
-        ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
-        if ranks[order[-1]] == n - 1:
-            break
+        order, ranks = _ranked(ranks * (n + 1) + following)
         step *= 2
     return order
 
@@ -59,7 +66,7 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
         kept = before[at] != 0 if starts.size > 1 or widths[0] < n else np.ones(total, bool)
         at, which = at[kept], which[kept]
         group = which * 257 + before[at]
-        by_group = np.argsort(group, kind="stable")
+        by_group = np.argsort(group)
         group, targets = group[by_group], longer[at[by_group]]
         edges = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if group.size else np.zeros(0, np.int64)
         if not edges.size:

@@ -128,18 +128,17 @@ def _shared_parts(length: int):
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges of (doc_id, text) covered by repeated strings: doc_id, from, to; they may overlap."""
     found = staged(_found_stretches(docs, length), "repeat-stretches")
-    repeated = (
-        found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-        .where("n > 1").select("anchor", "mixed")
-    )
+    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
     candidates = staged(found.join(repeated, "anchor"), "repeat-candidates")
     contents = staged(
-        candidates.groupBy("anchor", "content", "mixed")
+        candidates.groupBy("anchor", "content")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "size")).alias("first")),
         "repeat-contents",
     )
+    # Where each of an anchor's stretches is repeated as a whole, nothing is left to find.
+    mixed = contents.groupBy("anchor").agg(F.count("*").alias("m"), F.min("n").alias("n")).where("m > 1 AND n = 1")
     wanted = staged(
-        contents.where("mixed").groupBy(F.col("first.doc_id").alias("doc_id"))
+        contents.join(mixed.select("anchor"), "anchor").groupBy(F.col("first.doc_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("anchor", "content", F.col("first.low").alias("low"), F.col("first.size").alias("size"))).alias("wanted")),
         "repeat-wanted",
     )
