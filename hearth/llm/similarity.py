@@ -129,28 +129,32 @@ def like_size(n_a: Column | str, n_b: Column | str) -> Column:
 
 
 def block_members(points: DataFrame) -> DataFrame:
-    """block, doc_id, n_shingles, size, pivot, n_pivot for every block of two documents or more."""
-    known = ["doc_id", "n_shingles"]
+    """block, doc_id, n_shingles, size, pivot, n_pivot, reach for every block of two documents or more.
+
+    ``reach`` bounds how many shingles the document shares with others of a common block.
+    The pivot is the document with the fewest shingles of its own: the likely original.
+    """
+    known = ["doc_id", "n_shingles", F.size("plain").alias("n_plain")]
     named = points.select(*known, F.explode("plain").alias("block"), F.lit(True).alias("plain")).unionByName(
         points.select(*known, F.explode("common").alias("block"), F.lit(False).alias("plain"))
     )
     blocks = (
         named.groupBy("block")
-        .agg(F.count("*").cast("int").alias("size"), F.min(F.struct("doc_id", "n_shingles")).alias("first"))
+        .agg(F.count("*").cast("int").alias("size"), F.min(F.struct("n_plain", "doc_id", "n_shingles")).alias("first"))
         .where("size > 1")
         .select("block", "size", F.col("first.doc_id").alias("pivot"), F.col("first.n_shingles").alias("n_pivot"))
     )
     members = staged(named.join(blocks, "block"), "similar-blocks")
     # A document stands in a common block only when all its plain shingles name blocks too.
     # Those that no other document has can't be shared, which rules most strangers out.
-    in_common = members.where("NOT plain")
     met = members.where("plain").groupBy("doc_id").agg(F.count("*").alias("met"))
-    alone = (
-        points.where(F.size("common") > 0).select("doc_id", "n_shingles", F.size("plain").alias("n_plain"))
-        .join(met, "doc_id", "left")
-        .where(5 * (F.col("n_plain") - F.coalesce("met", F.lit(0))) > F.col("n_shingles"))
+    reach = F.col("n_shingles") - F.size("plain") + F.coalesce("met", F.lit(0))
+    reaches = (
+        points.where(F.size("common") > 0).join(met, "doc_id", "left")
+        .where(5 * reach >= 4 * F.col("n_shingles")).select("doc_id", reach.cast("int").alias("reach"))
     )
-    return members.where("plain").unionByName(in_common.join(alone.select("doc_id"), "doc_id", "left_anti")).drop("plain")
+    in_plain = members.where("plain").withColumn("reach", F.lit(None).cast("int"))
+    return in_plain.unionByName(members.where("NOT plain").join(reaches, "doc_id")).drop("plain", "n_plain")
 
 
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -218,7 +222,7 @@ def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> Dat
     """Pairs of a large block that are in different groups; those with the pivot are known already."""
     placed = (
         members.where(F.col("size") > LEAF).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("block", "size", "doc_id", "n_shingles", "pivot", F.coalesce("component", "doc_id").alias("component"))
+        .select("block", "size", "doc_id", "n_shingles", "pivot", "reach", F.coalesce("component", "doc_id").alias("component"))
     )
     split = (
         placed.groupBy("block")
@@ -239,16 +243,17 @@ def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> Dat
     )
     outside = inner.where("component <> main").select(
         "block", F.col("doc_id").alias("a"), F.col("component").alias("component_a"),
-        F.col("n_shingles").alias("n_a"), F.col("counts").alias("counts_a"),
+        F.col("n_shingles").alias("n_a"), F.col("counts").alias("counts_a"), F.col("reach").alias("reach_a"),
     )
     open_boxes = outside.join(boxes, "block").where(
         like_size("n_a", F.greatest("n_least", F.least("n_most", "n_a")))
         & (9 * shared_at_most("counts_a", "most") >= 4 * (F.col("n_a") + F.col("n_least")))
     )
-    inside = inner.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts")
+    inside = inner.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts", "reach")
     return (
         open_boxes.join(inside, ["block", "box"])
         .where("component <> component_a AND (component = main OR a < b)")
+        .where("reach IS NULL OR 9 * least(reach, reach_a) >= 4 * (n_a + n_shingles)")
         .where(may_link(F.col("n_a"), F.col("counts_a"), F.col("n_shingles"), F.col("counts")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
