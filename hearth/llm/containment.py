@@ -111,12 +111,14 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
         f"doc_id {doc_kind.simpleString()}, item_id {item_kind.simpleString()}, "
         "n_shared int, n_shingles int, containment double"
     )
+    id_kind = items.select("item_id").limit(0).toArrow().schema.field(0).type
     context = docs.sparkSession.sparkContext
     results = []
     for block in item_blocks(items):
         ids = [item_id for item_id, _ in block]
         index = ItemIndex(list(shingle_sets(pa.array([text for _, text in block], pa.string()))))
-        results.append(docs.select("doc_id", "text").mapInArrow(_search(context.broadcast((ids, index)), threshold), schema))
+        search = _search(context.broadcast((pa.array(ids, id_kind), index)), threshold)
+        results.append(docs.select("doc_id", "text").mapInArrow(search, schema))
     found = results[0] if results else docs.sparkSession.createDataFrame([], schema)
     for more in results[1:]:
         found = found.unionByName(more)
@@ -143,7 +145,7 @@ def _search(shared, threshold: float):
                     yield pa.RecordBatch.from_arrays(
                         [
                             doc_ids.take(pa.array(docs_at)),
-                            pa.array([ids[i] for i in items_at]),
+                            ids.take(pa.array(items_at)),
                             pa.array(n_shared, pa.int32()),
                             pa.array(sizes, pa.int32()),
                             pa.array(n_shared / sizes),

@@ -74,7 +74,7 @@ def _found_stretches(docs: DataFrame, length: int) -> DataFrame:
                     ["doc_id", "low", "size", "anchor", "content"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(found, "doc_id long, low int, size int, anchor long, content long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, "doc_id long, low int, size int, anchor long, content long")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +198,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return (
         texts.join(spans, F.col("doc_id") == F.col("_of"), "left").drop("_of")
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -42,7 +42,7 @@ SLOTS = 1 << 19
 #: A shingle counts as common from so many documents on. At most COMMON_KEPT of them are
 #: told apart; the choice affects speed only, as any fixed order finds all links.
 COMMON = 24
-COMMON_IN_BATCH = 4
+COMMON_IN_BATCH = 2
 COMMON_KEPT = 1_000_000
 
 
