@@ -309,9 +309,10 @@ def event_period_change(
 
     Only the month columns of the two years are read from the wide index.
     """
-    lo = max(f"{from_year:04d}-01-01", start) if start else f"{from_year:04d}-01-01"
+    first, last = sorted((from_year, to_year))
+    lo = max(f"{first:04d}-01-01", start) if start else f"{first:04d}-01-01"
     wide = landed.home_value_wide(spark, source_dir)
-    index_yearly = index_plans.yearly_frame(wide, lo, f"{to_year:04d}-12-31")
+    index_yearly = index_plans.yearly_frame(wide, lo, f"{last:04d}-12-31")
     national = series_plans.national_yearly_means(spark, source_dir, start)
     return event_period_change_of(index_yearly, national, from_year, to_year)
 

@@ -19,14 +19,15 @@ MONTH_COLUMN = re.compile(r"^m([0-9]{4})_([0-9]{2})_([0-9]{2})$")
 
 
 def month_date(column: str) -> dt.date | None:
-    """The date a month column stands for, or None if the name is not a month column."""
+    """The month-end date a month column stands for, or None if the name is not a month column."""
     m = MONTH_COLUMN.match(column)
     if not m:
         return None
     try:
-        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        date = dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
     except ValueError:
         return None
+    return date if (date + dt.timedelta(days=1)).day == 1 else None
 
 
 def month_columns(

@@ -152,7 +152,11 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# What stands for an unquoted empty field while reading, so that quoted "" stays empty text.
+_NULL_WHILE_READING = "\x00null"
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -160,6 +164,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", _NULL_WHILE_READING)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .csv(path)
