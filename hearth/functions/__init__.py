@@ -9,6 +9,7 @@ from hearth.functions.numeric import (
     strict_double,
 )
 from hearth.functions.dates import DATE_PATTERN, strict_date
+from hearth.functions.json import whole_json
 
 __all__ = [
     "DECIMAL_PATTERN",
@@ -19,4 +20,5 @@ __all__ = [
     "strict_bigint",
     "strict_double",
     "strict_date",
+    "whole_json",
 ]

@@ -1,25 +1,10 @@
-"""Broadcast a join side only after checking that it is small."""
+"""Broadcast join sides whose size has a fixed bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table sent whole to every executor.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the join is
-    left to the planner (sort-merge, or a broadcast that adaptive execution
-    chooses from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def calendar_year_table(df: DataFrame) -> DataFrame:
     """Hint a table keyed by calendar year for broadcast.

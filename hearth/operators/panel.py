@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import ratio
 from hearth.housing import NATIONAL_SERIES
-from hearth.operators.broadcast import bounded_broadcast, calendar_year_table
+from hearth.operators.broadcast import calendar_year_table
 from hearth.schemas import PANEL_COLUMNS, names
 
 
@@ -52,7 +52,7 @@ def join_panel_by_code(index_yearly_by_code: DataFrame, survey: DataFrame, natio
 def with_postal_codes(panel: DataFrame, codes: DataFrame) -> DataFrame:
     """Add state_abbrev by exact state_name match; null when the name has no code."""
     lookup = codes.groupBy("state_name").agg(F.min("state_abbrev").alias("state_abbrev"))
-    return panel.join(bounded_broadcast(lookup), "state_name", "left").select(*panel.columns, "state_abbrev")
+    return panel.join(lookup, "state_name", "left").select(*panel.columns, "state_abbrev")
 
 
 def series_columns() -> list[str]:

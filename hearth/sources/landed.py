@@ -15,32 +15,33 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Lazily scan landed table ``name`` under ``source_dir``.
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Lazily scan landed table ``name`` under ``source_dir``."""
+    return spark.read.parquet(table_path(source_dir, name))
 
-    With ``spread``, a table that arrives in fewer scan partitions than the
-    cluster has cores (a few large files or row groups) is redistributed first,
-    so that per-row decoding uses every core. Large tables already come in many
-    partitions and are read as they are, without a shuffle.
+
+def read_spread(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Scan a table whose rows take long to decode.
+
+    A scan has no more tasks than the files have row groups. Where a few large ones
+    would leave cores idle, set ``hearth.scan.partitions`` in the session: the rows
+    are then dealt to that many tasks first.
     """
-    df = spark.read.parquet(table_path(source_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    df = read_table(spark, source_dir, name)
+    partitions = spark.conf.get("hearth.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def series_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, SERIES_PAYLOADS, spread=True)
+    return read_spread(spark, source_dir, SERIES_PAYLOADS)
 
 
 def survey_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, SURVEY_PAYLOADS, spread=True)
+    return read_spread(spark, source_dir, SURVEY_PAYLOADS)
 
 
 def home_value_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, HOME_VALUE_WIDE, spread=True)
+    return read_spread(spark, source_dir, HOME_VALUE_WIDE)
 
 
 def state_codes(spark: SparkSession, source_dir: str) -> DataFrame:

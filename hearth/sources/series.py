@@ -2,8 +2,8 @@
 
 A response body is a JSON object whose ``observations`` list holds objects with
 string ``date`` and ``value`` fields. Validation and decoding are row-local
-expressions on each payload row (JSON parsed once into a variant, checked with
-higher-order functions), so no shuffle happens until observations are grouped.
+expressions on each payload row (JSON parsed once, checked with higher-order
+functions), so no shuffle happens until observations are grouped.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions import strict_date, strict_double
+from hearth.functions import strict_date, strict_double, whole_json
 
 # Reject reasons, in the order they are tested.
 REASON_STATUS = "status"
@@ -20,42 +20,17 @@ REASON_SHAPE = "shape"
 REASON_DATE = "date"
 REASON_CONFLICT = "conflict"
 
-# JSON types an observation's fields may have, as ``schema_of_variant`` names them.
-_DATE_TYPE = "STRING"
-_VALUE_TYPES = ["STRING", "VOID"]
+# What is read of a body. Variants keep the JSON type of each field.
+_DOCUMENT = "struct<observations: array<struct<date: variant, value: variant>>>"
 
-# Merged types of a list of objects whose fields are all scalars, and of such a
-# list whose ``date`` is always a string and ``value`` a string or null. With no
-# nested types, the field list shown is exactly the elements' top-level fields.
-_SCALAR_OBJECT_LIST = r"^ARRAY<OBJECT<[^<>]*>>$"
-_DATE_FIELD = r"[<,] ?date: STRING[,>]"
-_VALUE_FIELD = r"[<,] ?value: (STRING|VOID)[,>]"
 
-
-def _observation_maps(obs: Column, obs_type: Column) -> Column:
-    """The list as ``array<map<string, string>>``; null when it is not a list of objects
-    with well-typed fields, and a null element for each element that is not one.
-
-    Most responses list objects of scalars only; their field types are read from
-    the list's merged type and the list is cast once. Other lists are checked
-    element by element.
-    """
-    scalar = obs_type.rlike(_SCALAR_OBJECT_LIST)
-    typed = obs_type.rlike(_DATE_FIELD) & obs_type.rlike(_VALUE_FIELD)
-    fast = F.try_variant_get(obs, "$", "array<map<string, string>>")
-    slow = F.transform(
-        F.try_variant_get(obs, "$", "array<map<string, variant>>"),
-        lambda e: F.when(
-            e.isNotNull()
-            & (F.schema_of_variant(e["date"]) == F.lit(_DATE_TYPE))
-            & F.schema_of_variant(e["value"]).isin(*_VALUE_TYPES),
-            F.create_map(
-                F.lit("date"), F.variant_get(e["date"], "$", "string"),
-                F.lit("value"), F.variant_get(e["value"], "$", "string"),
-            ),
-        ),
+def _texts(observation: Column) -> Column:
+    """Date and value as text; null unless date is a string and value a string or null."""
+    date, value = observation["date"], observation["value"]
+    typed = (F.schema_of_variant(date) == "STRING") & F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.when(
+        typed, F.struct(F.variant_get(date, "$", "string").alias("date"), F.variant_get(value, "$", "string").alias("value"))
     )
-    return F.when(scalar, F.when(typed, fast)).otherwise(slow)
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -67,44 +42,23 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     payload decodes; empty when the list is missing or empty) and kept (the
     observations again, null when the payload conflicts).
 
-    The body is parsed once into a variant; see :func:`_observation_maps` for
-    how the list's field types are checked. A missing ``date`` or ``value``
-    key, a number or a nested value fails the shape check.
+    A missing ``date`` or ``value`` key, a number or a nested value fails the shape
+    check. Of a repeated key the last value that fits counts.
     """
-    doc = F.try_parse_json("body")
-    parsed = payloads.select(
-        "payload_id", "series_id", "landed_at", "http_status", doc.alias("doc")
-    ).select(
-        "payload_id", "series_id", "landed_at", "http_status", "doc",
-        F.schema_of_variant("doc").alias("doc_type"),
-        F.variant_get("doc", "$.observations", "variant").alias("obs"),
-    )
-    parsed = parsed.select("*", F.schema_of_variant("obs").alias("obs_type"))
-    extracted = parsed.select(
-        "payload_id", "series_id", "landed_at", "http_status", "doc", "doc_type", "obs",
-        _observation_maps(F.col("obs"), F.col("obs_type")).alias("elements"),
-    )
+    known = ["payload_id", "series_id", "landed_at", "http_status"]
+    parsed = payloads.select(*known, "body", whole_json(F.col("body"), _DOCUMENT).alias("doc"))
+    extracted = parsed.select(*known, "body", "doc", F.transform("doc.observations", _texts).alias("elements"))
     elements = F.col("elements")
     status_bad = F.col("http_status").isNull() | (F.col("http_status") != 200)
-    body_bad = F.col("doc").isNull() | ~F.coalesce(F.col("doc_type").startswith("OBJECT<"), F.lit(False))
-    present = F.col("obs").isNotNull()
-    well_formed = F.coalesce(
-        F.forall(
-            elements,
-            lambda e: e.isNotNull() & e["date"].isNotNull() & F.map_contains_key(e, "value"),
-        ),
-        F.lit(False),
-    )
-    valid_dates = F.coalesce(F.forall(elements, lambda e: strict_date(e["date"]).isNotNull()), F.lit(False))
+    # A list that can't be read as one is null, as a missing one is; the keys tell them apart.
+    unreadable = elements.isNull() & F.array_contains(F.json_object_keys("body"), "observations")
     reason = (
         F.when(status_bad, F.lit(REASON_STATUS))
-        .when(body_bad, F.lit(REASON_BODY))
-        .when(present & ~well_formed, F.lit(REASON_SHAPE))
-        .when(present & ~valid_dates, F.lit(REASON_DATE))
-    )
-    judged = extracted.select(
-        "payload_id", "series_id", "landed_at", "http_status", reason.alias("reason"), "elements"
+        .when(F.col("doc").isNull(), F.lit(REASON_BODY))
+        .when(unreadable | F.exists(elements, lambda e: e.isNull()), F.lit(REASON_SHAPE))
+        .when(F.exists(elements, lambda e: strict_date(e["date"]).isNull()), F.lit(REASON_DATE))
     )
+    judged = extracted.select(*known, reason.alias("reason"), "elements")
     observations = F.when(
         F.col("reason").isNull(),
         F.coalesce(
@@ -126,8 +80,17 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def has_conflict(observations: Column) -> Column:
     """True when one date appears with two different values (a null counts as a value)."""
-    dates = F.transform(observations, lambda o: o["date"])
-    return F.coalesce(F.size(F.array_distinct(dates)) < F.size(F.array_distinct(observations)), F.lit(False))
+
+    def neighbours(ordered: Column) -> Column:
+        following = F.slice(ordered, F.lit(2), F.size(ordered))
+        differ = F.zip_with(
+            ordered, following, lambda a, b: (a["date"] == b["date"]) & ~a["value"].eqNullSafe(b["value"])
+        )
+        return F.exists(differ, lambda x: x)
+
+    # Sorted, two values of one date are neighbours somewhere. The lambda sorts once.
+    found = F.exists(F.array(F.sort_array(observations)), neighbours)
+    return F.coalesce(found, F.lit(False))
 
 
 def decoded_rows(checked: DataFrame) -> DataFrame:

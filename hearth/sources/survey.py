@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions import ratio, round_half_even, strict_bigint
+from hearth.functions import ratio, round_half_even, strict_bigint, whole_json
 from hearth.housing import (
     SUPPRESSED,
     SURVEY_AREA_FIELD,
@@ -27,8 +27,12 @@ REASON_BODY = "body"
 REASON_HEADER = "header"
 REASON_RAGGED = "ragged"
 
-# Merged JSON types of a body that is a list of lists of strings or nulls.
-_GRID_TYPES = ["ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>"]
+# JSON types of a list of strings or nulls.
+_ROW_TYPES = ["ARRAY<STRING>", "ARRAY<VOID>"]
+
+
+def _row(item: Column) -> Column:
+    return F.when(F.schema_of_variant(item).isin(*_ROW_TYPES), F.variant_get(item, "$", "array<string>"))
 
 
 def _index_of(field: str) -> Column:
@@ -42,24 +46,12 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     http_status, reason (null when accepted), header ``array<string>`` and
     ``grid`` (all arrays, header first; null unless accepted).
     """
-    doc = F.try_parse_json("body")
-    base = payloads.select(
-        "payload_id", "survey_year", "geo_level", "requested_state", "landed_at", "http_status",
-        doc.alias("doc"),
-    ).select(
-        "*",
-        F.schema_of_variant("doc").alias("doc_type"),
-    )
-    typed = base.select(
+    known = ["payload_id", "survey_year", "geo_level", "requested_state", "landed_at", "http_status"]
+    read = payloads.select(*known, F.transform(whole_json(F.col("body"), "array<variant>"), _row).alias("grid"))
+    with_grid = read.select(
         "*",
-        F.when(F.col("doc_type").isin(*_GRID_TYPES), F.try_variant_get("doc", "$", "array<array<string>>")).alias(
-            "grid"
-        ),
-    )
-    with_grid = typed.select(
-        "*",
-        F.coalesce(F.forall("grid", lambda r: r.isNotNull()), F.lit(False)).alias("grid_ok"),
-        F.col("grid")[0].alias("header"),
+        F.coalesce((F.size("grid") > 0) & F.forall("grid", lambda r: r.isNotNull()), F.lit(False)).alias("grid_ok"),
+        F.get("grid", F.lit(0)).alias("header"),
     )
     header = F.col("header")
     header_bad = (F.size(F.array_distinct(header)) < F.size(header)) | ~F.forall(
@@ -69,17 +61,14 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     status_bad = F.col("http_status").isNull() | (F.col("http_status") != 200)
     reason = (
         F.when(status_bad, F.lit(REASON_STATUS))
-        .when(F.col("doc").isNull() | ~F.col("grid_ok"), F.lit(REASON_BODY))
+        .when(~F.col("grid_ok"), F.lit(REASON_BODY))
         .when(header_bad, F.lit(REASON_HEADER))
         .when(F.coalesce(ragged, F.lit(False)), F.lit(REASON_RAGGED))
     )
-    judged = with_grid.select(
-        "payload_id", "survey_year", "geo_level", "requested_state", "landed_at", "http_status",
-        reason.alias("reason"), "header", "grid",
-    )
+    judged = with_grid.select(*known, reason.alias("reason"), "header", "grid")
     accepted = F.col("reason").isNull()
     return judged.select(
-        "payload_id", "survey_year", "geo_level", "requested_state", "landed_at", "http_status", "reason",
+        *known, "reason",
         F.when(accepted, F.col("header")).alias("header"),
         F.when(accepted, F.col("grid")).alias("grid"),
     )

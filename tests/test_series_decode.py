@@ -43,11 +43,21 @@ BODIES = [
     (200, json.dumps({"observations": [{"date": "2020-01-01", "value": "4", "realtime_start": "2024-01-01", "n": 3}]})),
     (200, json.dumps({"observations": [{"date": 20200101, "value": "1", "x": {"date": "2020-01-01"}}]})),
     (200, json.dumps({"observations": [None, {"date": "2020-01-01", "value": "1"}]})),
+    (200, json.dumps({"observations": [{"date": "2020-01-01", "value": "1\n"}]})),
+    (200, json.dumps({"observations": [{"date": "2020-01-01\n", "value": "1"}]})),
+    (200, '{"observations": []} <html>cut'),
+    (200, '{"observations": []}]'),
+    (200, '{"observations": []}, {"observations": []}'),
+    (200, '{"observations": []}], "more": [{}'),
+    (200, '{"observations": [{"date": "2020-01-01", "value": "1"'),
+    (200, ""),
+    (200, "null"),
+    (200, ' {"observations": [{"date": "2020-01-01", "date": "2020-01-02", "value": "1", "value": "2"}]} '),
     (200, json.dumps({"units": "lin", "observations": [{"date": "2021-02-29", "value": "1"}]})),
 ]
 
-DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-NUMBER = re.compile(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
+NUMBER = re.compile(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\Z")
 
 
 def _valid_date(text: str) -> bool:
@@ -149,3 +159,29 @@ def test_series_jobs_match_reference_sql(spark, data_root, scale):
     ]
     for df, sql in jobs:
         assert _rounded(df.collect()) == _rounded(_naive(con.execute(sql).fetchall()))
+
+
+def test_conflicts_in_long_lists_are_found(spark):
+    # 32,000 observations: comparing all pairs would take minutes.
+    rows = "transform(sequence(0, 31999), i -> named_struct('date', date_add(DATE '1900-01-01', i), 'value', cast(i AS double)))"
+    again = "array(named_struct('date', DATE '1950-01-01', 'value', {}))"
+    lists = spark.range(1).selectExpr(
+        f"{rows} AS plain",
+        f"concat({rows}, slice({rows}, 5, 9)) AS repeated",
+        f"concat({rows}, {again.format('1.5D')}) AS revised",
+        f"concat({rows}, {again.format('cast(null AS double)')}) AS blanked",
+    )
+    found = lists.select(*[decode.has_conflict(lists[c]).alias(c) for c in lists.columns]).first()
+    assert tuple(found) == (False, False, True, True)
+
+
+def test_very_long_bodies_are_read_whole(spark):
+    # A made-up response of 140 MB, longer than a single variant may be.
+    note = "repeat('x', 1000000)"
+    series = f"""concat('{{"observations": [', repeat(concat('{{"date": "2020-01-01", "value": "1", "note": "', {note}, '"}},'), 140),
+        '{{"date": "2020-02-01", "value": "2"}}]}}')"""
+    row = spark.range(1).selectExpr(
+        "id AS payload_id", "'S' AS series_id", "current_timestamp() AS landed_at", "200 AS http_status", f"{series} AS body"
+    )
+    checked = decode.check_payloads(row).selectExpr("reason", "conflict", "size(kept)").first()
+    assert tuple(checked) == (None, False, 141)

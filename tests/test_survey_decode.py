@@ -34,6 +34,13 @@ CASES = [
     (8, 200, [HEADER, ["a"] * 3], "ragged"),
     (9, 200, [HEADER, [1] * 9], "body"),
     (10, 200, [HEADER], None),
+    (11, 200, json.dumps(GOOD) + " <html>cut", "body"),
+    (12, 200, json.dumps(GOOD) + "," + json.dumps(GOOD), "body"),
+    (13, 200, "", "body"),
+    (14, 200, [], "body"),
+    (15, 200, [[]], "header"),
+    (16, 200, [HEADER, None], "body"),
+    (17, 200, [HEADER, [None] * 9], None),
 ]
 
 
@@ -52,7 +59,7 @@ def test_rejects(spark):
 
 def test_rows_by_header_name(spark):
     rows = {r.state_name: r for r in decode.survey_rows(decode.check_payloads(_payloads(spark))).collect()}
-    assert set(rows) == {"Avalon", "Brill"}
+    assert set(rows) == {"Avalon", "Brill", None}
     a = rows["Avalon"]
     assert (a.state_fips, a.year, a.geo_level, a.median_household_income, a.median_home_value) == ("01", 2020, "state", 50000, 250000)
     assert a.homeownership_rate == 65.5
