@@ -54,6 +54,8 @@ DEFAULT_YEAR = 2020
 DEFAULT_START = "2000-01-01"
 DEFAULT_REGION = "Calverre"
 DEFAULT_TOP_K = 10
+# A home loan is paid back over 30 years.
+LOAN_MONTHS = 360
 LEADERS_K = 15
 AXIS_PADDING = 1.1
 PREVIEW_ROWS = 100

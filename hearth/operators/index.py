@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.clean import distinct_rows, require
@@ -36,3 +36,34 @@ def yearly_means_by_code(clean_long: DataFrame) -> DataFrame:
         .groupBy("state_code_fips", "area_code", F.year("date").cast("int").alias("year"))
         .agg(F.avg("zhvi").alias("zhvi"), F.min("region_name").alias("region_name"))
     )
+
+
+def downturns(clean_long: DataFrame) -> DataFrame:
+    """The deepest fall below an earlier peak per region name; of equal falls the earliest.
+
+    Months of one name are averaged first, values that aren't positive left out. A
+    window holds one region's months.
+    """
+    monthly = (
+        clean_long.where(F.col("region_name").isNotNull() & (F.col("zhvi") > 0))
+        .groupBy("region_name", "date")
+        .agg(F.avg("zhvi").alias("value"))
+    )
+    region = Window.partitionBy("region_name")
+    so_far = region.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = region.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    # A month at the greatest value so far is a peak. Before a fallen month the last one is
+    # the peak it fell from, after it the next one is the recovery.
+    at_peak = F.when(F.col("value") == F.col("peak_value"), F.col("date"))
+    months = (
+        monthly.withColumn("peak_value", F.max("value").over(so_far))
+        .withColumn("peak_date", F.max(at_peak).over(so_far))
+        .withColumn("recovered_date", F.min(at_peak).over(later))
+        .withColumn("fall", 1 - F.col("value") / F.col("peak_value"))
+    )
+    deepest = F.max_by(
+        F.struct("peak_date", "peak_value", F.col("date").alias("trough_date"), F.col("value").alias("trough_value"),
+                 (F.col("fall") * 100).alias("fall_pct"), "recovered_date"),
+        F.struct("fall", -F.unix_date("date")),
+    )
+    return months.where(F.col("fall") > 0).groupBy("region_name").agg(deepest.alias("d")).select("region_name", "d.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.housing import NATIONAL_SERIES
@@ -47,6 +47,25 @@ def first_and_latest(rows: DataFrame) -> DataFrame:
     )
 
 
+def revisions(rows: DataFrame) -> DataFrame:
+    """Every distinct value of each (series_id, date), numbered from 0 as they first landed.
+
+    ``rows`` is as for :func:`latest_values`. A null is a value too; one that returns
+    gets no second row. change is the difference from the value before.
+    """
+    first = F.min(F.struct("landed_at", "payload_id")).alias("first")
+    order = Window.partitionBy("series_id", "date").orderBy("first")
+    return rows.groupBy("series_id", "date", "value").agg(first).select(
+        "series_id",
+        "date",
+        (F.row_number().over(order) - 1).alias("revision"),
+        "value",
+        "first.landed_at",
+        "first.payload_id",
+        (F.col("value") - F.lag("value").over(order)).alias("change"),
+    )
+
+
 def yearly_means(long: DataFrame) -> DataFrame:
     """Per series_id and calendar year: mean of non-null values and their count."""
     return long.groupBy("series_id", F.year("date").alias("year")).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hearth.functions import round_half_even
+from hearth.functions import ratio, round_half_even
 from hearth.housing import (
     AXIS_PADDING,
     DEFAULT_REGION,
@@ -18,6 +18,7 @@ from hearth.housing import (
     DEFAULT_TOP_K,
     DEFAULT_YEAR,
     LEADERS_K,
+    LOAN_MONTHS,
     METRICS,
     MORTGAGE_RATE_SERIES,
     PRICE_INDEX_SERIES,
@@ -74,7 +75,7 @@ def year_summary_of(panel: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def year_summary(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Mean ratio (2 places), home value and income in thousands (1), mortgage rate (2), rent (0)."""
-    return year_summary_of(panel_frame(spark, source_dir), year)
+    return year_summary_of(panel_frame(spark, source_dir, year=year), year)
 
 
 def year_summary_all_years_of(panel: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def cross_section(
     """One metric for every panel row of ``year`` with a postal code, as behind the map view."""
     check_metric(metric)
     codes = landed.state_codes(spark, source_dir)
-    return cross_section_of(with_postal_codes(panel_frame(spark, source_dir), codes), year, metric)
+    return cross_section_of(with_postal_codes(panel_frame(spark, source_dir, year=year), codes), year, metric)
 
 
 def ranking_of(panel: DataFrame, year: int, metric: str, k: int, descending: bool) -> DataFrame:
@@ -129,14 +130,14 @@ def top_regions(
     spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, metric: str = METRICS[0], k: int = DEFAULT_TOP_K
 ) -> DataFrame:
     """The ``k`` highest values of ``metric`` in ``year``, ties by name. Columns: rank, state_name, value."""
-    return ranking_of(panel_frame(spark, source_dir), year, metric, k, True)
+    return ranking_of(panel_frame(spark, source_dir, year=year), year, metric, k, True)
 
 
 def bottom_regions(
     spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, metric: str = METRICS[0], k: int = DEFAULT_TOP_K
 ) -> DataFrame:
     """The ``k`` lowest values of ``metric`` in ``year``, ties by name. Columns: rank, state_name, value."""
-    return ranking_of(panel_frame(spark, source_dir), year, metric, k, False)
+    return ranking_of(panel_frame(spark, source_dir, year=year), year, metric, k, False)
 
 
 def top_regions_by_year_of(panel: DataFrame, metric: str = METRICS[0], k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -379,3 +380,49 @@ def region_yearly_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-on-year change of each region's index value and affordability ratio, to show
     where affordability moved fastest."""
     return region_yearly_change_of(panel_frame(spark, source_dir))
+
+
+# ---------------------------------------------------------------- rents and loan payments
+
+
+# Reference SQL (DuckDB) for ``rent_to_income_by_year``.
+RENT_TO_INCOME_SQL = (
+    "WITH panel AS (" + BUILD_PANEL_SQL + ")\n"
+    "SELECT state_name, year, median_gross_rent, median_household_income,\n"
+    "       median_gross_rent * 12 / nullif(CAST(median_household_income AS DOUBLE), 0) AS rent_to_income_ratio\n"
+    "FROM panel\n"
+)
+
+
+def rent_to_income_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A year's median gross rent over median household income, for every panel row."""
+    yearly_rent = F.col("median_gross_rent").cast("double") * 12
+    return panel_frame(spark, source_dir).select(
+        "state_name", "year", "median_gross_rent", "median_household_income",
+        ratio(yearly_rent, F.col("median_household_income")).alias("rent_to_income_ratio"),
+    )
+
+
+def mortgage_to_income_of(panel: DataFrame) -> DataFrame:
+    home = F.col("median_home_value").cast("double")
+    monthly_rate = F.col("mortgage_rate") / 1200
+    payment = F.when(F.col("mortgage_rate") == 0, home / LOAN_MONTHS).when(
+        F.col("mortgage_rate") > 0, ratio(home * monthly_rate, 1 - F.pow(1 + monthly_rate, F.lit(-LOAN_MONTHS)))
+    )
+    return (
+        panel.withColumn("mortgage_rate", F.col(MORTGAGE_RATE_SERIES))
+        .withColumn("monthly_payment", payment)
+        .select(
+            "state_name", "year", "mortgage_rate", "monthly_payment",
+            ratio(F.col("monthly_payment") * 12, F.col("median_household_income")).alias("payment_to_income_ratio"),
+        )
+    )
+
+
+def mortgage_to_income_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly payments on a 30-year loan over the median home, over median income, for every panel row.
+
+    The whole home value is lent at the year's mean mortgage rate and paid back in equal
+    monthly payments. Without a rate of at least 0 both results are null.
+    """
+    return mortgage_to_income_of(panel_frame(spark, source_dir))

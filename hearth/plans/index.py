@@ -39,12 +39,24 @@ def reshape_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str |
     )
 
 
-def clean_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None) -> DataFrame:
-    return ops.clean(reshape_frame(wide, start, end))
+def clean_frame(
+    wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None, key: str = "region_id"
+) -> DataFrame:
+    """The clean long index, each ``key`` in one partition.
+
+    The wide rows are shuffled, before each becomes some 300 long ones; repeats are
+    then found, and values averaged by ``key``, where the rows already are.
+    """
+    return ops.clean(reshape_frame(wide.repartition(key), start, end))
+
+
+def named_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None) -> DataFrame:
+    """The clean long index of regions that have a name, each name in one partition."""
+    return clean_frame(wide.where(F.col("region_name").isNotNull()), start, end, "region_name")
 
 
 def yearly_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None) -> DataFrame:
-    return ops.yearly_means(clean_frame(wide, start, end)).select("region_name", "year", "zhvi")
+    return ops.yearly_means(named_frame(wide, start, end)).select("region_name", "year", "zhvi")
 
 
 def reshape_index(
@@ -131,4 +143,14 @@ def approx_regions_per_year(
 def code_frame(wide: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """Clean long index keeping state and area codes, for code-keyed joins."""
     ids = INDEX_ID_COLUMNS + INDEX_CODE_COLUMNS
-    return ops.clean(wide_index.reshape(wide, start, None, ids))
+    return ops.clean(wide_index.reshape(wide.repartition("region_id"), start, None, ids))
+
+
+def region_downturns(spark: SparkSession, source_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Each region's deepest fall in home values, with its peak, trough and recovery.
+
+    Columns: region_name, peak_date, peak_value, trough_date, trough_value, fall_pct,
+    recovered_date (null while the value stays below the peak). Regions that never
+    fall are left out.
+    """
+    return ops.downturns(named_frame(landed.home_value_wide(spark, source_dir), start))

@@ -38,13 +38,19 @@ BUILD_PANEL_SQL = (
 )
 
 
-def panel_frame(spark: SparkSession, source_dir: str, start: str | None = DEFAULT_START) -> DataFrame:
+def panel_frame(
+    spark: SparkSession, source_dir: str, start: str | None = DEFAULT_START, year: int | None = None
+) -> DataFrame:
     """The panel as a lazy plan over the landed tables.
 
     ``start`` is the date floor of the series and index months (default
-    2000-01-01); None keeps every landed date.
+    2000-01-01); None keeps every landed date. With ``year`` it is that year's
+    panel, and only its twelve index months are read.
     """
-    index_yearly = index_plans.yearly_frame(landed.home_value_wide(spark, source_dir), start)
+    first, last = start, None
+    if year is not None:
+        first, last = max(f"{year:04}-01-01", start or ""), f"{year:04}-12-31"
+    index_yearly = index_plans.yearly_frame(landed.home_value_wide(spark, source_dir), first, last)
     survey = survey_plans.clean_frame(landed.survey_payloads(spark, source_dir))
     national = series_plans.national_frame(landed.series_payloads(spark, source_dir), start)
     return ops.join_panel(index_yearly, survey, national)

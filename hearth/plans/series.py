@@ -187,6 +187,34 @@ def series_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return grouped.where(distinct_values >= 2)
 
 
+# Reference SQL (DuckDB) for ``series_revision_history``; archived and current
+# responses are read as one table.
+SERIES_REVISION_HISTORY_SQL = _SERIES_VERDICTS_SQL.replace(
+    "FROM series_payloads", "FROM (FROM series_payloads UNION ALL BY NAME FROM series_archive)"
+) + """
+, firsts AS (
+    SELECT series_id, date, value, min({'t': landed_at, 'p': payload_id}) AS first
+    FROM observations
+    WHERE payload_id NOT IN (SELECT payload_id FROM conflicts) AND date >= DATE '2000-01-01'
+    GROUP BY ALL
+)
+SELECT series_id, date, CAST(row_number() OVER landings - 1 AS INTEGER) AS revision, value,
+       first.t AT TIME ZONE 'UTC' AS landed_at, first.p AS payload_id, value - lag(value) OVER landings AS change
+FROM firsts
+WINDOW landings AS (PARTITION BY series_id, date ORDER BY first)
+"""
+
+
+def series_revision_history(spark: SparkSession, source_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Every distinct value each series date has had, in landing order.
+
+    Archived and current responses count alike. Columns: series_id, date, revision
+    (0 is the first value), value, landed_at, payload_id, change.
+    """
+    archive = landed.series_archive(spark, source_dir)
+    return ops.revisions(kept_rows(landed.series_payloads(spark, source_dir).unionByName(archive), start))
+
+
 def series_yearly_means_frame(long: DataFrame) -> DataFrame:
     return ops.yearly_means(long).select(
         "series_id", F.col("year").cast("int").alias("year"), "mean_value", "observations"

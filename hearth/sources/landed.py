@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SERIES_PAYLOADS = "series_payloads"
+SERIES_ARCHIVE = "series_archive"
 SURVEY_PAYLOADS = "survey_payloads"
 HOME_VALUE_WIDE = "home_value_wide"
 STATE_CODES = "state_codes"
@@ -36,6 +37,10 @@ def series_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_spread(spark, source_dir, SERIES_PAYLOADS)
 
 
+def series_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_spread(spark, source_dir, SERIES_ARCHIVE)
+
+
 def survey_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_spread(spark, source_dir, SURVEY_PAYLOADS)
 

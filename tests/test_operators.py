@@ -131,3 +131,74 @@ def test_index_key_check_matches_reference_sql(spark, data_root, scale):
     con.execute(f"CREATE VIEW home_value_wide AS SELECT * FROM read_parquet('{folder}/home_value_wide.parquet')")
     want = sorted(con.execute(index_plans.INDEX_KEY_CHECK_SQL).fetchall())
     assert got == want and len(got) > 0
+
+
+def test_downturns_by_hand(spark):
+    from hearth.operators.index import downturns
+
+    month = lambda m: dt.date(2020 + m // 12, m % 12 + 1, 1)
+    values = {
+        "recovers": [100, 100, 50, 80, 100, 120],
+        "stays low": [100, 90, 200, 150, 100, 100, 199],  # two equal troughs: the first counts
+        "only rises": [1, 2, 2, 3],
+        "deeper later": [100, 90, 110, 55, None, 60],
+    }
+    rows = [(name, month(i), v if v is None else float(v)) for name, own in values.items() for i, v in enumerate(own)]
+    rows += [("averaged", month(0), 10.0), ("averaged", month(0), 30.0), ("averaged", month(1), 15.0), ("averaged", month(2), 0.0)]
+    rows += [(None, month(0), 9.0), (None, month(1), 1.0)]
+    found = {r[0]: tuple(r)[1:] for r in downturns(spark.createDataFrame(rows, "region_name string, date date, zhvi double")).collect()}
+    assert found == {
+        "recovers": (month(1), 100.0, month(2), 50.0, 50.0, month(4)),
+        "stays low": (month(2), 200.0, month(4), 100.0, 50.0, None),
+        "deeper later": (month(2), 110.0, month(3), 55.0, 50.0, None),
+        "averaged": (month(0), 20.0, month(1), 15.0, 25.0, None),
+    }
+
+
+def test_revisions_by_hand(spark):
+    day, t = dt.date(2020, 1, 1), lambda d: dt.datetime(2024, 1, d)
+    rows = [(1, "A", t(1), day, None), (2, "A", t(2), day, 3.5), (3, "A", t(3), day, None), (5, "A", t(4), day, 5.0),
+            (4, "A", t(4), day, 4.0), (4, "A", t(4), day, 4.0), (6, "A", t(6), day, 3.5), (7, "B", t(1), day, 1.0)]
+    found = series_ops.revisions(spark.createDataFrame(rows, ROWS_SCHEMA))
+    assert sorted((r.series_id, r.revision, r.value, r.payload_id, r.change) for r in found.collect()) == [
+        ("A", 0, None, 1, None), ("A", 1, 3.5, 2, None), ("A", 2, 4.0, 4, 0.5), ("A", 3, 5.0, 5, 1.0), ("B", 0, 1.0, 7, None),
+    ]
+
+
+def test_loan_payments_by_hand(spark):
+    from hearth.plans.analytics import mortgage_to_income_of
+
+    rows = [("A", 2020, 6.0, 100_000, 12_000), ("B", 2020, 0.0, 36_000, 0), ("C", 2020, -1.0, 1, 1), ("D", 2020, None, 1, 1)]
+    schema = "state_name string, year int, MORTGAGE30US double, median_home_value bigint, median_household_income bigint"
+    found = {r[0]: tuple(r)[3:] for r in mortgage_to_income_of(spark.createDataFrame(rows, schema)).collect()}
+    # 100,000 at 6% over 30 years costs 599.55 a month.
+    assert found.pop("A") == pytest.approx((599.5505, 0.5995505), abs=1e-4)
+    assert found == {"B": (100.0, None), "C": (None, None), "D": (None, None)}
+
+
+def test_yearly_means_shuffle_wide_rows_only(spark, small_dir):
+    plan = index_plans.index_yearly_means(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_panel_and_history_questions_match_reference_sql(spark, data_root, scale):
+    from hearth.plans import analytics
+    from hearth.plans import series as series_plans
+
+    folder = _landed(data_root, scale)
+    con = duckdb.connect()
+    for name in ("home_value_wide", "series_payloads", "series_archive", "survey_payloads"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+
+    def rows(found):
+        plain = lambda x: f"{x:.9g}" if isinstance(x, float) else str(x).removesuffix("+00:00")
+        return sorted(tuple(map(plain, r)) for r in found)
+
+    for job, sql in [
+        (analytics.rent_to_income_by_year, analytics.RENT_TO_INCOME_SQL),
+        (analytics.year_summary, analytics.YEAR_SUMMARY_SQL),
+        (series_plans.series_revision_history, series_plans.SERIES_REVISION_HISTORY_SQL),
+    ]:
+        assert rows(job(spark, folder).collect()) == rows(con.execute(sql).fetchall())
