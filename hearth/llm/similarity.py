@@ -3,22 +3,23 @@
 Two documents are linked when their sets of distinct five-word shingles have a Jaccard
 similarity of at least 0.8. No link is lost:
 
-1. Shingles have one fixed order in which those of many documents come last. Two similar
-   sets share one of their first ``n - ceil(0.8 n) + 1`` shingles; documents that share
-   such a shingle form a block.
-2. Each set is a point: its shingles are hashed into ``GROUPS`` groups and counted. The
-   sum of the coordinates' minima bounds how many shingles two sets can share.
-3. In a small block, a leaf, points are compared with each other. Sets that are similar
+1. Each set is a point: its shingles are hashed into ``GROUPS`` groups and counted. The
+   sum of the coordinates' minima bounds how many shingles two sets can share. Every pair
+   passes this bound before its texts are compared.
+2. Equal sets are linked by a digest. Each other document is compared with the one likely
+   original that shares most of its marks, which joins most copies at little cost.
+3. What is left are links between the groups found so far. Shingles have one fixed order in
+   which those of many documents come last. Two similar sets share one of their first
+   ``n - ceil(0.8 n) + 1`` shingles; documents that share such a shingle form a block, and
+   only blocks of more than one group are looked at.
+4. In a small block, a leaf, documents are compared with each other. Sets that are similar
    meet in many blocks, so a pair that meets in too few is out before its points are read.
-   In a large block all points are compared with one pivot, which joins most large groups
-   of copies. Pairs that pass the bound are verified with the sets themselves.
-4. What a large block still leaves apart is searched through a tree of bounding boxes over
-   its points: first the boxes, then the points in those that pass, then the sets.
-
-Copies within a batch are linked before anything is shuffled. All text is used. A null,
-empty or white-space text has no shingles and no links; a text of one to four words is a
-single shingle. Shingles are compared by 64-bit hashes. Rows with equal doc_id count as
-one document.
+   A large block is searched through a tree of bounding boxes over its points: first the
+   boxes, then the points in those that pass.
+
+All text is used. A null, empty or white-space text has no shingles and no links; a text of
+one to four words is a single shingle. Shingles are compared by 64-bit hashes. Rows with
+equal doc_id count as one document.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from hearth.llm.staging import staged
 from hearth.llm.words import shingle_sets, text_slices
 
 GROUPS = 64
+#: Shingles of each document by which near copies find a likely original.
+MARKS = 8
 #: Points under one bounding box, and in a small block.
 LEAF = 64
 #: Slots of the filter that spares most texts a shuffle; it has no more rows than this.
@@ -71,43 +75,47 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def document_points(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, same_as, counts, plain, common.
+    """One row per document: doc_id, n_shingles, digest, counts, marks, plain, common.
 
     ``counts`` is the document's point. ``plain`` and ``common`` are the shingles that
-    its blocks are named by. ``same_as`` is an earlier document of the same batch with
-    an equal set, which then stands in the blocks for both.
+    its blocks are named by, ``marks`` a few that near copies are likely to share. Of
+    equal sets in a batch only the first has these; ``digest`` tells equal sets.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            rows, seen = [], {}
-            doc_ids = batch.column("doc_id").to_pylist()
-            for doc_id, found in zip(doc_ids, _sets(batch.column("text"))):
-                first = seen.setdefault(found.tobytes(), doc_id) if found.size else doc_id
-                if first != doc_id or not found.size:
-                    rows.append((doc_id, found.size, first, None, [], []))
+            rows, seen = [], set()
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), _sets(batch.column("text"))):
+                digest = xxhash.xxh3_128_digest(found.tobytes()) if found.size else None
+                if digest in seen or not found.size:
+                    rows.append((doc_id, found.size, digest, None, [], [], []))
                     continue
+                seen.add(digest)
                 points = np.bincount((found >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
                 often = np.zeros(found.size, bool)
                 if common.size:
                     at = np.minimum(np.searchsorted(common, found), common.size - 1)
                     often = common[at] == found
+                own = found[~often]
+                marked = own if own.size >= MARKS else found
+                marks = marked[np.unique(marked % np.uint64(MARKS), return_index=True)[1]]
                 names = found.size - -(-4 * found.size // 5) + 1
-                plain = found[~often][:names]
+                plain = own[:names]
                 rest = found[often][: names - plain.size]
-                rows.append((doc_id, found.size, first, points, plain.view(np.int64), rest.view(np.int64)))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            columns = zip(*rows) if rows else [[]] * 6
+                rows.append((doc_id, found.size, digest, points, *(x.view(np.int64) for x in (marks, plain, rest))))
+            longs = pa.list_(pa.int64())
+            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), longs, longs, longs]
+            columns = zip(*rows) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(column), kind) for column, kind in zip(columns, kinds)],
-                ["doc_id", "n_shingles", "same_as", "counts", "plain", "common"],
+                ["doc_id", "n_shingles", "digest", "counts", "marks", "plain", "common"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         described,
-        "doc_id long, n_shingles int, same_as long, counts array<int>, plain array<long>, common array<long>",
+        "doc_id long, n_shingles int, digest binary, counts array<int>, marks array<long>, plain array<long>, common array<long>",
     )
 
 
@@ -128,33 +136,76 @@ def like_size(n_a: Column | str, n_b: Column | str) -> Column:
     return 5 * F.least(n_a, n_b) >= 4 * F.greatest(n_a, n_b)
 
 
-def block_members(points: DataFrame) -> DataFrame:
-    """block, doc_id, n_shingles, size, pivot, n_pivot, reach for every block of two documents or more.
+def equal_sets(points: DataFrame) -> DataFrame:
+    """Links (a, b) from each document to the one that stands for its equal sets."""
+    known = points.where("digest IS NOT NULL").select("doc_id", "digest", F.col("counts").isNull().alias("bare"))
+    first = known.groupBy("digest").agg(F.min(F.struct("bare", "doc_id")).alias("first"), F.count("*").alias("n"))
+    return (
+        known.join(first.where("n > 1"), "digest").where("doc_id <> first.doc_id")
+        .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
+    )
+
+
+def likely_originals(points: DataFrame, copies: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a likely original and a document that shares more marks with it than with others.
+
+    Of the documents with a mark, the one with the fewest shingles of its own counts as the original.
+    """
+    marked = (
+        points.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+        .select("doc_id", "n_shingles", F.size("plain").alias("n_plain"), F.explode("marks").alias("mark"))
+    )
+    marked = staged(marked, "similar-marks")
+    first = marked.groupBy("mark").agg(F.min(F.struct("n_plain", "doc_id", "n_shingles")).alias("first"), F.count("*").alias("n"))
+    return (
+        marked.join(first.where("n > 1"), "mark")
+        .where((F.col("doc_id") != F.col("first.doc_id")) & like_size("n_shingles", "first.n_shingles"))
+        .groupBy("doc_id", F.col("first.doc_id").alias("original")).agg(F.count("*").alias("met"))
+        .groupBy("doc_id").agg(F.max(F.struct("met", "original")).alias("best"))
+        .select(F.col("best.original").alias("a"), F.col("doc_id").alias("b"))
+    )
+
 
-    ``reach`` bounds how many shingles the document shares with others of a common block.
-    The pivot is the document with the fewest shingles of its own: the likely original.
+def block_members(points: DataFrame, copies: DataFrame, groups: DataFrame) -> DataFrame:
+    """block, size, doc_id, n_shingles, component, reach for every block of two groups or more.
+
+    ``reach`` bounds how many shingles the document shares with documents of other groups.
     """
-    known = ["doc_id", "n_shingles", F.size("plain").alias("n_plain")]
-    named = points.select(*known, F.explode("plain").alias("block"), F.lit(True).alias("plain")).unionByName(
-        points.select(*known, F.explode("common").alias("block"), F.lit(False).alias("plain"))
+    placed = groups.join(copies.select(F.col("a").alias("node"), F.lit(True).alias("copy")), "node", "left")
+    standing = staged(
+        points.where("counts IS NOT NULL").select("doc_id", "n_shingles", "plain", "common")
+        .join(placed.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copy IS NULL")
+        .select("doc_id", "n_shingles", "plain", "common", F.coalesce("component", "doc_id").alias("component")),
+        "similar-standing",
+    )
+    blocks = staged(
+        standing.select("component", F.explode(F.concat("plain", "common")).alias("block"))
+        .groupBy("block").agg(F.count("*").cast("int").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("block", "size"),
+        "similar-blocks",
     )
-    blocks = (
-        named.groupBy("block")
-        .agg(F.count("*").cast("int").alias("size"), F.min(F.struct("n_plain", "doc_id", "n_shingles")).alias("first"))
-        .where("size > 1")
-        .select("block", "size", F.col("first.doc_id").alias("pivot"), F.col("first.n_shingles").alias("n_pivot"))
+    known = ["doc_id", "n_shingles", "component"]
+    named = standing.select(*known, F.explode("plain").alias("block"), F.lit(True).alias("plain")).unionByName(
+        standing.select(*known, F.explode("common").alias("block"), F.lit(False).alias("plain"))
     )
-    members = staged(named.join(blocks, "block"), "similar-blocks")
+    members = staged(_possible(named, "block", blocks.select("block")).join(blocks, "block"), "similar-members")
     # A document stands in a common block only when all its plain shingles name blocks too.
-    # Those that no other document has can't be shared, which rules most strangers out.
+    # Those that no other group has can't be shared, which rules most strangers out.
     met = members.where("plain").groupBy("doc_id").agg(F.count("*").alias("met"))
     reach = F.col("n_shingles") - F.size("plain") + F.coalesce("met", F.lit(0))
     reaches = (
-        points.where(F.size("common") > 0).join(met, "doc_id", "left")
+        standing.where(F.size("common") > 0).select("doc_id", "n_shingles", "plain").join(met, "doc_id", "left")
         .where(5 * reach >= 4 * F.col("n_shingles")).select("doc_id", reach.cast("int").alias("reach"))
     )
     in_plain = members.where("plain").withColumn("reach", F.lit(None).cast("int"))
-    return in_plain.unionByName(members.where("NOT plain").join(reaches, "doc_id")).drop("plain", "n_plain")
+    return in_plain.unionByName(members.where("NOT plain").join(reaches, "doc_id")).drop("plain")
+
+
+def _possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key may be among the wanted ones; spares most others a shuffle."""
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
 
 
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -168,33 +219,33 @@ def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (a, b, text_a, text_b) whose texts are similar enough."""
+    for batch in batches:
+        for left, right in text_slices(batch.column("text_b")):
+            part = batch.slice(left, right - left)
+            originals = part.column("text_a").dictionary_encode("encode")
+            sets_a, linked = _sets(originals.dictionary), []
+            for i, found in zip(originals.indices.to_numpy(), _sets(part.column("text_b"))):
+                other = sets_a[i]
+                both = np.sort(np.concatenate([found, other]), kind="stable")
+                n_shared = int((both[1:] == both[:-1]).sum())
+                linked.append(100 * n_shared >= 80 * (both.size - n_shared))
+            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of at least 0.8."""
+    """The pairs (a, b) whose sets have a Jaccard similarity of at least 0.8.
+
+    Texts are shuffled, not their sets: they are smaller and can be compressed.
+    """
     pairs = staged(pairs, "similar-pairs")
-    used = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
 
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [found.view(np.int64) for found in _sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
-    texts = (
-        docs.select(F.col("doc_id").cast("long"), "text").withColumn("slot", slot)
-        .join(F.broadcast(used.select(slot.alias("slot")).distinct()), "slot", "left_semi")
-        .drop("slot")
-        .join(used, "doc_id", "left_semi")
-    )
-    sets = staged(texts.mapInArrow(with_sets, "doc_id long, shingles array<long>"), "similar-sets")
-    n_shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    n_both = F.size("shingles_a") + F.size("shingles_b") - F.col("n_shared")
-    return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-        .withColumn("n_shared", n_shared)
-        .where(100 * F.col("n_shared") >= 80 * n_both)
-        .select("a", "b")
-    )
+    def texts(side: str) -> DataFrame:
+        own = docs.select(F.col("doc_id").cast("long").alias(side), F.col("text").alias(f"text_{side}"))
+        return _possible(own, side, pairs.select(side))
+
+    return pairs.join(texts("b"), "b").join(texts("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
 def _leaf_pairs(members: DataFrame) -> DataFrame:
@@ -203,7 +254,8 @@ def _leaf_pairs(members: DataFrame) -> DataFrame:
     a, b = small.alias("a"), small.alias("b")
     met = (
         a.join(b, F.col("a.block") == F.col("b.block"))
-        .where((F.col("a.doc_id") < F.col("b.doc_id")) & like_size("a.n_shingles", "b.n_shingles"))
+        .where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")))
+        .where(like_size("a.n_shingles", "b.n_shingles"))
         .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .agg(F.first("a.n_shingles").alias("n_a"), F.first("b.n_shingles").alias("n_b"), F.count("*").alias("met"))
     )
@@ -218,18 +270,11 @@ def _leaf_pairs(members: DataFrame) -> DataFrame:
     return met.where(9 * (unnamed + most_met) >= 4 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _left_apart(members: DataFrame, points: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a large block that are in different groups; those with the pivot are known already."""
-    placed = (
-        members.where(F.col("size") > LEAF).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("block", "size", "doc_id", "n_shingles", "pivot", "reach", F.coalesce("component", "doc_id").alias("component"))
-    )
-    split = (
-        placed.groupBy("block")
-        .agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("block", "main")
-    )
-    placed = staged(placed.join(split, "block").where("doc_id <> pivot").drop("pivot"), "similar-apart")
+def _box_pairs(members: DataFrame, points: DataFrame) -> DataFrame:
+    """Pairs of a large block that are in different groups and whose points may be linked."""
+    placed = members.where(F.col("size") > LEAF)
+    main = placed.groupBy("block").agg(F.mode("component", True).alias("main"))
+    placed = staged(placed.join(main, "block"), "similar-apart")
 
     # Points of like size share boxes of about LEAF points.
     part = F.pmod(F.xxhash64("component"), F.ceil(F.col("size") / LEAF))
@@ -266,14 +311,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id that links reach, itself included.
     """
     points = staged(document_points(docs), "similar-points")
-    members = staged(block_members(points), "similar-members")
-    same = points.where("doc_id <> same_as").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
-    to_pivot = members.where((F.col("size") > LEAF) & (F.col("doc_id") != F.col("pivot")) & like_size("n_shingles", "n_pivot")).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    links = staged(verified(_bounded(to_pivot.unionByName(_leaf_pairs(members)), points), docs).unionByName(same), "similar-links")
-    groups = connected_components(links)
-    more = staged(verified(_left_apart(members, points, groups), docs), "similar-links")
+    copies = staged(equal_sets(points), "similar-copies")
+    near = verified(_bounded(likely_originals(points, copies), points), docs)
+    groups = connected_components(near.unionByName(copies))
+    members = staged(block_members(points, copies, groups), "similar-members")
+    apart = _bounded(_leaf_pairs(members), points).unionByName(_box_pairs(members, points)).distinct()
+    more = staged(verified(apart, docs), "similar-links")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        groups = connected_components(more.unionByName(groups.toDF("a", "b")))
     return points.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
