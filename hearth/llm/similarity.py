@@ -75,11 +75,12 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def document_points(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, digest, counts, marks, plain, common.
+    """One row per document: doc_id, n_shingles, digest, counts, marks, common_marks, plain, common.
 
     ``counts`` is the document's point. ``plain`` and ``common`` are the shingles that
-    its blocks are named by, ``marks`` a few that near copies are likely to share. Of
-    equal sets in a batch only the first has these; ``digest`` tells equal sets.
+    its blocks are named by. The marks are a few shingles of either kind that near copies
+    are likely to share. Of equal sets in a batch only the first has all these; ``digest``
+    tells equal sets.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
@@ -90,7 +91,7 @@ def document_points(docs: DataFrame) -> DataFrame:
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), _sets(batch.column("text"))):
                 digest = xxhash.xxh3_128_digest(found.tobytes()) if found.size else None
                 if digest in seen or not found.size:
-                    rows.append((doc_id, found.size, digest, None, [], [], []))
+                    rows.append((doc_id, found.size, digest, None, [], [], [], []))
                     continue
                 seen.add(digest)
                 points = np.bincount((found >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
@@ -99,23 +100,23 @@ def document_points(docs: DataFrame) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, found), common.size - 1)
                     often = common[at] == found
                 own = found[~often]
-                marked = own if own.size >= MARKS else found
-                marks = marked[np.unique(marked % np.uint64(MARKS), return_index=True)[1]]
+                marks = [x[np.unique(x % np.uint64(MARKS), return_index=True)[1]] for x in (own, found[often])]
                 names = found.size - -(-4 * found.size // 5) + 1
                 plain = own[:names]
                 rest = found[often][: names - plain.size]
-                rows.append((doc_id, found.size, digest, points, *(x.view(np.int64) for x in (marks, plain, rest))))
+                rows.append((doc_id, found.size, digest, points, *(x.view(np.int64) for x in (*marks, plain, rest))))
             longs = pa.list_(pa.int64())
-            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), longs, longs, longs]
-            columns = zip(*rows) if rows else [[]] * 7
+            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), longs, longs, longs, longs]
+            columns = zip(*rows) if rows else [[]] * 8
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(column), kind) for column, kind in zip(columns, kinds)],
-                ["doc_id", "n_shingles", "digest", "counts", "marks", "plain", "common"],
+                ["doc_id", "n_shingles", "digest", "counts", "marks", "common_marks", "plain", "common"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         described,
-        "doc_id long, n_shingles int, digest binary, counts array<int>, marks array<long>, plain array<long>, common array<long>",
+        "doc_id long, n_shingles int, digest binary, counts array<int>, marks array<long>, common_marks array<long>, "
+        "plain array<long>, common array<long>",
     )
 
 
@@ -150,18 +151,19 @@ def likely_originals(points: DataFrame, copies: DataFrame) -> DataFrame:
     """Pairs (a, b) of a likely original and a document that shares more marks with it than with others.
 
     Of the documents with a mark, the one with the fewest shingles of its own counts as the original.
+    Common shingles are judged apart: they lead to the origin of a large group of copies, or of a passage.
     """
-    marked = (
-        points.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-        .select("doc_id", "n_shingles", F.size("plain").alias("n_plain"), F.explode("marks").alias("mark"))
+    known = ["doc_id", "n_shingles", F.size("plain").alias("n_plain")]
+    marked = points.select(*known, F.explode("marks").alias("mark"), F.lit(False).alias("common")).unionByName(
+        points.select(*known, F.explode("common_marks").alias("mark"), F.lit(True).alias("common"))
     )
-    marked = staged(marked, "similar-marks")
+    marked = staged(marked.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "similar-marks")
     first = marked.groupBy("mark").agg(F.min(F.struct("n_plain", "doc_id", "n_shingles")).alias("first"), F.count("*").alias("n"))
     return (
         marked.join(first.where("n > 1"), "mark")
         .where((F.col("doc_id") != F.col("first.doc_id")) & like_size("n_shingles", "first.n_shingles"))
-        .groupBy("doc_id", F.col("first.doc_id").alias("original")).agg(F.count("*").alias("met"))
-        .groupBy("doc_id").agg(F.max(F.struct("met", "original")).alias("best"))
+        .groupBy("doc_id", "common", F.col("first.doc_id").alias("original")).agg(F.count("*").alias("met"))
+        .groupBy("doc_id", "common").agg(F.max(F.struct("met", "original")).alias("best"))
         .select(F.col("best.original").alias("a"), F.col("doc_id").alias("b"))
     )
 
