@@ -7,16 +7,15 @@ All stages but the last return documents with their own columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearth.llm import containment, mixing, packing, quality, similarity
 from hearth.llm.staging import new_folder, staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the classifiers find poor or toxic."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    rejected = quality.classify_quality(docs, labels).where(F.col("quality") < quality.LEAST_QUALITY)
+    rejected = quality.classify_quality(docs, labels).where(~quality.is_kept())
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

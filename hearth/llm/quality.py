@@ -11,6 +11,10 @@ doesn't count toward its own expectation.
 The classifier learns from at most ``SAMPLE`` labelled documents, the first by a hash
 of doc_id; everything else covers all documents. Without labels every document has
 quality 0.5. A null text counts as empty; null site columns form a site of their own.
+
+Whether a document is toxic is judged apart from its quality, as well-written texts can
+insult. The evidence comes from its words (see ``toxicity``) and is combined with the
+sites' shares of toxic documents in the same way. Without toxic labels none is toxic.
 """
 
 from __future__ import annotations
@@ -22,12 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm.logistic import train_logistic
 from hearth.llm.staging import staged
+from hearth.llm.toxicity import toxic_evidence, train_toxic_parts
 from hearth.llm.words import hash_spans, lower_ascii, text_bytes, text_slices, word_bounds
 
 SAMPLE = 20_000
 MEASURES = ["symbols", "digits", "capitals", "spaces", "fresh_words", "echoed_words", "length", "lines"]
 LEAST_QUALITY = 0.5
+LEAST_TOXICITY = 0.5
 
 
 def _byte_kinds() -> np.ndarray:
@@ -69,51 +76,52 @@ def text_measures(texts: pa.Array) -> np.ndarray:
     )
 
 
-def train_logistic(rows: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights for the measures and a constant, by Newton's method."""
-    middle, width = rows.mean(0), rows.std(0) + 1e-9
-    scaled = np.column_stack([(rows - middle) / width, np.ones(len(rows))])
-    weights = np.zeros(scaled.shape[1])
-    penalty = np.append(np.full(rows.shape[1], ridge), 1e-3)
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(scaled @ weights, -30, 30)))
-        slope = scaled.T @ (good - chance) - penalty * weights
-        curve = (scaled * (chance * (1 - chance))[:, None]).T @ scaled + np.diag(penalty)
-        weights = weights + np.linalg.solve(curve, slope)
-    return np.append(weights[:-1] / width, weights[-1] - (weights[:-1] * middle / width).sum())
-
-
 def _odds(share: Column) -> Column:
     kept = F.greatest(F.least(share, F.lit(1 - 1e-6)), F.lit(1e-6))
     return F.ln(kept / (1 - kept))
 
 
+def _chance(odds: Column) -> Column:
+    return 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(30.0)), F.lit(-30.0))))
+
+
+def is_kept() -> Column:
+    """Whether a row of ``classify_quality`` is good enough and not toxic."""
+    return (F.col("quality") >= LEAST_QUALITY) & (F.col("toxicity") < LEAST_TOXICITY)
+
+
 def classify_quality(
     docs: DataFrame, labels: DataFrame, sites: Sequence[str] = ("source", "lang"), sample: int = SAMPLE
 ) -> DataFrame:
-    """The quality of every document, from 0 to 1.
+    """The quality and the toxicity of every document, from 0 to 1.
 
     ``docs`` has doc_id, text and the site columns, coarsest first; ``labels`` has
-    doc_id and quality (1 good, 0 not). Returns doc_id, evidence (the classifier's
-    log odds), expected (the share of good documents at its site), quality.
+    doc_id, quality (1 good, 0 not) and, if known, toxic (1 toxic, 0 not). Returns
+    doc_id, evidence (the classifier's log odds), expected (the share of good documents
+    at its site), quality, and toxic_evidence, toxic_expected, toxicity likewise.
     """
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
+    truth = labels.groupBy("doc_id").agg(
+        F.max("quality").cast("double").alias("good"), F.max(toxic.cast("double")).alias("toxic")
+    )
+    insults = train_toxic_parts(docs, truth, sample)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
             for left, right in text_slices(texts):
-                rows = text_measures(texts.slice(left, right - left))
+                own = texts.slice(left, right - left)
+                rows = np.column_stack([text_measures(own), toxic_evidence(own, insults)])
                 kept = [batch.column(i).slice(left, right - left) for i in range(1, batch.num_columns)]
                 yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, rows.T)], names)
 
     levels = [f"site_{i}" for i in range(len(sites))]
     known = [F.col("doc_id"), *[F.col(c).alias(n) for c, n in zip(sites, levels)]]
     kinds = docs.select(*known).schema
-    names = [*kinds.names, *MEASURES]
-    schema = ", ".join([f"{x.name} {x.dataType.simpleString()}" for x in kinds] + [f"{m} double" for m in MEASURES])
+    names = [*kinds.names, *MEASURES, "toxic_evidence"]
+    schema = ", ".join([f"{x.name} {x.dataType.simpleString()}" for x in kinds] + [f"{m} double" for m in names[len(kinds) :]])
     measures = staged(docs.select("text", *known).mapInArrow(measured, schema), "quality-measures")
 
-    truth = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("double").alias("good"))
     judged = measures.join(truth, "doc_id", "left")
     first = judged.where("good IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = np.array([tuple(x) for x in first.select(*MEASURES, "good").collect()], float).reshape(-1, len(MEASURES) + 1)
@@ -122,27 +130,38 @@ def classify_quality(
 
     evidence = sum((F.col(m) * float(w) for m, w in zip(MEASURES, weights)), F.lit(float(weights[-1])))
     scored = staged(
-        judged.select("doc_id", *levels, "good", evidence.alias("evidence")).withColumn(
-            "share", F.coalesce("good", 1 / (1 + F.exp(-F.greatest(F.least("evidence", F.lit(30.0)), F.lit(-30.0)))))
-        ),
+        judged.select("doc_id", *levels, "good", "toxic", evidence.alias("evidence"), "toxic_evidence")
+        .withColumn("share", F.coalesce("good", _chance(F.col("evidence"))))
+        .withColumn("toxic_share", F.coalesce("toxic", _chance(F.col("toxic_evidence")))),
         "quality-evidence",
     )
 
-    everywhere = scored.agg(F.avg("share")).first()[0]
-    expected: Column = F.lit(base if everywhere is None else float(everywhere))
+    everywhere = scored.agg(F.avg("share").alias("share"), F.avg("toxic_share").alias("toxic_share")).first()
+    expected = {
+        share: F.lit(float(known if everywhere[share] is None else everywhere[share]))
+        for share, known in (("share", base), ("toxic_share", insults.share))
+    }
     result = scored
     for depth in range(1, len(levels) + 1):
         own = levels[:depth]
         site = scored.groupBy(*[F.col(c).alias(f"of_{c}") for c in own]).agg(
-            F.sum("share").alias("held"), F.count("*").alias("size")
+            *[F.sum(share).alias(f"held_{share}") for share in expected], F.count("*").alias("size")
         )
-        strength = prior_strength(site)
+        here = {}
+        for share, coarser in expected.items():
+            strength = prior_strength(site.select(F.col(f"held_{share}").alias("held"), "size"))
+            held = F.col(f"held_{share}") - F.col(share)
+            here[f"{share}_{depth}"] = (held + strength * coarser) / (F.col("size") - 1 + strength)
         same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in own]
-        expected_here = (F.col("held") - F.col("share") + strength * expected) / (F.col("size") - 1 + strength)
-        result = result.join(site, same).withColumn(f"expected_{depth}", expected_here).drop("held", "size", *[f"of_{c}" for c in own])
-        expected = F.col(f"expected_{depth}")
-    odds = F.col("evidence") - _odds(F.lit(base)) + _odds(expected)
-    return result.select("doc_id", "evidence", expected.alias("expected"), (1 / (1 + F.exp(-odds))).alias("quality"))
+        result = result.join(site, same).withColumns(here).drop("size", *[f"held_{x}" for x in expected], *[f"of_{c}" for c in own])
+        expected = {share: F.col(f"{share}_{depth}") for share in expected}
+    good_odds = F.col("evidence") - _odds(F.lit(base)) + _odds(expected["share"])
+    toxic_odds = F.col("toxic_evidence") - _odds(F.lit(insults.share)) + _odds(expected["toxic_share"])
+    return result.select(
+        "doc_id",
+        "evidence", expected["share"].alias("expected"), (1 / (1 + F.exp(-good_odds))).alias("quality"),
+        "toxic_evidence", expected["toxic_share"].alias("toxic_expected"), (1 / (1 + F.exp(-toxic_odds))).alias("toxicity"),
+    )
 
 
 def prior_strength(site: DataFrame) -> float:
@@ -165,8 +184,8 @@ def prior_strength(site: DataFrame) -> float:
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quality of all documents; a source is a host, its languages are the paths."""
+    """The quality and toxicity of all documents; a source is a host, its languages are the paths."""
     found = classify_quality(
         spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/labels.parquet")
     )
-    return found.withColumn("kept", F.col("quality") >= LEAST_QUALITY)
+    return found.withColumn("kept", is_kept())

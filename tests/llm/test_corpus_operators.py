@@ -202,6 +202,22 @@ def test_quality_of_labelled_texts(spark, small_dir, docs):
     assert {r.quality for r in quality.classify_quality(docs, none, ["source"]).collect()} == {0.5}
 
 
+def test_toxic_texts_are_rejected(spark):
+    # Made-up texts; "grobnik" and its forms stand for an insult. Every fifth text has no label.
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        words = sentence(rng, 80)
+        if i % 4 == 0:
+            for form in ("grobnik,", "GROBNIKS", f"¡grobnik{words[0]}!"):
+                words.insert(rng.randrange(80), form)
+        rows.append((i, " ".join(words), "a", "xx"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(3)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(600) if i % 5], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r for r in quality.classify_quality(docs, labels).withColumn("kept", quality.is_kept()).collect()}
+    assert all(found[i].kept == (i % 4 > 0) and found[i].quality >= 0.5 for i in range(0, 600, 5))
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # Invented persons and numbers.
     rows = [
