@@ -12,7 +12,8 @@ name. E-mail addresses end in example.com, IPv4 addresses lie in 10.0.0.0/8.
 
 All distinct values are checked together: where two of a kind would get the same
 surrogate, or a surrogate equals a real value, all but one are hashed anew until no
-two are alike.
+two are alike. Surnames are told apart first, each as one value for all names with it.
+With each attempt a name gets longer, so there is always room.
 
 A null text stays null, an empty one empty. All columns but text are kept as they are.
 """
@@ -89,7 +90,7 @@ def _digits(digest: Column, count: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: _number(digest, i, 10).cast("string")), "")
 
 
-def _pick(words: list[str], digest: Column, i: int) -> Column:
+def _pick(words: list[str], digest: Column, i: Column | int) -> Column:
     return F.element_at(F.array(*map(F.lit, words)), _number(digest, i, len(words)) + 1)
 
 
@@ -102,32 +103,42 @@ def _card(plain: Column, digest: Column) -> Column:
     return last[0]
 
 
-def _name(plain: Column, digest: Column, surname_digest: Column, attempt: Column) -> Column:
-    first = F.split_part(plain, F.lit(" "), F.lit(1))
+def _last_name(plain: Column) -> Column:
+    return F.split_part(plain, F.lit(" "), F.lit(2))
 
-    def surname(script: str) -> Column:
-        return F.initcap(F.concat(*[_pick(SYLLABLES[script], surname_digest, i) for i in range(4)]))
 
-    chosen = F.lit(None).cast("string")
-    for (gender, script), names in GIVEN_NAMES.items():
-        # A second given name gives more room where the first alone was taken.
-        given = F.when(attempt == 0, _pick(names, digest, 1)).otherwise(
-            F.concat_ws("-", _pick(names, digest, 1), _pick(names, digest, 2))
-        )
-        chosen = F.when(first.isin(names), F.concat_ws(" ", given, surname(script))).otherwise(chosen)
-    last = F.split_part(plain, F.lit(" "), F.lit(2))
-    titled = F.when(last.rlike(r"^\p{IsCyrillic}"), surname("cyrillic")).otherwise(surname("latin"))
-    return F.coalesce(chosen, F.concat_ws(" ", first, titled))
+def _surname(plain: Column, attempt: Column, key: str) -> Column:
+    """The surrogate of a surname, in the surname's script."""
+
+    def made(digest: Column) -> Column:
+        def syllables(script: str) -> Column:
+            places = F.sequence(F.lit(0), attempt + 3)
+            return F.initcap(F.array_join(F.transform(places, lambda i: _pick(SYLLABLES[script], digest, i)), ""))
+
+        return F.when(plain.rlike(r"^\p{IsCyrillic}"), syllables("cyrillic")).otherwise(syllables("latin"))
+
+    again = F.when(attempt > 0, attempt.cast("string"))
+    return _let(F.sha2(F.concat_ws("|", F.lit(key), F.lit("surname"), plain, again), 512), made)
 
 
-def stand_in(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of a value's plain form."""
+def _name(plain: Column, digest: Column, attempt: Column, surname: Column) -> Column:
+    """A title stays; a given name becomes one of its gender and script, or several where one was taken."""
+    given = F.split_part(plain, F.lit(" "), F.lit(1))
+    first = given
+    for names in GIVEN_NAMES.values():
+        several = F.transform(F.sequence(F.lit(1), attempt + 1), lambda i: _pick(names, digest, i))
+        first = F.when(given.isin(names), F.array_join(several, "-")).otherwise(first)
+    return F.concat_ws(" ", first, surname)
+
+
+def stand_in(kind: Column, plain: Column, attempt: Column, surname_attempt: Column, key: str) -> Column:
+    """The surrogate of a value's plain form; ``surname_attempt`` matters for names only."""
 
     def made(digest: Column) -> Column:
         letters = F.array_join(
             F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.char(_number(digest, i + 20, 26) + 97)), ""
         )
-        surname_digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("surname"), F.split_part(plain, F.lit(" "), F.lit(2))), 512)
+        surname = _surname(_last_name(plain), surname_attempt, key)
         return (
             F.when(kind == "email", F.concat(letters, F.lit("."), _digits(digest, F.lit(3)), F.lit("@example.com")))
             .when(
@@ -139,7 +150,7 @@ def stand_in(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
             .when(kind == "address", F.concat_ws(".", F.lit("10"), *[_number(digest, i, 254) + 1 for i in range(3)]))
             .when(kind == "card", _card(plain, digest))
             .when(kind == "phone", F.concat(F.substring(plain, 1, 1), _digits(digest, F.length(plain) - 1)))
-            .otherwise(_name(plain, digest, surname_digest, attempt))
+            .otherwise(_name(plain, digest, attempt, surname))
         )
 
     return _let(F.sha2(F.concat_ws("|", F.lit(key), kind, plain, attempt.cast("string")), 512), made)
@@ -167,12 +178,12 @@ def written_like(kind: Column, value: Column, surrogate: Column) -> Column:
     )
 
 
-def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
-    """The values of (kind, plain) that need another hash to stay distinct, with its number."""
-    current = staged(
-        values.withColumn("attempt", F.lit(0)).withColumn("surrogate", stand_in(F.col("kind"), F.col("plain"), F.col("attempt"), key)),
-        "surrogates",
-    )
+def _told_apart(values: DataFrame, surrogate: Column) -> DataFrame:
+    """The values of (kind, plain, ...) with the attempt at which all surrogates are distinct.
+
+    ``surrogate`` is made from the columns of ``values`` and ``attempt``.
+    """
+    current = staged(values.withColumn("attempt", F.lit(0)).withColumn("surrogate", surrogate), "surrogates")
     while True:
         real = current.select("kind", F.col("plain").alias("surrogate"), F.lit(True).alias("real"))
         alike = (
@@ -184,17 +195,34 @@ def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
         )
         alike = staged(alike, "surrogate-clashes")
         if alike.isEmpty():
-            return current.where("attempt > 0").select("kind", "plain", "attempt")
+            return current.drop("surrogate")
         again = F.col("n").isNotNull() & (F.col("real") | (F.col("plain") != F.col("keeps")))
         attempt = F.col("attempt") + F.when(again, 1).otherwise(0)
         current = staged(
             current.join(alike, ["kind", "surrogate"], "left")
-            .select("kind", "plain", attempt.alias("attempt"))
-            .withColumn("surrogate", stand_in(F.col("kind"), F.col("plain"), F.col("attempt"), key)),
+            .select(*values.columns, attempt.alias("attempt"))
+            .withColumn("surrogate", surrogate),
             "surrogates",
         )
 
 
+def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
+    """The values of (kind, plain) that need another hash to stay distinct.
+
+    ``attempt`` is the number of the value's own hash, ``surname_attempt`` that of its surname's.
+    """
+    surnames = values.where("kind = 'name'").select(F.lit("surname").alias("kind"), _last_name(F.col("plain")).alias("plain")).distinct()
+    settled = _told_apart(surnames, _surname(F.col("plain"), F.col("attempt"), key)).where("attempt > 0")
+    settled = settled.select(F.col("plain").alias("surname"), F.col("attempt").alias("surname_attempt"))
+    surname = F.when(F.col("kind") == "name", _last_name(F.col("plain")))
+    whole = (
+        values.withColumn("surname", surname).join(settled, "surname", "left")
+        .select("kind", "plain", F.coalesce("surname_attempt", F.lit(0)).alias("surname_attempt"))
+    )
+    made = stand_in(*map(F.col, ["kind", "plain", "attempt", "surname_attempt"]), key)
+    return _told_apart(whole, made).where("attempt > 0 OR surname_attempt > 0")
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``; adds n_replaced and kinds.
 
@@ -212,15 +240,16 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     per_document = staged(
         mentions.join(again, ["kind", "plain"])
         .groupBy(F.col("doc_id").alias("_of"))
-        .agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("_again")),
+        .agg(F.map_from_entries(F.collect_set(F.struct("value", F.struct("attempt", "surname_attempt")))).alias("_again")),
         "surrogate-attempts",
     )
 
     def replaced(value: Column) -> Column:
-        attempt = F.coalesce(F.try_element_at("_again", value), F.lit(0))
+        again = F.try_element_at("_again", value)
+        attempts = [F.coalesce(again[x], F.lit(0)) for x in ("attempt", "surname_attempt")]
         return _let(
             kind_of(value),
-            lambda kind: written_like(kind, value, stand_in(kind, plain_form(kind, value), attempt, key)),
+            lambda kind: written_like(kind, value, stand_in(kind, plain_form(kind, value), *attempts, key)),
         )
 
     between = F.split("text", PERSONAL, -1)

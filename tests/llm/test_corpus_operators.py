@@ -246,6 +246,16 @@ def test_clashing_surrogates_are_hashed_anew(spark):
     assert all(attempt > 0 for attempt in again.values())
 
 
+def test_clashing_surnames_get_distinct_surrogates(spark):
+    # Invented surnames, so many that some get the same four syllables at first.
+    surnames = [f"{a}{b}{c}" for a in ("Ab", "Ed", "Ol", "Um", "Yr") for b in pii.SYLLABLES["latin"] for c in pii.SYLLABLES["latin"]]
+    rows = [(i, f"Mr {x} or Mr. {x} or Anna {x}") for i, x in enumerate([*surnames, "Carton", "Elwood"])]
+    found = pii.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "unset").collect()
+    names = [re.fullmatch(r"Mr (\w+) or Mr\. (\w+) or [\w-]+ (\w+)", r.text).groups() for r in found]
+    assert all(len(set(x)) == 1 for x in names) and len({x[0] for x in names}) == len(rows)
+    assert max(len(x[0]) for x in names) > 12
+
+
 def test_text_hashes_ignore_slices():
     texts = pa.array(odd_texts(), pa.string())
     whole = similarity._sets(texts)
