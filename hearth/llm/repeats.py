@@ -12,6 +12,9 @@ anchors. Neighbouring strings with one anchor make a stretch.
 2. Stretches that are equal as a whole are repeated as a whole.
 3. The other stretches of an anchor agree in parts. One task has them all and derives
    from their Burrows-Wheeler transform which strings of full length they share.
+4. A passage with very many surroundings gives its anchors more different stretches than
+   one task can hold. The strings of full length in these are counted by their hashes,
+   which spreads over all tasks.
 
 A null text counts as empty. Rows with equal doc_id are treated as one document's.
 """
@@ -32,6 +35,7 @@ from hearth.llm.words import hash_spans, text_bytes, text_slices
 LENGTH = 200
 ANCHOR_BYTES = 24
 #: Stretches are searched together until they have so many bytes; an anchor's stay together.
+#: Where one anchor's have more, their strings are counted instead.
 SEARCH_BYTES = 1 << 20
 _SLICE_BYTES = 1 << 20
 
@@ -125,10 +129,48 @@ def _shared_parts(length: int):
     return search
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte ranges of (doc_id, text) covered by repeated strings: doc_id, from, to; they may overlap."""
+def _counted_parts(stretched: DataFrame, length: int) -> DataFrame:
+    """Like ``_shared_parts``, for any number of stretches to an anchor."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in text_slices(batch.column("bytes"), _SLICE_BYTES):
+                own = batch.slice(left, right - left)
+                data, offsets = text_bytes(own.column("bytes"))
+                room = np.diff(offsets) - length + 1
+                of = np.repeat(np.arange(room.size), room)
+                at = np.arange(of.size) - np.repeat(np.cumsum(room) - room, room)
+                hashes = hash_spans(data, at + offsets[of], at + offsets[of] + length)
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("anchor").take(pa.array(of)), own.column("content").take(pa.array(of)), pa.array(at, pa.int32()), pa.array(hashes.view(np.int64))],
+                    ["anchor", "content", "at", "string"],
+                )
+
+    found = stretched.mapInArrow(strings, "anchor long, content long, at int, string long")
+    # Stored first, so that the join can split a string with very many places.
+    repeated = staged(found.groupBy("string").count().where("count > 1").select("string"), "repeat-strings")
+    # Neighbouring strings make one run.
+    runs = F.zip_with(
+        F.expr("filter(places, (x, i) -> i = 0 OR x > places[i - 1] + 1)"),
+        F.expr("filter(places, (x, i) -> i = size(places) - 1 OR x < places[i + 1] - 1)"),
+        lambda low, high: F.struct(low.alias("from"), (high + length).alias("to")),
+    )
+    return (
+        found.join(repeated, "string", "left_semi")
+        .groupBy("anchor", "content").agg(F.array_sort(F.collect_list("at")).alias("places"))
+        .select("anchor", "content", F.explode(runs).alias("run"))
+        .select("anchor", "content", "run.from", "run.to")
+    )
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = SEARCH_BYTES) -> DataFrame:
+    """Byte ranges of (doc_id, text) covered by repeated strings: doc_id, from, to; they may overlap.
+
+    An anchor whose different stretches have more than ``most`` bytes is searched by counting.
+    """
     found = staged(_found_stretches(docs, length), "repeat-stretches")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored first, so that the join can split an anchor with very many stretches.
+    repeated = staged(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-common")
     candidates = staged(found.join(repeated, "anchor"), "repeat-candidates")
     contents = staged(
         candidates.groupBy("anchor", "content")
@@ -136,18 +178,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "repeat-contents",
     )
     # Where each of an anchor's stretches is repeated as a whole, nothing is left to find.
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("m"), F.min("n").alias("n")).where("m > 1 AND n = 1")
-    wanted = staged(
-        contents.join(mixed.select("anchor"), "anchor").groupBy(F.col("first.doc_id").alias("doc_id"))
-        .agg(F.collect_list(F.struct("anchor", "content", F.col("first.low").alias("low"), F.col("first.size").alias("size"))).alias("wanted")),
-        "repeat-wanted",
+    mixed = staged(
+        contents.groupBy("anchor")
+        .agg(F.count("*").alias("m"), F.min("n").alias("n"), F.sum("first.size").alias("bytes"))
+        .where("m > 1 AND n = 1").select("anchor", "bytes"),
+        "repeat-anchors",
     )
+
+    def cut_out(anchors: DataFrame) -> DataFrame:
+        """The different stretches of these anchors."""
+        wanted = staged(
+            contents.join(anchors, "anchor").groupBy(F.col("first.doc_id").alias("doc_id"))
+            .agg(F.collect_list(F.struct("anchor", "content", F.col("first.low").alias("low"), F.col("first.size").alias("size"))).alias("wanted")),
+            "repeat-wanted",
+        )
+        texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+        return texts.join(wanted, "doc_id").mapInArrow(_cut_out, "anchor long, content long, bytes binary")
+
     parts = (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted, "doc_id")
-        .mapInArrow(_cut_out, "anchor long, content long, bytes binary")
+        cut_out(mixed.where(F.col("bytes") <= most).select("anchor"))
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_shared_parts(length), "anchor long, content long, from int, to int")
     )
+    large = mixed.where(F.col("bytes") > most).select("anchor")
+    if not large.isEmpty():
+        # Few anchors can be large.
+        parts = parts.unionByName(_counted_parts(staged(cut_out(F.broadcast(large)), "repeat-large"), length))
     alone = contents.where("n = 1").select("anchor", "content")
     partly = (
         candidates.join(parts.join(alone, ["anchor", "content"], "left_semi"), ["anchor", "content"])

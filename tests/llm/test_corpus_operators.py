@@ -130,6 +130,24 @@ def test_repeats_match_brute_force(docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("most", [0, 3000])
+def test_repeats_of_crowded_anchors_match_brute_force(spark, most):
+    # Made-up texts that share a passage, each with its own surroundings.
+    rng = random.Random(8)
+    passage = " ".join(sentence(rng, 20))
+    texts = [" ".join([*sentence(rng, 15), passage, *sentence(rng, 15)]) for _ in range(150)]
+    texts += [text or "" for text in odd_texts()]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    spans = collections.defaultdict(list)
+    for row in repeats.repeated_spans(rows, 40, most).collect():
+        spans[row.doc_id].append(row.asDict())
+    for i, marks in enumerate(repeated_bytes([text.encode() for text in texts], 40)):
+        found = [False] * len(marks)
+        for low, high in repeats.joined(spans[i]):
+            found[low:high] = [True] * (high - low)
+        assert found == marks
+
+
 def test_transform_finds_repeated_strings():
     rng = np.random.default_rng(2)
     for _ in range(200):
