@@ -1,11 +1,13 @@
-"""Exact deduplication through an extendible-hash index on shared files.
-
-Every text gets a 64-bit key. A directory over the key's leading bits sends each
-key to a bucket: where a bucket would hold more distinct keys than its capacity,
-the directory doubles and the bucket splits, until it fits or the directory has
-``2**DEEPEST`` entries. The index is a Parquet table whose files each hold a range
-of buckets, so one task owns each range. Within a key, texts are told apart by
-their bytes; texts that differ form a chain of entries under one key.
+"""Exact deduplication, with an extendible-hash index on shared files.
+
+Copies are found by grouping: texts are equal when their 64-bit keys and all their
+bytes are. The index stores what was found; its directory plays no part in finding it.
+
+The directory over the key's leading bits sends each key to a bucket: where a bucket
+would hold more distinct keys than its capacity, the directory doubles and the bucket
+splits, until it fits or the directory has ``2**DEEPEST`` entries. The index is a
+Parquet table whose files each hold a range of buckets. Different texts with one key
+have an entry each.
 
 Copies are merged before the index is shuffled, so a text that makes up a third of
 all rows is one entry per task.
