@@ -1,8 +1,8 @@
 """Replace personal data by surrogates of the same kind.
 
 Found are e-mail and IPv4 addresses, telephone and card numbers, access tokens of
-hexadecimal digits, and names (a listed given name or a title before a capitalised
-word). A surrogate is derived from the value by a keyed hash, so the same value gets
+hexadecimal digits, and names (a known given name or a title before a capitalised
+word). Callers can add a table of given names to the known ones. A surrogate is derived from the value by a keyed hash, so the same value gets
 the same surrogate in every document and nobody without the key can tell which.
 
 Surrogates keep the kind and form: digits stay digits in the same grouping, a card
@@ -20,20 +20,38 @@ A null text stays null, an empty one empty. All columns but text are kept as the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.staging import staged
 
-#: Given names by gender and script.
+#: Given names by gender and script that surrogates are taken from.
 GIVEN_NAMES = {
     ("female", "latin"): "Alice Anna Carmen Charlotte Claire Elena Emily Hannah Julia Laura Lucía Maria Marie Sarah Sofia Sophie".split(),
     ("male", "latin"): "Antonio Carlos Daniel David Emil Felix Henri James Javier John Louis Lukas Michael Paul Peter Thomas".split(),
     ("female", "cyrillic"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("male", "cyrillic"): "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
 }
+#: Further given names that are looked for.
+MORE_NAMES = {
+    ("female", "latin"): (
+        "Amanda Amélie Ana Andrea Angela Barbara Beatriz Birgit Brigitte Camille Catherine Christina Christine Claudia Cristina"
+        " Deborah Elizabeth Emma Eva Francesca Giulia Hélène Ingrid Isabel Isabelle Jennifer Jessica Karen Katharina Katherine"
+        " Laia Lena Linda Lisa Margaret Marta Martina Mary Monika Nancy Nathalie Nicole Olivia Patricia Petra Pilar Rebecca Sabine"
+        " Sandra Sara Silvia Stephanie Susan Susanne Teresa Ursula Valérie"
+    ).split(),
+    ("male", "latin"): (
+        "Alejandro Alexander Andreas Andrew Anthony Antoine Benjamin Bernd Brian Charles Christian Christopher Diego Edward Enrique"
+        " Eric Fernando Francisco François Frédéric George Giovanni Guillaume Hans Jean Jonas Jorge Joseph José Joshua Juan Jürgen"
+        " Kevin Klaus Leon Luis Manuel Marco Markus Martin Matthew Maximilian Miguel Nicolas Olivier Pablo Patrick Pedro Philippe"
+        " Pierre Rafael Richard Robert Stefan Stephen Steven Timothy Tobias William Wolfgang"
+    ).split(),
+    ("female", "cyrillic"): "Александра Анастасия Валентина Вера Галина Дарья Екатерина Людмила Марина Нина Оксана Юлия".split(),
+    ("male", "cyrillic"): "Александр Антон Борис Василий Виктор Владимир Григорий Денис Евгений Игорь Максим Юрий".split(),
+}
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora".split()
 #: Syllables that surnames are made of.
 SYLLABLES = {
@@ -41,7 +59,6 @@ SYLLABLES = {
     "cyrillic": "бар вел гор дар зим кол лан мор нев пол рас сол тар уль фед яро".split(),
 }
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 EMAIL = r"[^\s@,;:|<>()\"]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 TOKEN = r"(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
 ADDRESS = r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
@@ -50,9 +67,41 @@ PHONE = (
     r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 )
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
-NAME = rf"(?=\p{{Lu}})(?:(?:{_GIVEN})|(?:{'|'.join(TITLES)})\.?) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
-#: Values start where no letter or digit stands before them; cheap tests come first.
-PERSONAL = rf"(?<![\p{{L}}\p{{N}}])(?:(?=[0-9a-fA-F+(])(?:{TOKEN}|{ADDRESS}|{PHONE}|{CARD})|{NAME}|{EMAIL})"
+KNOWN_NAMES = {kind: [*names, *MORE_NAMES[kind]] for kind, names in GIVEN_NAMES.items()}
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for these words that branches letter by letter, so that long lists cost little."""
+    tree: dict = {}
+    for word in words:
+        at = tree
+        for letter in word:
+            at = at.setdefault(letter, {})
+        at[""] = {}
+
+    def pattern(at: dict) -> str:
+        branches = [re.escape(letter) + pattern(below) for letter, below in at.items() if letter]
+        return f"(?:{'|'.join(branches)}){'?' if '' in at else ''}" if branches else ""
+
+    return pattern(tree)
+
+
+def personal_data(known: dict[tuple[str, str], list[str]]) -> str:
+    """The pattern of all personal data, with these given names."""
+    given = any_of(name for names in known.values() for name in names)
+    name = rf"(?=\p{{Lu}})(?:{given}|(?:{'|'.join(TITLES)})\.?) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
+    # Values start where no letter or digit stands before them; cheap tests come first.
+    return rf"(?<![\p{{L}}\p{{N}}])(?:(?=[0-9a-fA-F+(])(?:{TOKEN}|{ADDRESS}|{PHONE}|{CARD})|{name}|{EMAIL})"
+
+
+def known_names(table: DataFrame | None) -> dict[tuple[str, str], list[str]]:
+    """``KNOWN_NAMES`` and those of (name, gender, script); a name is one word."""
+    known = {kind: list(names) for kind, names in KNOWN_NAMES.items()}
+    for name, gender, script in table.select("name", "gender", "script").distinct().collect() if table is not None else []:
+        if (gender, script) not in known or not name or re.search(r"\s", name):
+            raise ValueError(f"not one word with a gender and script of {sorted(known)}: {name!r}, {gender}, {script}")
+        known[gender, script].append(name)
+    return known
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -121,17 +170,17 @@ def _surname(plain: Column, attempt: Column, key: str) -> Column:
     return _let(F.sha2(F.concat_ws("|", F.lit(key), F.lit("surname"), plain, again), 512), made)
 
 
-def _name(plain: Column, digest: Column, attempt: Column, surname: Column) -> Column:
+def _name(plain: Column, digest: Column, attempt: Column, surname: Column, known: dict[tuple[str, str], list[str]]) -> Column:
     """A title stays; a given name becomes one of its gender and script, or several where one was taken."""
     given = F.split_part(plain, F.lit(" "), F.lit(1))
     first = given
-    for names in GIVEN_NAMES.values():
+    for kind, names in GIVEN_NAMES.items():
         several = F.transform(F.sequence(F.lit(1), attempt + 1), lambda i: _pick(names, digest, i))
-        first = F.when(given.isin(names), F.array_join(several, "-")).otherwise(first)
+        first = F.when(given.isin(known[kind]), F.array_join(several, "-")).otherwise(first)
     return F.concat_ws(" ", first, surname)
 
 
-def stand_in(kind: Column, plain: Column, attempt: Column, surname_attempt: Column, key: str) -> Column:
+def stand_in(kind: Column, plain: Column, attempt: Column, surname_attempt: Column, key: str, known: dict[tuple[str, str], list[str]]) -> Column:
     """The surrogate of a value's plain form; ``surname_attempt`` matters for names only."""
 
     def made(digest: Column) -> Column:
@@ -150,7 +199,7 @@ def stand_in(kind: Column, plain: Column, attempt: Column, surname_attempt: Colu
             .when(kind == "address", F.concat_ws(".", F.lit("10"), *[_number(digest, i, 254) + 1 for i in range(3)]))
             .when(kind == "card", _card(plain, digest))
             .when(kind == "phone", F.concat(F.substring(plain, 1, 1), _digits(digest, F.length(plain) - 1)))
-            .otherwise(_name(plain, digest, attempt, surname))
+            .otherwise(_name(plain, digest, attempt, surname, known))
         )
 
     return _let(F.sha2(F.concat_ws("|", F.lit(key), kind, plain, attempt.cast("string")), 512), made)
@@ -206,7 +255,7 @@ def _told_apart(values: DataFrame, surrogate: Column) -> DataFrame:
         )
 
 
-def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
+def repeated_attempts(values: DataFrame, key: str, known: dict[tuple[str, str], list[str]] = KNOWN_NAMES) -> DataFrame:
     """The values of (kind, plain) that need another hash to stay distinct.
 
     ``attempt`` is the number of the value's own hash, ``surname_attempt`` that of its surname's.
@@ -219,23 +268,26 @@ def repeated_attempts(values: DataFrame, key: str) -> DataFrame:
         values.withColumn("surname", surname).join(settled, "surname", "left")
         .select("kind", "plain", F.coalesce("surname_attempt", F.lit(0)).alias("surname_attempt"))
     )
-    made = stand_in(*map(F.col, ["kind", "plain", "attempt", "surname_attempt"]), key)
+    made = stand_in(*map(F.col, ["kind", "plain", "attempt", "surname_attempt"]), key, known)
     return _told_apart(whole, made).where("attempt > 0 OR surname_attempt > 0")
 
 
-def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str, given_names: DataFrame | None = None) -> DataFrame:
     """Replace the personal data in ``text``; adds n_replaced and kinds.
 
-    ``key`` is the secret that surrogates depend on.
+    ``key`` is the secret that surrogates depend on. ``given_names`` has more given names to
+    look for: name, gender (female or male) and script (latin or cyrillic).
     """
-    values = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
+    known = known_names(given_names)
+    personal = personal_data(known)
+    values = F.regexp_extract_all("text", F.lit(personal), F.lit(0))
     mentions = staged(
         docs.select("doc_id", F.explode(F.array_distinct(values)).alias("value"))
         .withColumn("kind", kind_of(F.col("value")))
         .withColumn("plain", plain_form(F.col("kind"), F.col("value"))),
         "personal-data",
     )
-    again = repeated_attempts(mentions.select("kind", "plain").distinct(), key)
+    again = repeated_attempts(mentions.select("kind", "plain").distinct(), key, known)
     # Only documents with a value that was hashed anew have an entry here.
     per_document = staged(
         mentions.join(again, ["kind", "plain"])
@@ -249,10 +301,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         attempts = [F.coalesce(again[x], F.lit(0)) for x in ("attempt", "surname_attempt")]
         return _let(
             kind_of(value),
-            lambda kind: written_like(kind, value, stand_in(kind, plain_form(kind, value), *attempts, key)),
+            lambda kind: written_like(kind, value, stand_in(kind, plain_form(kind, value), *attempts, key, known)),
         )
 
-    between = F.split("text", PERSONAL, -1)
+    between = F.split("text", personal, -1)
     parts = F.zip_with(between, F.transform("_values", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return (
         docs.join(per_document, docs.doc_id.eqNullSafe(F.col("_of")), "left")

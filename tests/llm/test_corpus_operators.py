@@ -274,6 +274,14 @@ def test_clashing_surnames_get_distinct_surrogates(spark):
     assert max(len(x[0]) for x in names) > 12
 
 
+def test_names_outside_the_surrogates_are_found(spark):
+    # Invented persons.
+    docs = spark.createDataFrame([(1, "Robert Miller met Zebulina Miller.")], "doc_id long, text string")
+    table = spark.createDataFrame([("Zebulina", "female", "latin")], "name string, gender string, script string")
+    man, woman = re.fullmatch(r"([\w-]+) \w+ met ([\w-]+) \w+\.", pii.with_surrogates(docs, "key", table).first().text).groups()
+    assert man in pii.GIVEN_NAMES["male", "latin"] and woman in pii.GIVEN_NAMES["female", "latin"]
+
+
 def test_text_hashes_ignore_slices():
     texts = pa.array(odd_texts(), pa.string())
     whole = similarity._sets(texts)
