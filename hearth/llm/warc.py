@@ -58,13 +58,15 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, written_at:
     Payloads under ``least_bytes`` are stored each time.
     """
     html = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("key"))
-    repeated = (
+    keyed = pages.select("page_id", "url", html.alias("html"), F.unhex(F.sha2(html, 256)).alias("key"))
+    # Stored, so that its small size is known when it meets the payloads.
+    repeated = staged(
         keyed.where(F.octet_length("html") >= least_bytes)
         .groupBy("key")
         .agg(F.max("page_id").alias("first_id"), F.count("*").alias("held"))
         .where("held > 1")
-        .select("key", "first_id")
+        .select("key", "first_id"),
+        "warc-repeated",
     )
     length = F.octet_length("html").cast("string")
     revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
@@ -114,7 +116,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("lineSep", _MARK)
         .text(path)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            # Two files get one number with a chance of about 1 in 2**64.
+            F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             (F.octet_length(value) + len(_MARK)).cast("long").alias("size"),
@@ -127,6 +130,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("value", value.cast("binary"))
         .drop("length"),
         "warc-pieces",
+        compression="zstd",
     )
     others = staged(_other_pieces(pieces.drop("value")), "warc-other-pieces")
     whole = pieces.join(others, "place", "left_anti").select(value)
@@ -164,20 +168,20 @@ def _other_pieces(pieces: DataFrame) -> DataFrame:
 
     That is null for pieces that belong to no record.
     """
-    splits = pieces.groupBy("path", "split").agg(F.sum("size").alias("held"))
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("path", "split", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
-    chain = staged(pieces.join(splits, ["path", "split"]), "warc-chain")
-    exits = chain.groupBy("path", "split").applyInPandas(_exits, "path string, split long, start long, exit long")
+    splits = pieces.groupBy("file", "split").agg(F.sum("size").alias("held"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
+    chain = staged(pieces.join(splits, ["file", "split"]), "warc-chain")
+    exits = chain.groupBy("file", "split").applyInPandas(_exits, "file long, split long, start long, exit long")
     exits = staged(exits, "warc-exits")
-    entries = exits.join(_reached(exits), ["path", "start"]).select("path", "split", F.col("start").alias("entry"))
+    entries = exits.join(_reached(exits), ["file", "start"]).select("file", "split", F.col("start").alias("entry"))
     unlike = (
-        chain.join(entries, ["path", "split"], "left")
-        .groupBy("path", "split")
-        .applyInPandas(_unlike_pieces, "path string, place long, start long, until long")
+        chain.join(entries, ["file", "split"], "left")
+        .groupBy("file", "split")
+        .applyInPandas(_unlike_pieces, "file long, place long, start long, until long")
     )
     # A record that quotes others owns the pieces up to its end.
-    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     owner = F.last(F.when(F.col("until").isNotNull(), F.struct("place", "until")), ignorenulls=True).over(before)
     return unlike.withColumn("owner", owner).select(
         "place", F.when(F.col("start") < F.col("owner.until"), F.col("owner.place")).alias("record")
@@ -185,18 +189,18 @@ def _other_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def _reached(exits: DataFrame) -> DataFrame:
-    """Where the chains from the files' starts enter their splits: path, start."""
-    reached = exits.where("start = 0").select("path", "start")
-    starts = exits.select("path", F.col("start").alias("exit"))
-    jumps = exits.select("path", "start", "exit").join(starts, ["path", "exit"], "left_semi")
-    met = jumps.select("path", F.col("exit").alias("start")).unionByName(reached)
-    jumps = staged(jumps.join(met, ["path", "start"], "left_semi"), "warc-jumps")
+    """Where the chains from the files' starts enter their splits: file, start."""
+    reached = exits.where("start = 0").select("file", "start")
+    starts = exits.select("file", F.col("start").alias("exit"))
+    jumps = exits.select("file", "start", "exit").join(starts, ["file", "exit"], "left_semi")
+    met = jumps.select("file", F.col("exit").alias("start")).unionByName(reached)
+    jumps = staged(jumps.join(met, ["file", "start"], "left_semi"), "warc-jumps")
     while not jumps.isEmpty():
-        further = reached.join(jumps, ["path", "start"]).select("path", F.col("exit").alias("start"))
+        further = reached.join(jumps, ["file", "start"]).select("file", F.col("exit").alias("start"))
         reached = staged(reached.unionByName(further).distinct(), "warc-reached")
         # Twice the distance, until every jump would leave its file.
-        onward = jumps.select("path", F.col("start").alias("exit"), F.col("exit").alias("end"))
-        jumps = staged(jumps.join(onward, ["path", "exit"]).select("path", "start", F.col("end").alias("exit")), "warc-jumps")
+        onward = jumps.select("file", F.col("start").alias("exit"), F.col("exit").alias("end"))
+        jumps = staged(jumps.join(onward, ["file", "exit"]).select("file", "start", F.col("end").alias("exit")), "warc-jumps")
     return reached
 
 
@@ -221,7 +225,9 @@ def _exits(rows: pd.DataFrame) -> pd.DataFrame:
     exits = np.full(start.size + 1, -1)
     for i in range(start.size - 1, -1, -1):
         exits[i] = until[i] if successor[i] == start.size else exits[successor[i]] if successor[i] >= 0 else -1
-    return pd.DataFrame({"path": rows["path"], "split": rows["split"], "start": start, "exit": exits[:-1]})
+    found = pd.DataFrame({"file": rows["file"], "split": rows["split"], "start": start, "exit": exits[:-1]})
+    # A file of one split is entered at its start only.
+    return found[(found["start"] == 0) | (found["split"] > 0) | (found["exit"] >= 0)]
 
 
 def _unlike_pieces(rows: pd.DataFrame) -> pd.DataFrame:
@@ -234,7 +240,7 @@ def _unlike_pieces(rows: pd.DataFrame) -> pd.DataFrame:
         on_chain[at] = True
         at = successor[at]
     whole = on_chain & (until > start) & (until <= np.append(start[1:], end))
-    found = pd.DataFrame({"path": rows["path"], "place": rows["place"], "start": start})
+    found = pd.DataFrame({"file": rows["file"], "place": rows["place"], "start": start})
     found["until"] = pd.Series(until, rows.index, "Int64").where(on_chain & (until > start))
     return found[~whole]
 
