@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from hearth.housing import DEFAULT_START, PREVIEW_ROWS
 from hearth.operators import index as ops
 from hearth.schemas import INDEX_CODE_COLUMNS, INDEX_ID_COLUMNS, INDEX_LONG_SCHEMA
 from hearth.sources import index as wide_index
+from hearth.sources import index_csv
 from hearth.sources import landed
 from hearth.sources.store import TableStore, read_csv
 from hearth.plans.survey import preview_order
@@ -75,6 +78,21 @@ def reshape_index(
     )
 
 
+def ingest_index_csv(
+    spark: SparkSession, csv_path: str, start: str = DEFAULT_START, root: str | None = None
+) -> DataFrame:
+    """Stage the long index from published CSV files, each read by its own header.
+
+    Writes ``index_long`` and returns it: the columns of ``reshape_index``, one row per
+    line and month from ``start`` that the line's file has.
+    """
+    long = spark.createDataFrame([], INDEX_LONG_SCHEMA)
+    for table in index_csv.long_tables(spark, csv_path, dt.date.fromisoformat(start)):
+        long = long.unionByName(table)
+    path = TableStore(spark, root).write_parquet(long, "index_long")
+    return spark.read.schema(INDEX_LONG_SCHEMA).parquet(path)
+
+
 def clean_index(spark: SparkSession, source_dir: str, start: str = DEFAULT_START) -> DataFrame:
     """The long index without empty cells and without exact repeats."""
     return clean_frame(landed.home_value_wide(spark, source_dir), start)

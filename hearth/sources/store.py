@@ -77,6 +77,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files at ``path``: the file itself, or those in the folder."""
+    fs, jpath = _fs(spark, path)
+    found = [str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isFile()]
+    return sorted(f for f in found if not f.rsplit("/", 1)[1].startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """A text file's first line, decompressed where its name says so; None when it is empty."""
+    fs, jpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(reader).readLine()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file atomically: write a hidden temporary name, then rename it."""
     fs, jpath = _fs(spark, path)
