@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.housing import SUPPRESSED
+
 REPORT_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 
@@ -55,3 +57,20 @@ def repeated_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """Key combinations held by more than one row."""
     per_key = df.groupBy(*keys).agg(F.count("*").alias("n"))
     return _rows(per_key, table, [("key", None, F.count_if(F.col("n") > 1))])
+
+
+def panel_faults(panel: DataFrame) -> DataFrame:
+    """Add ``faults``: the names of the rules that a panel row breaks, none for a good row.
+
+    A null breaks no rule. A window holds the rows of one region and year.
+    """
+    numeric = [F.col(f.name) == SUPPRESSED for f in panel.schema.fields if isinstance(f.dataType, T.NumericType)]
+    same_key = Window.partitionBy("region_name", "year")
+    rules = {
+        "repeated key": F.count("*").over(same_key) > 1,
+        "nonpositive zhvi": F.col("zhvi") <= 0,
+        "nonpositive price_to_income_ratio": F.col("price_to_income_ratio") <= 0,
+        "suppressed value": F.exists(F.array(*numeric), lambda x: F.coalesce(x, F.lit(False))),
+    }
+    names = F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])
+    return panel.withColumn("faults", F.array_compact(names))

@@ -13,7 +13,7 @@ from hearth.plans import series as series_plans
 from hearth.plans import survey as survey_plans
 from hearth.schemas import PANEL_SCHEMA
 from hearth.sources import landed
-from hearth.sources.store import TableStore, read_csv
+from hearth.sources.store import TableStore, read_csv, read_version
 
 
 # Reference SQL (DuckDB) for ``build_panel``: index yearly means meet the clean
@@ -68,11 +68,11 @@ def store_panel(spark: SparkSession, panel: DataFrame, root: str | None = None,
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored panel in its own column order, year typed as int."""
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_SCHEMA.fieldNames())
+    return read_version(spark, path, PANEL_SCHEMA)
 
 
 def load_panel(spark: SparkSession, root: str | None = None) -> DataFrame:
-    """The current stored panel."""
+    """The current stored panel, as last built or refreshed under ``root``."""
     path = TableStore(spark, root).current("panel")
     if path is None:
         raise FileNotFoundError("no stored panel yet; run build_panel first")

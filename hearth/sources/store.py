@@ -6,6 +6,9 @@ whose Spark write finished (it holds ``_SUCCESS``). Readers therefore never see
 a half-written table, and "replacing" a table means publishing a newer version.
 Old versions stay until an operator removes them.
 
+A table that changes a few years at a time keeps its rows in one folder per year. Its
+versions then hold no rows but a manifest, which names the folder of each year.
+
 The root is an explicit argument, or else a ``hearth`` folder under the
 session's checkpoint directory (``spark.checkpoint.dir``), which a cluster
 points at shared storage, or failing that under the SQL warehouse directory.
@@ -17,9 +20,12 @@ import json
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
+MANIFEST = "manifest.json"
 
 
 def storage_root(spark: SparkSession, root: str | None = None) -> str:
@@ -98,7 +104,10 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write a hidden temporary name, then rename it."""
+    """Write a small file atomically: write a hidden temporary name, then rename it.
+
+    Raises ``FileExistsError`` when ``path`` exists, so of two writers only one succeeds.
+    """
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}.tmp")
@@ -107,8 +116,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not publish {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite_nothing = spark.sparkContext._gateway.new_array(rename, 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    try:
+        files.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), overwrite_nothing)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception.getClass().getName()):
+            raise FileExistsError(path) from error
+        raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -156,6 +172,24 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def write_years(self, df: DataFrame, table: str) -> dict[str, str]:
+        """Write ``df`` into one new folder per year, not yet part of any version; returns them by year.
+
+        Rows of a year go to few files, however many tasks hold them.
+        """
+        folder = f"version={new_version_name()}"
+        data = f"{self.table_dir(table)}/{_YEARS}/{folder}"
+        df.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(data)
+        names = [name for name in list_children(self.spark, data) if name.startswith("year=")]
+        return {name.removeprefix("year="): f"{folder}/{name}" for name in names}
+
+    def publish_years(self, table: str, folders: dict[str, str]) -> str:
+        """Make these folders, by year, the new version of ``table``."""
+        path = self.new_version(table)
+        write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(folders, sort_keys=True))
+        write_text(self.spark, f"{path}/{SUCCESS_MARKER}", "")
+        return path
+
     def write_csv(self, df: DataFrame, table: str) -> str:
         """Write ``df`` as CSV with a header, quoting so that any text reads back unchanged."""
         path = self.new_version(table)
@@ -163,6 +197,29 @@ class TableStore:
         return path
 
 
+_YEARS = "years"
+
+
+def year_folders(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """The folders, by year, that the version at ``path`` names; None when it holds its rows itself."""
+    manifest = f"{path}/{MANIFEST}"
+    return json.loads(read_text(spark, manifest)) if exists(spark, manifest) else None
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a version of a table partitioned by year, in the column order of ``schema``."""
+    folders = year_folders(spark, path)
+    reader = spark.read.schema(schema)
+    if folders is None:
+        rows = reader.parquet(path)
+    elif folders:
+        data = f"{path.rsplit('/', 1)[0]}/{_YEARS}"
+        rows = reader.option("basePath", data).parquet(*[f"{data}/{folder}" for folder in folders.values()])
+    else:
+        rows = spark.createDataFrame([], schema)
+    return rows.select(*schema.fieldNames())
+
+
 # CSV dialect used for every CSV the jobs write and read: header row, RFC 4180
 # quote doubling, unquoted empty field for null and quoted "" for empty text.
 CSV_OPTIONS = {
@@ -212,4 +269,5 @@ class CommitLog:
         return int(last.split(".")[0]), json.loads(read_text(self.spark, f"{self.path}/{last}"))
 
     def commit(self, number: int, content: dict) -> None:
+        """Write commit ``number``; raises ``FileExistsError`` when another run has just done so."""
         write_text(self.spark, f"{self.path}/{number:012d}.json", json.dumps(content, sort_keys=True))

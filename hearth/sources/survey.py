@@ -90,6 +90,7 @@ def decoded_rows(checked: DataFrame) -> DataFrame:
     # Field positions are looked up once per payload, before the rows are exploded.
     indexed = checked.select(
         "payload_id",
+        "landed_at",
         "survey_year",
         "geo_level",
         "grid",
@@ -111,6 +112,7 @@ def decoded_rows(checked: DataFrame) -> DataFrame:
 
     typed = positioned.select(
         "payload_id",
+        "landed_at",
         field("i_name").alias("state_name"),
         field("i_state").alias("state_fips"),
         field("i_area").alias("area_code"),

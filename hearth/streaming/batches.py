@@ -3,12 +3,13 @@
 Layout: ``<path>/batch-<id>/<version>/`` with one version folder per attempt
 at writing that batch. Readers take the newest completed version of every
 batch, so a batch that Spark replays after a failure is counted once, and a
-half-written attempt is never read. Nothing is deleted.
+half-written attempt is never read. ``merge`` rewrites many small batches as one
+folder, ``<path>/upto-<last id>/<version>/``. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,7 @@ from hearth.sources.store import SUCCESS_MARKER, exists, list_children, new_vers
 
 BATCH_COLUMN = "batch_id"
 _PREFIX = "batch-"
+_MERGED = "upto-"
 
 
 class BatchTable:
@@ -29,19 +31,24 @@ class BatchTable:
         out = df.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         out.write.mode("errorifexists").parquet(f"{self.path}/{_PREFIX}{batch_id:012d}/{new_version_name()}")
 
-    def committed(self) -> list[tuple[int, str]]:
-        """(batch id, folder) of the newest completed attempt of every written batch."""
+    def _completed(self, prefix: str, after: int = -1) -> list[tuple[int, str]]:
+        """(batch id, folder) of the newest completed attempt at each folder named so."""
         found = []
         for name in list_children(self.spark, self.path):
-            if not name.startswith(_PREFIX):
+            if not name.startswith(prefix) or int(name.removeprefix(prefix)) <= after:
                 continue
-            batch_dir = f"{self.path}/{name}"
-            for version in reversed(list_children(self.spark, batch_dir)):
-                if version.startswith("v-") and exists(self.spark, f"{batch_dir}/{version}/{SUCCESS_MARKER}"):
-                    found.append((int(name[len(_PREFIX):]), f"{batch_dir}/{version}"))
+            folder = f"{self.path}/{name}"
+            for version in reversed(list_children(self.spark, folder)):
+                if version.startswith("v-") and exists(self.spark, f"{folder}/{version}/{SUCCESS_MARKER}"):
+                    found.append((int(name.removeprefix(prefix)), f"{folder}/{version}"))
                     break
         return found
 
+    def committed(self) -> list[tuple[int, str]]:
+        """(last batch id, folder) of what is read: the newest merged batches and those after them."""
+        merged = self._completed(_MERGED)[-1:]
+        return merged + self._completed(_PREFIX, merged[0][0] if merged else -1)
+
     def last_batch(self) -> int:
         """Id of the newest completed batch, -1 before the first."""
         done = self.committed()
@@ -53,16 +60,28 @@ class BatchTable:
         paths = [p for b, p in self.committed() if b > after]
         if not paths:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(*paths)
+        return self.spark.read.schema(full).parquet(*paths).where(F.col(BATCH_COLUMN) > after)
+
+    def _newest(self, keys: list[str], order: Column | None) -> DataFrame:
+        values = [c for c in [*self.schema.fieldNames(), BATCH_COLUMN] if c not in keys]
+        newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN) if order is None else order)
+        return self.rows().groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
 
     def latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row from the newest batch that wrote the key (an update log's current state)."""
-        values = [c for c in self.schema.fieldNames() if c not in keys]
-        newest = F.max_by(F.struct(*values), BATCH_COLUMN)
-        return (
-            self.rows()
-            .groupBy(*keys)
-            .agg(newest.alias("row"))
-            .select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
-            .select(*self.schema.fieldNames())
-        )
+        return self._newest(keys, None).select(*self.schema.fieldNames())
+
+    def merge(self, keys: list[str] | None = None, order: Column | None = None) -> None:
+        """Rewrite all completed batches as one folder, which later reads open in their place.
+
+        With ``keys`` only each key's newest row stays, or the greatest by ``order``. Rows
+        keep their batch id. A stream may go on writing meanwhile, and may write its last
+        batch again: that batch is part of the merged rows already and isn't read twice.
+        """
+        done = self.committed()
+        if len(done) < 2:
+            return
+        rows = self.rows() if keys is None else self._newest(keys, order)
+        fields = [*self.schema.fieldNames(), BATCH_COLUMN]
+        target = f"{self.path}/{_MERGED}{done[-1][0]:012d}/{new_version_name()}"
+        rows.where(F.col(BATCH_COLUMN) <= done[-1][0]).select(*fields).hint("rebalance").write.parquet(target)

@@ -56,7 +56,7 @@ def index_stream(
     files_per_trigger: int | None = None,
 ) -> IndexStream:
     """Run the index stream over what has landed since its last run and return its tables."""
-    stream = IndexStream(spark, job_dir(spark, "index", source_dir, root))
+    stream = IndexStream(spark, job_dir(spark, "index", source_dir, root, start))
     stream.run(source_dir, start, files_per_trigger)
     return stream
 

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearth.housing import DEFAULT_START
 from hearth.sources import landed
 from hearth.sources.store import is_dir, storage_root
 
@@ -31,9 +32,15 @@ def read_stream(
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(source_dir)
 
 
-def job_dir(spark: SparkSession, job: str, source_dir: str, root: str | None = None) -> str:
-    """Folder holding one streaming job's checkpoints and outputs for one source folder."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def job_dir(
+    spark: SparkSession, job: str, source_dir: str, root: str | None = None, start: str | None = DEFAULT_START
+) -> str:
+    """Folder holding one streaming job's checkpoints and outputs for one source folder.
+
+    A job with another date floor is a stream of its own: what it has taken in can't serve both.
+    """
+    source = source_dir.rstrip("/") + ("" if start == DEFAULT_START else f"?start={start}")
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{storage_root(spark, root)}/streams/{job}-{tag}"
 
 

@@ -118,7 +118,7 @@ def series_stream(
     files_per_trigger: int | None = None,
 ) -> SeriesStream:
     """Run the series stream over what has landed since its last run and return its tables."""
-    stream = SeriesStream(spark, job_dir(spark, "series", source_dir, root))
+    stream = SeriesStream(spark, job_dir(spark, "series", source_dir, root, start))
     stream.run(source_dir, start, files_per_trigger)
     return stream
 

@@ -53,7 +53,7 @@ def test_bad_headers_are_errors(spark, tmp_path):
     with pytest.raises(ValueError):
         long_tables(spark, str(tmp_path))
     (tmp_path / "a.csv").write_text("RegionID,RegionID\n1,2\n")
-    with pytest.raises(ValueError, match="twice"):
+    with pytest.raises(ValueError, match="more than once"):
         long_tables(spark, str(tmp_path))
 
 

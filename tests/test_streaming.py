@@ -12,7 +12,7 @@ from hearth.plans import index as index_plans
 from hearth.plans import panel as panel_plans
 from hearth.plans import series as series_plans
 from hearth.plans import survey as survey_plans
-from hearth.sources.store import CommitLog
+from hearth.sources.store import CommitLog, TableStore, year_folders
 from hearth.streaming import batches
 from hearth.streaming import index as index_stream
 from hearth.streaming import panel as panel_stream
@@ -97,6 +97,78 @@ def test_refresh_panel_merges_and_is_idempotent(spark, landing, store_root, smal
     again = panel_stream.refresh_panel(spark, landing(PARTS - 1), store_root)
     assert _rows(again) == want
     assert log.latest()[0] == number  # no new input, nothing published
+    assert _rows(panel_plans.load_panel(spark, store_root)) == want
+
+
+def _land_again(target: str, year: int) -> None:
+    """Land one accepted survey response of ``year`` a second time, as one more file."""
+    folder = os.path.join(target, "survey_payloads.parquet")
+    table = pq.read_table(folder)
+    rows = zip(table["http_status"].to_pylist(), table["survey_year"].to_pylist())
+    accepted = [i for i, row in enumerate(rows) if row == (200, year)]
+    pq.write_table(table.take(accepted[:1]), os.path.join(folder, f"again-{year}.parquet"))
+
+
+def test_compaction_keeps_the_panel_and_the_stream(spark, landing, store_root, small_dir, monkeypatch):
+    store, target = TableStore(spark, store_root), landing(0)
+    panel_stream.stream_panel(spark, target, store_root, files_per_trigger=1)
+    before = year_folders(spark, store.current("panel"))
+    _land_again(target, 2014)
+    want = _rows(panel_stream.stream_panel(spark, target, store_root))
+    after = year_folders(spark, store.current("panel"))
+    # A refresh writes only the years that it touches.
+    assert before.keys() == after.keys() and {y for y in before if before[y] != after[y]} == {"2014"}
+
+    # A run that stops before its commit leaves the panel as it was.
+    with monkeypatch.context() as broken:
+        broken.setattr(CommitLog, "commit", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            panel_stream.compact_panel(spark, target, root=store_root)
+    assert _rows(panel_stream.stream_panel(spark, target, store_root)) == want
+
+    # A refresh that runs while the years are rewritten wins where it has newer rows.
+    write_years = TableStore.write_years
+
+    def meanwhile(store, rows, table):
+        monkeypatch.undo()
+        written = write_years(store, rows, table)
+        _land_again(target, 2016)
+        panel_stream.stream_panel(spark, target, store_root)
+        return written
+
+    monkeypatch.setattr(TableStore, "write_years", meanwhile)
+    assert _rows(panel_stream.compact_panel(spark, target, root=store_root)) == want
+    compacted = panel_stream.compact_panel(spark, target, root=store_root)
+    files = compacted.inputFiles()
+    assert _rows(compacted) == want and len({f.split("version=")[1].split("/")[0] for f in files}) == 1
+    # Compacting twice changes nothing, and the stream goes on.
+    assert sorted(panel_stream.compact_panel(spark, target, root=store_root).inputFiles()) == sorted(files)
+    landing(1)
+    landing(2)
+    panel = panel_stream.stream_panel(spark, target, store_root)
+    assert _rows(panel) == _rows(panel_plans.panel_frame(spark, target))
+
+
+def test_of_two_equal_commits_one_fails(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path / "log"))
+    log.commit(0, {"by": "first"})
+    with pytest.raises(FileExistsError):
+        log.commit(0, {"by": "second"})
+    assert log.latest() == (0, {"by": "first"})
+
+
+def test_merged_batches_read_the_same(spark, tmp_path):
+    table = batches.BatchTable(spark, str(tmp_path / "t"), spark.range(1).selectExpr("id", "id AS v").schema)
+    for batch in range(4):
+        table.write(spark.range(3).selectExpr("id", f"id + {batch} AS v"), batch)
+    want = _rows(table.latest(["id"]))
+    table.merge(["id"])
+    assert len(table.committed()) == 1 and table.last_batch() == 3 and table.rows().count() == 3
+    table.write(spark.range(3).selectExpr("id", "id + 3 AS v"), 3)  # written again after the merge
+    assert _rows(table.latest(["id"])) == want and table.rows().count() == 3
+    table.write(spark.range(1).selectExpr("id", "id + 9 AS v"), 4)
+    assert _rows(table.latest(["id"])) == Counter([(0, 9), (1, 4), (2, 5)])
+    assert table.rows(after=3).count() == 1
 
 
 def test_refresh_panel_resumes_after_a_stop(spark, landing, store_root, small_dir):
