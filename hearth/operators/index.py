@@ -38,6 +38,28 @@ def yearly_means_by_code(clean_long: DataFrame) -> DataFrame:
     )
 
 
+def repeated_rows(wide: DataFrame, key: str) -> DataFrame:
+    """Keys held by more than one row: key, rows, distinct_rows (nulls equal, NaN equal).
+
+    Rows are told apart by a digest of all columns, so that only two numbers per row are
+    shuffled. Rows whose digests meet may still differ: these alone are compared in full.
+    """
+    columns = [F.col(f"`{c}`") for c in wide.columns]
+    digest = F.xxhash64(*columns)
+    digests = wide.groupBy(key, digest.alias("digest")).agg(F.count("*").alias("rows"))
+    # Groups of equal digest hold one distinct row each, and those below one more per difference.
+    met = digests.where("rows > 1").select(F.col(key).alias("_key"), F.col("digest").alias("_digest"))
+    compared = wide.join(met, F.col(key).eqNullSafe(F.col("_key")) & (digest == F.col("_digest")), "left_semi")
+    unlike = compared.groupBy(*columns).agg(F.lit(0).alias("rows")).select(F.col(key), "rows", F.lit(1).alias("distinct"))
+    return (
+        digests.select(F.col(key), "rows", F.when(F.col("rows") > 1, 0).otherwise(1).alias("distinct"))
+        .unionByName(unlike)
+        .groupBy(key)
+        .agg(F.sum("rows").alias("rows"), F.sum("distinct").alias("distinct_rows"))
+        .where(F.col("rows") > 1)
+    )
+
+
 def downturns(clean_long: DataFrame) -> DataFrame:
     """The deepest fall below an earlier peak per region name; of equal falls the earliest.
 

@@ -123,13 +123,7 @@ def index_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     Columns: region_id, rows, distinct_rows. Rows are compared on every column,
     nulls equal to nulls and NaN to NaN.
     """
-    wide = landed.home_value_wide(spark, source_dir)
-    copies = wide.groupBy(*[F.col(f"`{c}`") for c in wide.columns]).agg(F.count("*").alias("copies"))
-    return (
-        copies.groupBy("region_id")
-        .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
-        .where(F.col("rows") > 1)
-    )
+    return ops.repeated_rows(landed.home_value_wide(spark, source_dir), "region_id")
 
 
 def index_preview(

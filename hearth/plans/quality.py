@@ -127,7 +127,7 @@ def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wide = landed.home_value_wide(spark, source_dir).schema
     index_required = {"region_name": "string"}
-    index_required.update({c: "double" for c in wide.fieldNames() if wide_index.month_date(c) is not None})
+    index_required.update({c: "double" for c in wide.fieldNames() if wide_index.column_date(c) is not None})
     rows = (
         _schema_rows(landed.SERIES_PAYLOADS, landed.series_payloads(spark, source_dir).schema, SERIES_PAYLOAD_TYPES)
         + _schema_rows(landed.SURVEY_PAYLOADS, landed.survey_payloads(spark, source_dir).schema, SURVEY_PAYLOAD_TYPES)

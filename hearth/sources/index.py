@@ -18,16 +18,21 @@ from hearth.schemas import INDEX_ID_COLUMNS
 MONTH_COLUMN = re.compile(r"^m([0-9]{4})_([0-9]{2})_([0-9]{2})$")
 
 
-def month_date(column: str) -> dt.date | None:
-    """The month-end date a month column stands for, or None if the name is not a month column."""
+def column_date(column: str) -> dt.date | None:
+    """The date that a column's name holds, or None if it is not ``m`` and a date."""
     m = MONTH_COLUMN.match(column)
     if not m:
         return None
     try:
-        date = dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
     except ValueError:
         return None
-    return date if (date + dt.timedelta(days=1)).day == 1 else None
+
+
+def month_date(column: str) -> dt.date | None:
+    """The month-end date a month column stands for, or None if the name is not a month column."""
+    date = column_date(column)
+    return date if date and (date + dt.timedelta(days=1)).day == 1 else None
 
 
 def month_columns(

@@ -43,7 +43,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     observations again, null when the payload conflicts).
 
     A missing ``date`` or ``value`` key, a number or a nested value fails the shape
-    check. Of a repeated key the last value that fits counts.
+    check. Of a repeated key the last value that fits counts. A body with a number of more
+    than 1,000 digits can't be parsed.
     """
     known = ["payload_id", "series_id", "landed_at", "http_status"]
     parsed = payloads.select(*known, "body", whole_json(F.col("body"), _DOCUMENT).alias("doc"))
@@ -51,10 +52,12 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     elements = F.col("elements")
     status_bad = F.col("http_status").isNull() | (F.col("http_status") != 200)
     # A list that can't be read as one is null, as a missing one is; the keys tell them apart.
-    unreadable = elements.isNull() & F.array_contains(F.json_object_keys("body"), "observations")
+    keys = F.json_object_keys("body")
+    unreadable = elements.isNull() & F.array_contains(keys, "observations")
     reason = (
         F.when(status_bad, F.lit(REASON_STATUS))
-        .when(F.col("doc").isNull(), F.lit(REASON_BODY))
+        # The parser forgives a bracket missing inside the document, the keys don't.
+        .when(F.col("doc").isNull() | keys.isNull(), F.lit(REASON_BODY))
         .when(unreadable | F.exists(elements, lambda e: e.isNull()), F.lit(REASON_SHAPE))
         .when(F.exists(elements, lambda e: strict_date(e["date"]).isNull()), F.lit(REASON_DATE))
     )
