@@ -1,10 +1,13 @@
 """Tables written one micro-batch at a time from a ``foreachBatch`` sink.
 
-Layout: ``<path>/batch-<id>/<version>/`` with one version folder per attempt
-at writing that batch. Readers take the newest completed version of every
-batch, so a batch that Spark replays after a failure is counted once, and a
-half-written attempt is never read. ``merge`` rewrites many small batches as one
-folder, ``<path>/upto-<last id>/<version>/``. Nothing is deleted.
+Layout: ``<path>/batch=<id>/attempt=<version>/`` with one folder per attempt at writing
+that batch. Readers take the newest completed attempt of every batch, so a batch that
+Spark replays after a failure is counted once, and a half-written attempt is never read.
+``merge`` rewrites many small batches as one folder, which stands beside the attempts of
+the last of them. Nothing is deleted.
+
+A table with a ``spread`` column keeps its rows in ``BUCKETS`` buckets by that column.
+Jobs that need the history of a batch's keys read only the buckets of these keys.
 """
 
 from __future__ import annotations
@@ -16,54 +19,77 @@ from pyspark.sql import types as T
 from hearth.sources.store import SUCCESS_MARKER, exists, list_children, new_version_name
 
 BATCH_COLUMN = "batch_id"
-_PREFIX = "batch-"
-_MERGED = "upto-"
+BUCKETS = 32
+_BUCKET = "bucket"
+_PREFIX = "batch="
+_ATTEMPT = "attempt="
+_MERGED = "merged-"
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, spread: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.spread = spread
+        self._stored = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.spread), F.lit(BUCKETS)).cast("int")
+
+    def _write(self, rows: DataFrame, batch_id: int, version: str) -> None:
+        rows = rows.select(*self._stored.fieldNames())
+        path = f"{self.path}/{_PREFIX}{batch_id:012d}/{_ATTEMPT}{version}"
+        if self.spread is None:
+            rows.write.mode("errorifexists").parquet(path)
+        else:
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows.write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write the rows of micro-batch ``batch_id`` as a new attempt of that batch."""
-        out = df.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        out.write.mode("errorifexists").parquet(f"{self.path}/{_PREFIX}{batch_id:012d}/{new_version_name()}")
-
-    def _completed(self, prefix: str, after: int = -1) -> list[tuple[int, str]]:
-        """(batch id, folder) of the newest completed attempt at each folder named so."""
-        found = []
-        for name in list_children(self.spark, self.path):
-            if not name.startswith(prefix) or int(name.removeprefix(prefix)) <= after:
-                continue
-            folder = f"{self.path}/{name}"
-            for version in reversed(list_children(self.spark, folder)):
-                if version.startswith("v-") and exists(self.spark, f"{folder}/{version}/{SUCCESS_MARKER}"):
-                    found.append((int(name.removeprefix(prefix)), f"{folder}/{version}"))
-                    break
-        return found
+        self._write(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), batch_id, new_version_name())
 
     def committed(self) -> list[tuple[int, str]]:
         """(last batch id, folder) of what is read: the newest merged batches and those after them."""
-        merged = self._completed(_MERGED)[-1:]
-        return merged + self._completed(_PREFIX, merged[0][0] if merged else -1)
+        found: list[tuple[int, str]] = []
+        for name in reversed(list_children(self.spark, self.path)):
+            if not name.startswith(_PREFIX):
+                continue
+            folder = f"{self.path}/{name}"
+            attempts = [a for a in list_children(self.spark, folder) if exists(self.spark, f"{folder}/{a}/{SUCCESS_MARKER}")]
+            merged = [a for a in attempts if a.startswith(f"{_ATTEMPT}{_MERGED}")]
+            if attempts:
+                found.append((int(name.removeprefix(_PREFIX)), f"{folder}/{(merged or attempts)[-1]}"))
+            if merged:
+                break
+        return found[::-1]
 
     def last_batch(self) -> int:
         """Id of the newest completed batch, -1 before the first."""
         done = self.committed()
-        return max(b for b, _ in done) if done else -1
+        return done[-1][0] if done else -1
 
-    def rows(self, after: int = -1) -> DataFrame:
-        """All rows of the completed batches with id above ``after``, with their batch id."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    def rows(self, after: int = -1, like: DataFrame | None = None) -> DataFrame:
+        """All rows of the completed batches with id above ``after``, with their batch id.
+
+        With ``like``, only the buckets that hold its values of the ``spread`` column: all
+        rows of these values, and some of others.
+        """
         paths = [p for b, p in self.committed() if b > after]
         if not paths:
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(*paths).where(F.col(BATCH_COLUMN) > after)
+            return self.spark.createDataFrame([], self._stored)
+        bucket = [] if self.spread is None else [T.StructField(_BUCKET, T.IntegerType())]
+        kind = T.StructType(self._stored.fields + bucket)
+        rows = self.spark.read.schema(kind).option("basePath", self.path).parquet(*paths)
+        if like is not None:
+            # At most BUCKETS rows.
+            buckets = [row[0] for row in like.select(self._bucket()).distinct().collect()]
+            rows = rows.where(F.col(_BUCKET).isin(buckets))
+        return rows.where(F.col(BATCH_COLUMN) > after).select(*self._stored.fieldNames())
 
     def _newest(self, keys: list[str], order: Column | None) -> DataFrame:
-        values = [c for c in [*self.schema.fieldNames(), BATCH_COLUMN] if c not in keys]
+        values = [c for c in self._stored.fieldNames() if c not in keys]
         newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN) if order is None else order)
         return self.rows().groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
 
@@ -82,6 +108,5 @@ class BatchTable:
         if len(done) < 2:
             return
         rows = self.rows() if keys is None else self._newest(keys, order)
-        fields = [*self.schema.fieldNames(), BATCH_COLUMN]
-        target = f"{self.path}/{_MERGED}{done[-1][0]:012d}/{new_version_name()}"
-        rows.where(F.col(BATCH_COLUMN) <= done[-1][0]).select(*fields).hint("rebalance").write.parquet(target)
+        last = done[-1][0]
+        self._write(rows.where(F.col(BATCH_COLUMN) <= last), last, f"{_MERGED}{new_version_name()}")

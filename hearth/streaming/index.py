@@ -1,25 +1,25 @@
-"""Wide index rows as a stream: yearly means per region name, kept current with streaming state.
-
-Each micro-batch of wide rows is unpivoted to monthly rows; rows without a
-value are dropped and exact copies of any earlier row are removed by a
-streaming deduplication, whose state holds the distinct monthly rows seen so
-far. A streaming aggregation then keeps each (region_name, year) mean in its
-state and emits the means a batch changed (update mode). The current means
-are each key's newest emitted row.
-
-The state grows with the distinct monthly rows; on a cluster, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-it lives on local disk instead of executor memory.
+"""Wide index rows as a stream: yearly means per region name, without streaming state.
+
+Each micro-batch of wide rows becomes monthly rows, which are stored in buckets by
+region name. For the names that the batch brings, the yearly means are then computed
+anew from all their stored months, of which exact copies count once. The current means
+are each key's newest batch.
+
+Nothing is kept in a state store, and the work for a batch grows with the months of its own
+regions. Copies that land again and again are stored until ``merge`` drops them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.housing import DEFAULT_START
 from hearth.operators import index as ops
-from hearth.plans.index import reshape_frame
+from hearth.operators.clean import distinct_rows
+from hearth.plans.index import named_frame
+from hearth.schemas import INDEX_ID_COLUMNS
 from hearth.sources import landed
 from hearth.streaming.batches import BatchTable
 from hearth.streaming.inputs import job_dir, read_stream, run_available
@@ -31,11 +31,22 @@ MEANS_SCHEMA = T.StructType(
         T.StructField("zhvi", T.DoubleType()),
     ]
 )
+#: A month of a region; ``others`` is a digest of the identifiers besides its name.
+MONTHS_SCHEMA = T.StructType(
+    [
+        T.StructField("region_name", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("zhvi", T.DoubleType()),
+        T.StructField("others", T.LongType()),
+    ]
+)
+
 
 class IndexStream:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self.months = BatchTable(spark, f"{base}/months", MONTHS_SCHEMA, spread="region_name")
         self.means = BatchTable(spark, f"{base}/means", MEANS_SCHEMA)
 
     def yearly_means(self) -> DataFrame:
@@ -43,10 +54,22 @@ class IndexStream:
 
     def run(self, source_dir: str, start: str | None, files_per_trigger: int | None = None) -> None:
         wide = read_stream(self.spark, source_dir, landed.HOME_VALUE_WIDE, files_per_trigger)
-        means = ops.yearly_means(ops.clean(reshape_frame(wide, start)))
-        writer = means.writeStream.outputMode("update").foreachBatch(self.means.write)
+        writer = wide.writeStream.foreachBatch(lambda df, batch_id: self._batch(df, batch_id, start))
         run_available(writer, f"{self.base}/checkpoint")
 
+    def _batch(self, wide: DataFrame, batch_id: int, start: str | None) -> None:
+        identifiers = [c for c in INDEX_ID_COLUMNS if c != "region_name"]
+        months = named_frame(wide, start).withColumn("others", F.xxhash64(*identifiers))
+        self.months.write(months, batch_id)
+        names = self.months.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id).select("region_name").distinct()
+        known = self.months.rows(like=names).join(names, "region_name", "left_semi").drop("batch_id")
+        self.means.write(ops.yearly_means(distinct_rows(known)), batch_id)
+
+    def merge(self) -> None:
+        """Rewrite the tables' small batches as one each, and repeated months once."""
+        self.months.merge(MONTHS_SCHEMA.fieldNames())
+        self.means.merge(["region_name", "year"])
+
 
 def index_stream(
     spark: SparkSession,

@@ -142,7 +142,7 @@ def compact_panel(
     streams.series.means.merge(["series_id", "year"])
     streams.series.winners.merge(["series_id", "date"], series_ops.landing_order())
     streams.survey.rows.merge()
-    streams.index.means.merge(["region_name", "year"])
+    streams.index.merge()
     last = streams.log.latest()
     if last is None:
         raise FileNotFoundError("no streamed panel yet; run the stream first")

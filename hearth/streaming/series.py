@@ -11,6 +11,9 @@ writes three per-batch tables:
 * ``means``: for every (series_id, year) the batch touched, the yearly mean
   recomputed from the current long series, so a revision replaces the values
   it revises. The current means are each key's newest batch.
+
+Winners lie in buckets by series, so the work for a batch grows with the history of the
+series that it brings, not with that of all.
 """
 
 from __future__ import annotations
@@ -61,7 +64,7 @@ class SeriesStream:
         self.spark = spark
         self.base = base
         self.rejects = BatchTable(spark, f"{base}/rejects", REJECTS_SCHEMA)
-        self.winners = BatchTable(spark, f"{base}/winners", WINNERS_SCHEMA)
+        self.winners = BatchTable(spark, f"{base}/winners", WINNERS_SCHEMA, spread="series_id")
         self.means = BatchTable(spark, f"{base}/means", MEANS_SCHEMA)
 
     def long(self) -> DataFrame:
@@ -84,13 +87,10 @@ class SeriesStream:
             self.winners.write(merge_winners(rows), batch_id)
         finally:
             checked.unpersist()
-        touched = (
-            self.winners.rows(after=batch_id - 1)
-            .where(F.col("batch_id") == batch_id)
-            .select("series_id", F.year("date").cast("int").alias("year"))
-            .distinct()
-        )
-        current = self.long().withColumn("year", F.year("date").cast("int"))
+        won = self.winners.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id)
+        touched = won.select("series_id", F.year("date").cast("int").alias("year")).distinct()
+        # The history of the batch's series alone.
+        current = merge_winners(self.winners.rows(like=won)).withColumn("year", F.year("date").cast("int"))
         affected = current.join(touched, ["series_id", "year"], "left_semi")
         means = affected.groupBy("series_id", "year").agg(
             F.avg("value").alias("mean_value"), F.count("value").alias("observations")

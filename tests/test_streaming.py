@@ -149,6 +149,18 @@ def test_compaction_keeps_the_panel_and_the_stream(spark, landing, store_root, s
     assert _rows(panel) == _rows(panel_plans.panel_frame(spark, target))
 
 
+def test_a_batch_reads_the_buckets_of_its_keys(spark, tmp_path):
+    kind = spark.range(1).selectExpr("id", "cast(id AS string) AS name").schema
+    table = batches.BatchTable(spark, str(tmp_path / "t"), kind, spread="name")
+    table.write(spark.range(200).selectExpr("id", "cast(id AS string) AS name"), 0)
+    table.write(spark.range(2).selectExpr("id + 500 AS id", "'7' AS name"), 1)
+    few = table.rows(like=spark.range(1).selectExpr("'7' AS name"))
+    assert {r.id for r in few.where("name = '7'").collect()} == {7, 500, 501}
+    assert few.count() < 40 and table.rows().count() == 202
+    table.merge()
+    assert table.rows().count() == 202 and len(table.committed()) == 1
+
+
 def test_of_two_equal_commits_one_fails(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path / "log"))
     log.commit(0, {"by": "first"})
@@ -191,6 +203,6 @@ def test_batch_table_counts_a_replayed_batch_once(spark, tmp_path):
     table.write(spark.range(5), 1)
     table.write(spark.range(5), 1)  # the same batch written again, as after a restart
     # A half-written attempt (no success marker) is ignored.
-    os.makedirs(tmp_path / "t" / "batch-000000000001" / "v-99999999999999999999-partial")
+    os.makedirs(tmp_path / "t" / "batch=000000000001" / "attempt=v-99999999999999999999-partial")
     assert table.rows().count() == 8
     assert table.last_batch() == 1
