@@ -4,12 +4,12 @@ A source's target says how often its average document goes into the mix. Every
 document first gets its certain whole copies (the whole part of its expected
 number); one more copy goes to a sample of fixed size in words. The sample takes
 documents in the order of ``odds(u) / odds(p)``, with u a uniform number hashed
-from doc_id and p the fraction that is left of the expected number, until the
-source's words are used up. Up to three last documents close most of the gap: the
-largest that still fit, then the one whose size is nearest to the words still missing.
+from doc_id and p the fraction that is left of the expected number. A document that is
+larger than the words still missing is passed over, and the order goes on to its end. One
+last document may exceed the target if that brings the source closer to it.
 
 No window holds a source's documents: they are first summed over narrow bins of
-their order, and only the bin in which the sample ends is ordered by document.
+their order, and only the bin in which a document doesn't fit is ordered by document.
 
 Null or white-space texts have size 0 and add nothing. A null source is a source
 of its own. Rows with equal doc_id are ranked alike and chosen together.
@@ -27,7 +27,6 @@ from hearth.llm.staging import staged
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 _BINS_PER_UNIT = 1024
-_CLOSING = 3
 
 
 def word_count(text: Column) -> Column:
@@ -79,8 +78,7 @@ def mix_sources(
     which a document's expected copies exceed its source's average (null: 1).
     Returns doc_id, source, size, source_size, target, copies.
     """
-    closing_type = f"array<struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()}>>"
-    merit = F.coalesce(F.col("merit").cast("double"), F.lit(1.0)) if "merit" in docs.columns else F.lit(1.0)
+    merit = F.coalesce(F.col("merit").try_cast("double"), F.lit(1.0)) if "merit" in docs.columns else F.lit(1.0)
     sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), merit.alias("merit")), "mix-sizes")
     targets = source_targets(sized, weights, most)
     merits = sized.groupBy("source").agg(F.sum(F.col("merit") * F.col("size")).alias("merit_size"))
@@ -104,72 +102,86 @@ def mix_sources(
     certain = ranked.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("certain") * F.col("size"))).alias("wanted")
     )
-    bins = able.groupBy("source", "bin").agg(F.sum("size").alias("size"))
-    up_to = F.sum("size").over(Window.partitionBy("source").orderBy("bin"))
-    ends = (
-        bins.withColumn("up_to", up_to)
-        .join(certain.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
-        .drop("own")
-        .groupBy("source")
-        .agg(
-            F.first("wanted").alias("wanted"),
-            F.coalesce(F.max(F.when(F.col("up_to") <= F.col("wanted"), F.col("up_to"))), F.lit(0)).alias("before"),
-            F.min(F.when(F.col("up_to") > F.col("wanted"), F.col("bin"))).alias("last_bin"),
-        )
+    # Each round takes documents up to the first that doesn't fit, and the next goes on behind it.
+    key_type = ranked.schema["key"].dataType.simpleString()
+    cut = certain.select(
+        F.col("source").alias("own"), F.col("wanted").alias("gap"), F.lit(None).cast(key_type).alias("stop"),
+        F.array().cast(f"array<struct<after:{key_type},before:{key_type},most:double>>").alias("ranges"),
     )
-    ends = staged(ends.withColumnRenamed("source", "own"), "mix-ends")
-    within = Window.partitionBy("source").orderBy("key")
-    last = (
-        able.join(ends, F.col("source").eqNullSafe(F.col("own")) & (F.col("bin") == F.col("last_bin")))
-        .withColumn("up_to", F.col("before") + F.sum("size").over(within))
-        .where(F.col("up_to") <= F.col("wanted"))
-        .groupBy("source")
-        .agg(F.max("key").alias("last_key"), F.max("up_to").alias("reached"))
-        .withColumnRenamed("source", "own")
+    while True:
+        cut = staged(_taken_in_order(able, staged(cut, "mix-cuts")), "mix-cuts")
+        if cut.where("stop IS NOT NULL AND gap >= 1").isEmpty():
+            break
+
+    def within(taken: Column) -> Column:
+        past = taken.after.isNull() | (F.col("key") > taken.after)
+        return past & (taken.before.isNull() | (F.col("key") < taken.before)) & (F.col("size") <= taken.most)
+
+    able_too = (F.col("certain") < most) & (F.col("size") > 0)
+    sampled = ranked.join(cut, F.col("source").eqNullSafe(F.col("own")), "left").withColumn(
+        "chosen", F.coalesce(able_too & F.exists("ranges", within), F.lit(False))
+    )
+    miss = F.abs(F.col("size") - F.col("gap"))
+    nearest = staged(
+        sampled.where(~F.col("chosen") & able_too & (miss < F.col("gap")))
+        .groupBy(F.col("source").alias("of")).agg(F.min(F.struct(miss.alias("miss"), F.col("key"))).alias("last")),
+        "mix-last",
     )
-    gap = F.col("wanted") - F.coalesce("reached", "before")
-    cut = ends.join(last.withColumnRenamed("own", "of"), F.col("own").eqNullSafe(F.col("of")), "left").select(
-        "own", "last_bin", "last_key", gap.alias("gap"), F.array().cast(closing_type).alias("closing")
+    chosen = F.col("chosen") | F.coalesce(F.col("key") == F.col("last.key"), F.lit(False))
+    return sampled.join(nearest, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "source", "size", "source_size", "target",
+        (F.col("certain") + F.when(chosen, 1).otherwise(0)).cast("int").alias("copies"),
     )
 
-    in_order = F.col("last_bin").isNull() | (F.col("bin") < F.col("last_bin")) | (
-        (F.col("bin") == F.col("last_bin")) & (F.col("key") <= F.col("last_key"))
+
+def _taken_in_order(able: DataFrame, cut: DataFrame) -> DataFrame:
+    """Take each source's documents behind ``stop`` that fit, up to the first that no longer does.
+
+    ``cut`` has one row per source: own, gap (words still missing), stop and ranges (what
+    has been taken so far: keys between two others, of documents up to a size).
+    """
+    behind = F.col("stop").isNull() | (F.col("key") > F.col("stop"))
+    fitting = able.join(cut, F.col("source").eqNullSafe(F.col("own"))).where(behind & (F.col("size") <= F.col("gap")))
+    bins = fitting.groupBy("own", "gap", "bin").agg(F.sum("size").alias("size"))
+    bins = bins.withColumn("up_to", F.sum("size").over(Window.partitionBy("own").orderBy("bin")))
+    full = F.col("up_to") > F.col("gap")
+    ends = staged(
+        bins.groupBy(F.col("own").alias("of")).agg(
+            F.coalesce(F.max(F.when(~full, F.col("up_to"))), F.lit(0)).alias("before"), F.min(F.when(full, F.col("bin"))).alias("last_bin")
+        ),
+        "mix-ends",
     )
-    chosen = F.coalesce(
-        (F.col("certain") < most) & (in_order | F.array_contains("closing", F.struct("doc_id"))), F.lit(False)
+    # Rows with equal keys are summed together, so they are taken or passed over together.
+    up_to = F.col("before") + F.sum("size").over(Window.partitionBy("own").orderBy("key"))
+    last = (
+        fitting.join(ends, F.col("own").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("last_bin")))
+        .withColumn("up_to", up_to)
+        .groupBy(F.col("own").alias("at"))
+        .agg(F.max(F.when(~full, F.col("up_to"))).alias("reached"), F.min(F.when(full, F.col("key"))).alias("next"))
     )
-    miss = F.abs(F.col("size") - F.col("gap"))
-    for left in reversed(range(_CLOSING)):
-        fits = F.col("size") <= F.col("gap") if left else miss < F.col("gap")
-        cut = staged(cut, "mix-cuts")
-        sampled = ranked.join(cut, F.col("source").eqNullSafe(F.col("own")), "left").withColumn("chosen", chosen)
-        nearest = (
-            sampled.where(~F.col("chosen") & (F.col("certain") < most) & fits)
-            .groupBy(F.col("source").alias("of"))
-            .agg(F.min(F.struct(miss.alias("miss"), F.col("key"), F.col("size"))).alias("found"))
-        )
-        cut = cut.join(nearest, F.col("own").eqNullSafe(F.col("of")), "left").select(
-            "own", "last_bin", "last_key",
-            (F.col("gap") - F.coalesce("found.size", F.lit(0))).alias("gap"),
-            F.when(F.col("found").isNull(), F.col("closing"))
-            .otherwise(F.concat("closing", F.array(F.struct("found.key.doc_id")))).alias("closing"),
+    taken = F.struct(F.col("stop").alias("after"), F.col("next").alias("before"), F.col("gap").cast("double").alias("most"))
+    return (
+        cut.join(ends, F.col("own").eqNullSafe(F.col("of")), "left")
+        .join(last, F.col("own").eqNullSafe(F.col("at")), "left")
+        .select(
+            "own", (F.col("gap") - F.coalesce("reached", "before", F.lit(0))).alias("gap"), F.col("next").alias("stop"),
+            # Where nothing fits any more, nothing is taken.
+            F.when(F.col("of").isNull() & F.col("before").isNull(), F.col("ranges")).otherwise(F.array_append("ranges", taken)).alias("ranges"),
         )
-    sampled = ranked.join(staged(cut, "mix-cuts"), F.col("source").eqNullSafe(F.col("own")), "left")
-    return sampled.select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("certain") + F.when(chosen, 1).otherwise(0)).cast("int").alias("copies"),
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document's row as often as it goes in, other columns kept."""
-    copies = mix_sources(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_of"), "copies")
+    copies = mix_sources(docs, **options).where("copies > 0").select(F.col("doc_id").alias("of"), "copies")
     # Equal rows get equal numbers, so one of them speaks for all.
-    copies = copies.groupBy("_of").agg(F.max("copies").alias("copies"))
+    copies = copies.groupBy("of").agg(F.max("copies").alias("copies"))
+    # As one value, a row can't clash with the names used here.
+    rows = docs.select(F.struct("*").alias("row"))
     return (
-        docs.join(copies, docs.doc_id.eqNullSafe(copies["_of"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("of")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row.*")
     )
 
 

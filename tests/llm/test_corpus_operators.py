@@ -168,12 +168,28 @@ def test_mix_reaches_targets(docs, empty):
     for own in by_source.values():
         assert own[0].target <= 3 * own[0].source_size + 1e-6
         assert max(r.copies for r in own) <= 3
-        assert sum(r["size"] * r.copies for r in own) == pytest.approx(own[0].target, abs=130)
+        missing = own[0].target - sum(r["size"] * r.copies for r in own)
+        # No document that could go in once more would bring the source closer to its target.
+        assert all(abs(missing - r["size"]) >= abs(missing) - 1e-6 for r in own if r.copies == int(own[0].target / own[0].source_size))
     assert sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str) == sorted(map(tuple, rows), key=str)
     assert mixing.mixed_documents(docs).count() == sum(r.copies for r in rows)
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_a_huge_document_does_not_end_the_mix(spark):
+    # Made-up sizes: one text larger than its source's target among many small ones.
+    sizes = [5000, *[10 + i % 7 for i in range(400)]]
+    rows = [(i, "w " * n, "a" if i else None, i % 3, "x") for i, n in enumerate([20_000, *sizes])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, merit long, _copy string")
+    found = mixing.mix_sources(docs.drop("merit"), weights=(1.0, 9.0)).where("source = 'a'").collect()
+    assert found[0].target < 4000 and abs(sum(r["size"] * r.copies for r in found) - found[0].target) <= 8
+    # With merits 0, 1 and 2, documents go in that often in proportion.
+    taken = collections.Counter()
+    for row in mixing.mixed_documents(docs.where("doc_id > 1"), weights=(0.5,)).collect():
+        taken[row.merit] += 1
+    assert taken[0] == 0 and 1.5 < taken[2] / taken[1] < 2.6
+
+
 @pytest.mark.parametrize("width", [1, 7, 15, 16, 17, 32])
 def test_packed_ids_come_back(width):
     ids = np.random.default_rng(width).integers(0, 2**width, 777).astype(np.uint32)
