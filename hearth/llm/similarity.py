@@ -54,16 +54,32 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
     return [found for a, b in text_slices(texts) for found in shingle_sets(texts.slice(a, b - a))]
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a few megabytes of text."""
+    for batch in batches:
+        for left, right in text_slices(batch.column("text")):
+            yield batch.slice(left, right - left)
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles that many documents share, in ascending order."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            different = {found.tobytes(): found for found in _sets(batch.column("text"))}
-            shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *different.values()]), return_counts=True)
+            seen, parts = set(), [np.zeros(0, np.uint64)]
+            for left, right in text_slices(batch.column("text")):
+                new = {xxhash.xxh3_128_digest(x.tobytes()): x for x in shingle_sets(batch.column("text").slice(left, right - left))}
+                parts.append(np.concatenate([np.zeros(0, np.uint64), *[x for digest, x in new.items() if digest not in seen]]))
+                seen |= new.keys()
+            # Sorted in place, so that no more than one copy is held.
+            shingles = np.concatenate(parts)
+            del parts
+            shingles.sort()
+            starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: shingles.size])
+            counts = np.diff(np.append(starts, shingles.size))
             often = counts >= COMMON_IN_BATCH
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"]
+                [pa.array(shingles[starts[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "n"]
             )
 
     found = (
@@ -79,16 +95,17 @@ def document_points(docs: DataFrame) -> DataFrame:
 
     ``counts`` is the document's point. ``plain`` and ``common`` are the shingles that
     its blocks are named by. The marks are a few shingles of either kind that near copies
-    are likely to share. Of equal sets in a batch only the first has all these; ``digest``
+    are likely to share. Of equal sets in a task only the first has all these; ``digest``
     tells equal sets.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
-        for batch in batches:
-            rows, seen = [], set()
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), _sets(batch.column("text"))):
+        seen: set[bytes] = set()
+        for part in sliced(batches):
+            rows = []
+            for doc_id, found in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"))):
                 digest = xxhash.xxh3_128_digest(found.tobytes()) if found.size else None
                 if digest in seen or not found.size:
                     rows.append((doc_id, found.size, digest, None, [], [], [], []))
@@ -190,7 +207,7 @@ def block_members(points: DataFrame, copies: DataFrame, groups: DataFrame) -> Da
     named = standing.select(*known, F.explode("plain").alias("block"), F.lit(True).alias("plain")).unionByName(
         standing.select(*known, F.explode("common").alias("block"), F.lit(False).alias("plain"))
     )
-    members = staged(_possible(named, "block", blocks.select("block")).join(blocks, "block"), "similar-members")
+    members = staged(named.join(blocks, "block"), "similar-members")
     # A document stands in a common block only when all its plain shingles name blocks too.
     # Those that no other group has can't be shared, which rules most strangers out.
     met = members.where("plain").groupBy("doc_id").agg(F.count("*").alias("met"))
@@ -328,8 +345,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each group of similar ones, all columns kept."""
-    dropped = similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs.doc_id == F.col("_dropped"), "left_anti")
+    dropped = similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped"))
+    # As one value, a row can't clash with the name used here.
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(dropped, F.col("row.doc_id") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
