@@ -84,27 +84,50 @@ def toxic_evidence(texts: pa.Array, model: ToxicParts) -> np.ndarray:
     return np.bincount(of, weights=rates * model.weights[place], minlength=len(texts)) + model.constant
 
 
-def choose_parts(rates: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of ``rates`` that tell toxic texts, and the classifier's weights for them and a constant."""
-    scaled = (rates - rates.mean(0)) / (rates.std(0) + 1e-9)
-    chosen, weights = np.zeros(0, np.int64), np.zeros(1)
-    chance = np.full(toxic.size, toxic.mean())
+def choose_parts(
+    of: np.ndarray, place: np.ndarray, rates: np.ndarray, parts: int, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that tell toxic texts, and the classifier's weights for them and a constant.
+
+    ``rates`` belong to text ``of`` and part ``place``, in ascending order of the parts; all
+    others are 0 and aren't held.
+    """
+    n = toxic.size
+    bounds = np.searchsorted(place, np.arange(parts + 1))
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(place, weights=values, minlength=parts)
+
+    def column(part: int) -> np.ndarray:
+        out = np.zeros(n)
+        own = slice(bounds[part], bounds[part + 1])
+        out[of[own]] = rates[own]
+        return out
+
+    mean = total(rates) / n
+    deviation = np.sqrt(np.maximum(total(rates**2) / n - mean**2, 0)) + 1e-9
+    chosen, weights, chance = np.zeros(0, np.int64), np.zeros(1), np.full(n, toxic.mean())
     for _ in range(ROUNDS):
-        spread = np.einsum("ij,ij,i->j", scaled, scaled, chance * (1 - chance))
-        excess = scaled.T @ (toxic - chance) / np.sqrt(spread + 1e-9)
+        doubt, missed = chance * (1 - chance), toxic - chance
+        spread = total(rates**2 * doubt[of]) - 2 * mean * total(rates * doubt[of]) + mean**2 * doubt.sum()
+        excess = (total(rates * missed[of]) - mean * missed.sum()) / np.sqrt(np.maximum(spread, 0) + 1e-9 * deviation**2)
         excess[chosen] = 0
         added: list[int] = []
+        columns: list[np.ndarray] = []
         for i in np.argsort(-excess, kind="stable"):
             if excess[i] < LEAST_CHOSEN or len(added) == PER_ROUND:
                 break
             # Forms of one word go together; one of them is enough at a time.
-            if all(abs(scaled[:, i] @ scaled[:, j]) < toxic.size / 2 for j in added):
+            scaled = (column(i) - mean[i]) / deviation[i]
+            if all(abs(scaled @ other) < n / 2 for other in columns):
                 added.append(i)
+                columns.append(scaled)
         if not added:
             break
         chosen = np.append(chosen, added)
-        weights = train_logistic(rates[:, chosen].astype(float), toxic)
-        chance = 1 / (1 + np.exp(-np.clip(rates[:, chosen] @ weights[:-1] + weights[-1], -30, 30)))
+        used = np.column_stack([column(i) for i in chosen])
+        weights = train_logistic(used, toxic)
+        chance = 1 / (1 + np.exp(-np.clip(used @ weights[:-1] + weights[-1], -30, 30)))
     return chosen, weights
 
 
@@ -159,11 +182,12 @@ def train_toxic_parts(docs: DataFrame, labels: DataFrame, sample: int) -> ToxicP
     toxic = np.concatenate([np.zeros(0), *[np.frombuffer(row.toxic) for row in found]])
     if not known.size or not toxic.size:
         return unable
-    rates, at = np.zeros((toxic.size, known.size), np.float32), 0
-    for row in found:
-        rates[at + np.frombuffer(row.of, np.int32), np.frombuffer(row.place, np.int32)] = np.frombuffer(row.rates, np.float32)
-        at += len(row.toxic) // 8
-    columns, weights = choose_parts(rates, toxic)
+    starts = np.cumsum([0, *[len(row.toxic) // 8 for row in found]])
+    of = np.concatenate([np.frombuffer(row.of, np.int32) + start for row, start in zip(found, starts)])
+    place = np.concatenate([np.frombuffer(row.place, np.int32) for row in found])
+    rates = np.concatenate([np.frombuffer(row.rates, np.float32) for row in found])
+    order = np.argsort(place, kind="stable")
+    columns, weights = choose_parts(of[order], place[order], rates[order], known.size, toxic)
     if not columns.size:
         return unable
     order = np.argsort(columns)
