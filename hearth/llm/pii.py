@@ -2,8 +2,9 @@
 
 Found are e-mail and IPv4 addresses, telephone and card numbers, access tokens of
 hexadecimal digits, and names (a known given name or a title before a capitalised
-word). Callers can add a table of given names to the known ones. A surrogate is derived from the value by a keyed hash, so the same value gets
-the same surrogate in every document and nobody without the key can tell which.
+word). Callers can add a table of given names to the known ones. Several given names
+before a surname become one. A surrogate is derived from the value by a keyed hash, so the
+same value gets the same surrogate in every document and nobody without the key can tell which.
 
 Surrogates keep the kind and form: digits stay digits in the same grouping, a card
 number stays valid or invalid by its check digit, a given name keeps its gender, and
@@ -21,6 +22,7 @@ A null text stays null, an empty one empty. All columns but text are kept as the
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +69,8 @@ PHONE = (
     r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 )
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
+#: One word, also with a hyphen, an apostrophe or capitals inside.
+SURNAME = r"(?:\p{Lu}['\u2019])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*(?!\p{L})"
 KNOWN_NAMES = {kind: [*names, *MORE_NAMES[kind]] for kind, names in GIVEN_NAMES.items()}
 
 
@@ -89,7 +93,9 @@ def any_of(words: Iterable[str]) -> str:
 def personal_data(known: dict[tuple[str, str], list[str]]) -> str:
     """The pattern of all personal data, with these given names."""
     given = any_of(name for names in known.values() for name in names)
-    name = rf"(?=\p{{Lu}})(?:{given}|(?:{'|'.join(TITLES)})\.?) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
+    # A title before a full name stays outside it, so that the surname is the last word.
+    title = rf"(?:{'|'.join(TITLES)})\.?(?! {given} \p{{Lu}})"
+    name = rf"(?=\p{{Lu}})(?:{given}(?: {given})*|{title}) {SURNAME}"
     # Values start where no letter or digit stands before them; cheap tests come first.
     return rf"(?<![\p{{L}}\p{{N}}])(?:(?=[0-9a-fA-F+(])(?:{TOKEN}|{ADDRESS}|{PHONE}|{CARD})|{name}|{EMAIL})"
 
@@ -153,7 +159,7 @@ def _card(plain: Column, digest: Column) -> Column:
 
 
 def _last_name(plain: Column) -> Column:
-    return F.split_part(plain, F.lit(" "), F.lit(2))
+    return F.split_part(plain, F.lit(" "), F.lit(-1))
 
 
 def _surname(plain: Column, attempt: Column, key: str) -> Column:
@@ -324,8 +330,8 @@ def with_surrogates(docs: DataFrame, key: str, given_names: DataFrame | None = N
 def documents_with_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with surrogates for personal data.
 
-    The key is the setting ``hearth.surrogate.key``; set it to a secret to make the
-    surrogates untraceable.
+    The key is the setting ``hearth.surrogate.key``. Where it is unset, each call takes a
+    random one, so surrogates can't be traced but differ from call to call.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    return with_surrogates(docs, spark.conf.get("hearth.surrogate.key", "unset"))
+    return with_surrogates(docs, spark.conf.get("hearth.surrogate.key", None) or secrets.token_hex(16))

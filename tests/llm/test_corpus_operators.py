@@ -298,6 +298,17 @@ def test_names_outside_the_surrogates_are_found(spark):
     assert man in pii.GIVEN_NAMES["male", "latin"] and woman in pii.GIVEN_NAMES["female", "latin"]
 
 
+def test_whole_surnames_are_replaced(spark):
+    # Invented persons.
+    texts = ["Dr. Anna Schmidt", "Anna Schmidt", "Anna Maria Schmidt", "Anna McDonald", "Anna O'Brien", "Anna Schmidt-Weber", "Mr. Schmidt", "Anna Maria met"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in pii.with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    assert not any(re.search("Schmidt|Donald|Brien|Weber", text) for text in found)
+    assert found[0] == f"Dr. {found[1]}" and len(set(found)) == len(found)
+    assert found[1].split()[-1] == found[2].split()[-1] == found[6].split()[-1]
+    assert found[7].endswith(" met") and "Maria" not in found[7]
+
+
 def test_text_hashes_ignore_slices():
     texts = pa.array(odd_texts(), pa.string())
     whole = similarity._sets(texts)
