@@ -7,7 +7,6 @@ first and then named by one commit, so readers always see two complete tables of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearth.housing import DEFAULT_START
 from hearth.operators import panel as panel_ops
