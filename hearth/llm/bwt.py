@@ -14,8 +14,12 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ranks
 
 
-def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Positions in the order of the strings that start there, told apart up to ``length``."""
+def suffix_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions in the order of the strings that start there, told apart up to ``length``.
+
+    Also each position's rank by its first symbols alone, and how many these are: fewer
+    than ``length``, 0 at least.
+    """
     n = symbols.size
     # Seven symbols fit into one number.
     padded = np.append(symbols.astype(np.int64), np.zeros(6, np.int64))
@@ -23,12 +27,14 @@ def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
     for i in range(step):
         keys = keys * 257 + padded[i : n + i]
     order, ranks = _ranked(keys)
+    shorter, depth = np.zeros(n, np.int64), 0
     while step < length:
+        shorter, depth = ranks, step
         following = np.zeros(n, np.int64)
         following[: n - step] = ranks[step:] + 1
         order, ranks = _ranked(ranks * (n + 1) + following)
         step *= 2
-    return order
+    return order, shorter, depth
 
 
 def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
@@ -40,22 +46,25 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     An interval of the order holds all places of one string; extending it backward by
     the symbols in front of them gives the intervals of strings one longer. Where such an
     interval ends for the first time, the neighbours there have just that many symbols
-    in common. After ``length`` rounds, neighbours without a value share ``length``.
+    in common. The first intervals are those of the longest strings that sorting has told
+    apart on its way. Once strings of ``length`` are reached, neighbours without a value
+    share ``length``.
     """
     size = symbols.size
     symbols = np.append(symbols, 0)
     n = size + 1
-    order = suffix_order(symbols, length)
+    order, shorter, depth = suffix_order(symbols, length)
     before = symbols[order - 1]
     # Where the string one symbol longer, to the left, stands in the order.
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
     longer = place[order - 1]
 
-    parted = np.zeros(n + 1, bool)
-    parted[[0, n]] = True
-    starts, ends = np.array([0]), np.array([n])
-    for _ in range(length):
+    ordered = shorter[order]
+    parted = np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])
+    edges = np.flatnonzero(parted)
+    starts, ends = edges[:-1], edges[1:]
+    for reached in range(depth, length):
         widths = ends - starts
         total = int(widths.sum())
         if not total:
@@ -63,7 +72,7 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
         which = np.repeat(np.arange(starts.size), widths)
         at = np.arange(total) - np.repeat(np.cumsum(widths) - widths, widths) + starts[which]
         # A string may end with symbol 0 but not go on behind it.
-        kept = before[at] != 0 if starts.size > 1 or widths[0] < n else np.ones(total, bool)
+        kept = before[at] != 0 if reached else np.ones(total, bool)
         at, which = at[kept], which[kept]
         group = which * 257 + before[at]
         by_group = np.argsort(group)

@@ -33,10 +33,13 @@ from hearth.llm.staging import staged
 from hearth.llm.words import hash_spans, text_bytes, text_slices
 
 LENGTH = 200
-ANCHOR_BYTES = 24
-#: Stretches are searched together until they have so many bytes; an anchor's stay together.
-#: Where one anchor's have more, their strings are counted instead.
+#: Long enough that unrelated texts hardly ever share an anchor, in a corpus of any size.
+ANCHOR_BYTES = 64
+#: The different stretches of an anchor are searched together up to so many bytes. Where
+#: there are more, their strings are counted instead.
 SEARCH_BYTES = 1 << 20
+#: Anchors with fewer are searched together until they have so many, which fits into a cache.
+_TOGETHER_BYTES = 1 << 18
 _SLICE_BYTES = 1 << 20
 
 
@@ -65,14 +68,29 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return texts[first], low - offsets[texts[first]], high - low, hashes[anchors[low]], hash_spans(data, low, high)
 
 
+def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Number of the first text, first byte in it, bytes and offsets of pieces of the texts.
+
+    A very long text comes in several pieces. Each of its strings of ``length`` is in just one.
+    """
+    for left, right in text_slices(texts, _SLICE_BYTES):
+        data, offsets = text_bytes(texts.slice(left, right - left))
+        if right - left > 1 or data.size <= _SLICE_BYTES:
+            yield left, 0, data, offsets
+            continue
+        for low in range(0, data.size - length + 1, _SLICE_BYTES):
+            piece = data[low : low + _SLICE_BYTES + length - 1]
+            yield left, low, piece, np.array([0, piece.size])
+
+
 def _found_stretches(docs: DataFrame, length: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in text_slices(batch.column("text"), _SLICE_BYTES):
-                texts, low, size, anchor, content = stretches(*text_bytes(batch.column("text").slice(left, right - left)), length)
+            for left, start, data, offsets in _pieces(batch.column("text"), length):
+                texts, low, size, anchor, content = stretches(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(left + texts)), pa.array(low, pa.int32()),
+                        batch.column("doc_id").take(pa.array(left + texts)), pa.array(start + low, pa.int32()),
                         pa.array(size, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
                     ],
                     ["doc_id", "low", "size", "anchor", "content"],
@@ -118,7 +136,7 @@ def _shared_parts(length: int):
         rows, size = [], 0
         for batch in batches:
             for row in zip(*[column.to_pylist() for column in batch.columns]):
-                if size >= SEARCH_BYTES and row[0] != rows[-1][0]:
+                if size >= _TOGETHER_BYTES and row[0] != rows[-1][0]:
                     yield searched(rows)
                     rows, size = [], 0
                 rows.append(row)

@@ -158,6 +158,30 @@ def test_transform_finds_repeated_strings():
         assert bwt.repeated_starts(text, length).tolist() == expected
 
 
+def test_transform_finds_long_repeated_strings():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        # Few different parts, so that long strings come again; 0 ends a string.
+        parts = [rng.integers(1, 3, int(rng.integers(1, 40))) for _ in range(3)]
+        text = np.concatenate([np.append(parts[i], 0) if rng.random() < 0.3 else parts[i] for i in rng.integers(0, 3, 12)])
+        length, data = int(rng.integers(6, 60)), bytes(text.tolist())
+        strings = [data[i : i + length] for i in range(len(data))]
+        found = collections.Counter(x for x in strings if len(x) == length and 0 not in x)
+        assert bwt.repeated_starts(text, length).tolist() == [found[x] > 1 for x in strings]
+
+
+def test_repeats_in_a_text_of_several_pieces(spark):
+    rng = random.Random(4)
+    passage = f"{rng.getrandbits(2400):0600x}"
+    long = f"{rng.getrandbits(10_000_000):02500000x}"
+    # Around the first border between pieces, and again in another text.
+    at = (1 << 20) - 300
+    rows = [(1, f"{long[:at]}<{passage}>{long[at:]}"), (2, f"({passage})"), (3, None)]
+    found = {r.doc_id: r for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(found[i].n_removed, found[i].n_spans) for i in (1, 2, 3)] == [(600, 1), (600, 1), (0, 0)]
+    assert found[1].kept.decode() == f"{long[:at]}<>{long[at:]}" and found[2].kept == b"()"
+
+
 def test_mix_reaches_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len(WORD.findall(t or "")) for i, t in enumerate(odd_texts())}
