@@ -41,6 +41,8 @@ GROUPS = 64
 MARKS = 8
 #: Points under one bounding box, and in a small block.
 LEAF = 64
+#: Blocks of a document that are remembered, so that most pairs are looked at only once.
+FIRST_BLOCKS = 32
 #: Slots of the filter that spares most texts a shuffle; it has no more rows than this.
 SLOTS = 1 << 19
 #: A shingle counts as common from so many documents on. At most COMMON_KEPT of them are
@@ -295,10 +297,16 @@ def _box_pairs(members: DataFrame, points: DataFrame) -> DataFrame:
     main = placed.groupBy("block").agg(F.mode("component", True).alias("main"))
     placed = staged(placed.join(main, "block"), "similar-apart")
 
+    # A pair that meets in several blocks is looked at in the first of them. What it fails
+    # there holds in all. FIRST_BLOCKS bounds the width of a row; pairs are told apart below.
+    first = placed.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_list("block")), 1, FIRST_BLOCKS).alias("first_blocks"))
+    earlier = F.filter("first_blocks", lambda x: x < F.col("block"))
+
     # Points of like size share boxes of about LEAF points.
     part = F.pmod(F.xxhash64("component"), F.ceil(F.col("size") / LEAF))
     inner = (
-        placed.join(points.select("doc_id", "counts"), "doc_id")
+        placed.join(first, "doc_id").join(points.select("doc_id", "counts"), "doc_id")
+        .withColumn("earlier", earlier).drop("first_blocks")
         .withColumn("box", F.struct(F.floor(F.log(1.1, "n_shingles")).alias("like"), part.alias("part")))
     )
     boxes = inner.groupBy("block", "box").agg(
@@ -308,15 +316,17 @@ def _box_pairs(members: DataFrame, points: DataFrame) -> DataFrame:
     outside = inner.where("component <> main").select(
         "block", F.col("doc_id").alias("a"), F.col("component").alias("component_a"),
         F.col("n_shingles").alias("n_a"), F.col("counts").alias("counts_a"), F.col("reach").alias("reach_a"),
+        F.col("earlier").alias("earlier_a"),
     )
     open_boxes = outside.join(boxes, "block").where(
         like_size("n_a", F.greatest("n_least", F.least("n_most", "n_a")))
         & (9 * shared_at_most("counts_a", "most") >= 4 * (F.col("n_a") + F.col("n_least")))
     )
-    inside = inner.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts", "reach")
+    inside = inner.select("block", "box", F.col("doc_id").alias("b"), "component", "main", "n_shingles", "counts", "reach", "earlier")
     return (
         open_boxes.join(inside, ["block", "box"])
         .where("component <> component_a AND (component = main OR a < b)")
+        .where("NOT arrays_overlap(earlier, earlier_a)")
         .where("reach IS NULL OR 9 * least(reach, reach_a) >= 4 * (n_a + n_shingles)")
         .where(may_link(F.col("n_a"), F.col("counts_a"), F.col("n_shingles"), F.col("counts")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
