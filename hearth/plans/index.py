@@ -42,6 +42,13 @@ def reshape_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str |
     )
 
 
+def packed_frame(
+    wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None, key: str = "region_id"
+) -> DataFrame:
+    """The index with each row's months in lists, each ``key`` in one partition."""
+    return wide_index.pack(wide, start, end, INDEX_ID_COLUMNS).repartition(key)
+
+
 def clean_frame(
     wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None, key: str = "region_id"
 ) -> DataFrame:
@@ -50,7 +57,7 @@ def clean_frame(
     The wide rows are shuffled, before each becomes some 300 long ones; repeats are
     then found, and values averaged by ``key``, where the rows already are.
     """
-    return ops.clean(reshape_frame(wide.repartition(key), start, end))
+    return ops.clean(packed_frame(wide, start, end, key)).select(*INDEX_LONG_SCHEMA.fieldNames())
 
 
 def named_frame(wide: DataFrame, start: str | None = DEFAULT_START, end: str | None = None) -> DataFrame:
@@ -155,7 +162,7 @@ def approx_regions_per_year(
 def code_frame(wide: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """Clean long index keeping state and area codes, for code-keyed joins."""
     ids = INDEX_ID_COLUMNS + INDEX_CODE_COLUMNS
-    return ops.clean(wide_index.reshape(wide.repartition("region_id"), start, None, ids))
+    return ops.clean(wide_index.pack(wide, start, None, ids).repartition("region_id"))
 
 
 def region_downturns(spark: SparkSession, source_dir: str, start: str = DEFAULT_START) -> DataFrame:
@@ -165,4 +172,5 @@ def region_downturns(spark: SparkSession, source_dir: str, start: str = DEFAULT_
     recovered_date (null while the value stays below the peak). Regions that never
     fall are left out.
     """
-    return ops.downturns(named_frame(landed.home_value_wide(spark, source_dir), start))
+    named = landed.home_value_wide(spark, source_dir).where(F.col("region_name").isNotNull())
+    return ops.downturns_of_packed(packed_frame(named, start, key="region_name"))

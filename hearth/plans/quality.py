@@ -146,13 +146,14 @@ def quality_report(spark: SparkSession, source_dir: str, start: str = DEFAULT_ST
 
     Columns: table_name, rule, column_name, violations.
     """
-    # Each intermediate is staged once; the clean tables and the panel are built
-    # from the staged copies, so no landed table is decoded twice.
+    # The survey and the panel are staged once. The long index isn't: it takes many times
+    # the room of the wide rows it is made from, and only regions in several rows can repeat.
     ingest = materialize(spark, survey_plans.ingest_frame(landed.survey_payloads(spark, source_dir)))
-    long = materialize(spark, index_plans.reshape_frame(landed.home_value_wide(spark, source_dir), start))
+    wide = landed.home_value_wide(spark, source_dir)
+    copied_index = index_ops.copied(index_plans.packed_frame(wide, start))
     clean_survey = survey_ops.clean(ingest)
-    clean_index = index_ops.clean(long)
-    index_yearly = index_ops.yearly_means(clean_index).select("region_name", "year", "zhvi")
+    clean_index = index_plans.clean_frame(wide, start)
+    index_yearly = index_plans.yearly_frame(wide, start)
     national = series_plans.national_frame(landed.series_payloads(spark, source_dir), start)
     panel = materialize(spark, panel_ops.join_panel(index_yearly, clean_survey, national))
 
@@ -164,9 +165,9 @@ def quality_report(spark: SparkSession, source_dir: str, start: str = DEFAULT_ST
     )
     parts = [
         q.duplicates(ingest, "ingest_survey"),
-        q.duplicates(long, "reshape_index"),
+        q.duplicates(index_ops.unpack(copied_index), "reshape_index"),
         q.duplicates(clean_survey, "clean_survey"),
-        q.duplicates(clean_index, "clean_index"),
+        q.duplicates(index_ops.clean(copied_index), "clean_index"),
         q.duplicates(panel, "build_panel"),
         q.metrics(clean_survey, "clean_survey", q.nulls(clean_survey, "clean_survey", ["median_household_income", "median_home_value"])),
         q.metrics(clean_index, "clean_index", q.nulls(clean_index, "clean_index", ["zhvi"])),

@@ -50,6 +50,27 @@ def month_columns(
     return found
 
 
+def pack(
+    wide: DataFrame,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    id_columns: list[str] | None = None,
+) -> DataFrame:
+    """``wide`` with its months as two lists: ``id_columns + [dates, values]``, one row per input row.
+
+    A row with lists takes a small part of the room that its months take as rows of their
+    own. Empty and NaN cells are kept as null, in both lists' order of the header.
+    """
+    ids = [c for c in (id_columns or INDEX_ID_COLUMNS) if c in wide.columns]
+    months = month_columns(wide, start, end)
+    values = [F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c, _ in months]
+    return wide.select(
+        *ids,
+        F.array(*[F.lit(d) for _, d in months]).cast("array<date>").alias("dates"),
+        F.array(*values).cast("array<double>").alias("values"),
+    )
+
+
 def reshape(
     wide: DataFrame,
     start: str | dt.date | None = None,

@@ -155,6 +155,44 @@ def test_downturns_by_hand(spark):
     }
 
 
+def _wide_index(spark):
+    """Made-up regions: one in a single row, one in three (two alike), two that share a name."""
+    rows = [(1, "Alone", 9.0, 5.0, None, 7.0), (2, "Landed again", 4.0, 3.0, 2.0, 5.0), (2, "Landed again", 4.0, 3.0, 2.0, 5.0),
+            (2, "Landed again", 4.0, 1.0, None, float("nan")), (3, "Shared", 8.0, 2.0, 6.0, 9.0), (4, "Shared", 2.0, 2.0, 0.0, -1.0)]
+    months = "m2020_01_31 double, m2020_02_29 double, m2020_03_31 double, m2021_01_31 double"
+    return spark.createDataFrame(rows, f"region_id bigint, region_name string, {months}")
+
+
+def test_only_regions_in_several_rows_are_compared_by_month(spark):
+    from hearth.operators import index as ops
+    from hearth.sources.index import pack
+
+    packed = pack(_wide_index(spark))
+    parts = ops._distinct_months(packed, ["region_id", "region_name"]).groupBy("region_id").count().collect()
+    # Region 2 has four months, two of them with a second value and two that are also empty once.
+    assert {r.region_id: r["count"] for r in parts} == {1: 1, 2: 7, 3: 1, 4: 1}
+    found = sorted((r.region_id, r.date.isoformat(), r.zhvi) for r in ops.clean(packed).where("region_id <= 2").collect())
+    assert found == [
+        (1, "2020-01-31", 9.0), (1, "2020-02-29", 5.0), (1, "2021-01-31", 7.0),
+        (2, "2020-01-31", 4.0), (2, "2020-02-29", 1.0), (2, "2020-02-29", 3.0), (2, "2020-03-31", 2.0), (2, "2021-01-31", 5.0),
+    ]
+
+
+def test_downturns_of_packed_rows(spark):
+    from hearth.operators import index as ops
+    from hearth.sources.index import pack
+
+    packed = pack(_wide_index(spark))
+    found = {r.region_name: tuple(r)[1:] for r in ops.downturns_of_packed(packed).collect()}
+    jan, feb, mar, later = dt.date(2020, 1, 31), dt.date(2020, 2, 29), dt.date(2020, 3, 31), dt.date(2021, 1, 31)
+    assert found == {
+        "Alone": (jan, 9.0, feb, 5.0, (1 - 5 / 9) * 100, None),
+        "Landed again": (jan, 4.0, feb, 2.0, 50.0, later),
+        "Shared": (jan, 5.0, feb, 2.0, 60.0, mar),
+    }
+    assert found == {r.region_name: tuple(r)[1:] for r in ops.downturns(ops.clean(packed)).collect()}
+
+
 def test_revisions_by_hand(spark):
     day, t = dt.date(2020, 1, 1), lambda d: dt.datetime(2024, 1, d)
     rows = [(1, "A", t(1), day, None), (2, "A", t(2), day, 3.5), (3, "A", t(3), day, None), (5, "A", t(4), day, 5.0),
