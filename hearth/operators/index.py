@@ -114,14 +114,13 @@ def downturns_of_packed(packed: DataFrame) -> DataFrame:
     parts = _distinct_months(packed.where(F.col("region_name").isNotNull()), ["region_name"])
     alone = F.size("dates") > 1
     value = F.get("values", F.lit(0))
-    monthly = parts.groupBy(
-        "region_name",
-        F.when(alone, F.arrays_zip("dates", "values")).alias("whole"),
-        F.when(~alone, F.get("dates", F.lit(0))).alias("date"),
-    ).agg(F.avg(F.when(~alone & (value > 0), value)).alias("value"))
-    months = F.coalesce("whole", F.array(F.struct(F.col("date").alias("dates"), F.col("value").alias("values"))))
-    histories = monthly.groupBy("region_name").agg(F.flatten(F.collect_list(months)).alias("months"))
-    return _deepest_falls(histories)
+    monthly = parts.groupBy("region_name", "dates", F.when(alone, F.col("values")).alias("whole")).agg(
+        F.avg(F.when(~alone & (value > 0), value)).alias("value")
+    )
+    part = F.struct("dates", F.coalesce("whole", F.array("value")).alias("values"))
+    histories = monthly.groupBy("region_name").agg(F.collect_list(part).alias("parts"))
+    months = F.arrays_zip(F.flatten("parts.dates").alias("date"), F.flatten("parts.values").alias("value"))
+    return _deepest_falls(histories.select("region_name", months.alias("months")))
 
 
 def _deepest_falls(histories: DataFrame) -> DataFrame:
