@@ -1,6 +1,6 @@
 """Wide index rows as a stream: yearly means per region name, without streaming state.
 
-Each micro-batch of wide rows becomes monthly rows, which are stored in buckets by
+Each micro-batch's wide rows are stored with their months in lists, in buckets by
 region name. For the names that the batch brings, the yearly means are then computed
 anew from all their stored months, of which exact copies count once. The current means
 are each key's newest batch.
@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from hearth.housing import DEFAULT_START
 from hearth.operators import index as ops
-from hearth.operators.clean import distinct_rows
-from hearth.plans.index import named_frame
 from hearth.schemas import INDEX_ID_COLUMNS
+from hearth.sources import index as wide_index
 from hearth.sources import landed
 from hearth.streaming.batches import BatchTable
 from hearth.streaming.inputs import job_dir, read_stream, run_available
@@ -31,12 +30,12 @@ MEANS_SCHEMA = T.StructType(
         T.StructField("zhvi", T.DoubleType()),
     ]
 )
-#: A month of a region; ``others`` is a digest of the identifiers besides its name.
+#: A region's months as they landed; ``others`` is a digest of the identifiers besides its name.
 MONTHS_SCHEMA = T.StructType(
     [
         T.StructField("region_name", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("zhvi", T.DoubleType()),
+        T.StructField("dates", T.ArrayType(T.DateType())),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
         T.StructField("others", T.LongType()),
     ]
 )
@@ -59,14 +58,14 @@ class IndexStream:
 
     def _batch(self, wide: DataFrame, batch_id: int, start: str | None) -> None:
         identifiers = [c for c in INDEX_ID_COLUMNS if c != "region_name"]
-        months = named_frame(wide, start).withColumn("others", F.xxhash64(*identifiers))
-        self.months.write(months, batch_id)
+        named = wide_index.pack(wide.where(F.col("region_name").isNotNull()), start)
+        self.months.write(named.withColumn("others", F.xxhash64(*identifiers)), batch_id)
         names = self.months.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id).select("region_name").distinct()
         known = self.months.rows(like=names).join(names, "region_name", "left_semi").drop("batch_id")
-        self.means.write(ops.yearly_means(distinct_rows(known)), batch_id)
+        self.means.write(ops.yearly_means(ops.clean(known)), batch_id)
 
     def merge(self) -> None:
-        """Rewrite the tables' small batches as one each, and repeated months once."""
+        """Rewrite the tables' small batches as one each, and repeated rows once."""
         self.months.merge(MONTHS_SCHEMA.fieldNames())
         self.means.merge(["region_name", "year"])
 

@@ -12,6 +12,11 @@ from hearth.sources import landed
 from hearth.sources.store import is_dir, storage_root
 
 
+# Changes with the layout of the stored batches. Streams kept in another layout are left alone
+# and everything that has landed is taken in anew.
+_STREAMS = "streams-2"
+
+
 def read_stream(
     spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -41,7 +46,7 @@ def job_dir(
     """
     source = source_dir.rstrip("/") + ("" if start == DEFAULT_START else f"?start={start}")
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{storage_root(spark, root)}/streams/{job}-{tag}"
+    return f"{storage_root(spark, root)}/{_STREAMS}/{job}-{tag}"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
