@@ -21,10 +21,11 @@ STATUS_SCHEMA = "source string, status string, rows bigint, rejected bigint"
 
 
 def _stage_series(spark: SparkSession, source_dir: str, store: TableStore, start: str) -> tuple[int, int]:
-    payloads = landed.series_payloads(spark, source_dir)
-    checked = series_decode.check_payloads(payloads)
+    # Parsing the bodies takes longest by far, so the checked payloads are stored and read from there.
+    judged = series_decode.check_payloads(landed.series_payloads(spark, source_dir)).drop("observations")
+    checked = spark.read.parquet(store.write_parquet(judged, "series_payload_checks"))
     rejects_path = store.write_parquet(series_decode.rejects(checked), "series_payload_rejects")
-    long_path = store.write_parquet(series_plans.ingest_frame(payloads, start), "series_long")
+    long_path = store.write_parquet(series_plans.upserted_frame(checked, start), "series_long")
     long = spark.read.schema(SERIES_LONG_SCHEMA).parquet(long_path)
     store.write_parquet(series_plans.align_frame(long), "series_aligned")
     return long.count(), spark.read.parquet(rejects_path).count()

@@ -125,9 +125,15 @@ def kept_rows(payloads: DataFrame, start: str | None = DEFAULT_START) -> DataFra
     return ops.floor_dates(rows, start)
 
 
+def upserted_frame(checked: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
+    """:func:`ingest_frame` of payloads that have been checked already."""
+    rows = ops.floor_dates(decode.kept_rows(checked), start)
+    return ops.latest_values(rows).select(*SERIES_LONG_SCHEMA.fieldNames())
+
+
 def ingest_frame(payloads: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """The upserted long series: one row per series and date, from the latest landing."""
-    return ops.latest_values(kept_rows(payloads, start)).select(*SERIES_LONG_SCHEMA.fieldNames())
+    return upserted_frame(decode.check_payloads(payloads), start)
 
 
 def ingest_series(
