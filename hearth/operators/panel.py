@@ -25,10 +25,10 @@ def join_panel(index_yearly: DataFrame, survey: DataFrame, national: DataFrame)
     """Inner join index and survey on exact name and year, then add the national series.
 
     One output row per matching pair. ``national`` has one row per calendar year
-    and is broadcast; the index-survey join is left to the planner, which picks
-    sort-merge or, from measured sizes, a broadcast.
+    and is broadcast. Index and survey are merged: the planner takes yearly means for
+    small, as it can't see that a region has many years, and would broadcast them all.
     """
-    idx = index_yearly.select("region_name", "year", "zhvi")
+    idx = index_yearly.select("region_name", "year", "zhvi").hint("merge")
     joined = idx.join(
         survey,
         (idx["region_name"] == survey["state_name"]) & (idx["year"] == survey["year"]),
@@ -39,7 +39,7 @@ def join_panel(index_yearly: DataFrame, survey: DataFrame, national: DataFrame)
 
 def join_panel_by_code(index_yearly_by_code: DataFrame, survey: DataFrame, national: DataFrame) -> DataFrame:
     """As :func:`join_panel`, matching on state code, area code (nulls equal) and year."""
-    idx = index_yearly_by_code.select("state_code_fips", "area_code", "year", "zhvi", "region_name")
+    idx = index_yearly_by_code.select("state_code_fips", "area_code", "year", "zhvi", "region_name").hint("merge")
     cond = (
         (idx["state_code_fips"] == survey["state_fips"])
         & idx["area_code"].eqNullSafe(survey["area_code"])

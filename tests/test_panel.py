@@ -8,7 +8,10 @@ from collections import Counter
 import duckdb
 import pytest
 
+from hearth.housing import NATIONAL_SERIES
+from hearth.operators import panel as panel_ops
 from hearth.plans import panel as panel_plans
+from hearth.schemas import PANEL_COLUMNS, names
 
 LANDED = ["series_payloads", "survey_payloads", "home_value_wide", "state_codes"]
 
@@ -40,6 +43,21 @@ def test_stored_panel_reads_back_whole(spark, small_dir, store_root):
     assert stored.schema == panel_plans.PANEL_SCHEMA
 
 
+def test_yearly_means_are_not_broadcast(spark):
+    # Small tables, which the planner would broadcast if it were asked to choose.
+    years = spark.range(2010, 2012).selectExpr("CAST(id AS INT) AS year", "CAST(id AS STRING) AS name")
+    numbers = [f"1L AS {name}" for name in names(PANEL_COLUMNS) if name.startswith(("median", "total", "owner", "renter"))]
+    texts = ["name AS state_name", "name AS state_fips", "name AS area_code", "'area' AS geo_level"]
+    survey = years.selectExpr("year", *texts, *numbers, "0.5D AS homeownership_rate", "1D AS price_to_income_ratio")
+    index = years.selectExpr("year", "name AS region_name", "name AS state_code_fips", "name AS area_code", "2D AS zhvi")
+    national = years.selectExpr("year", *[f"3D AS {name}" for name in NATIONAL_SERIES])
+    for join in (panel_ops.join_panel, panel_ops.join_panel_by_code):
+        panel = join(index, survey, national)
+        plan = panel._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastExchange") == 1
+        assert sorted((r.region_name, r.zhvi, r.MSPUS) for r in panel.collect()) == [("2010", 2.0, 3.0), ("2011", 2.0, 3.0)]
+
+
 def test_panel_questions_match_reference_sql(spark, data_root):
     from hearth.plans import analytics
 
