@@ -38,17 +38,20 @@ class BatchTable:
         return F.pmod(F.xxhash64(self.spread), F.lit(BUCKETS)).cast("int")
 
     def _write(self, rows: DataFrame, batch_id: int, version: str) -> None:
-        rows = rows.select(*self._stored.fieldNames())
+        """Write rows which, in a table with a ``spread`` column, carry their bucket and are dealt by it."""
         path = f"{self.path}/{_PREFIX}{batch_id:012d}/{_ATTEMPT}{version}"
         if self.spread is None:
-            rows.write.mode("errorifexists").parquet(path)
+            rows.select(*self._stored.fieldNames()).write.mode("errorifexists").parquet(path)
         else:
-            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows = rows.select(*self._stored.fieldNames(), _BUCKET)
             rows.write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write the rows of micro-batch ``batch_id`` as a new attempt of that batch."""
-        self._write(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), batch_id, new_version_name())
+        rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        if self.spread is not None:
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        self._write(rows, batch_id, new_version_name())
 
     def committed(self) -> list[tuple[int, str]]:
         """(last batch id, folder) of what is read: the newest merged batches and those after them."""
@@ -88,14 +91,23 @@ class BatchTable:
             rows = rows.where(F.col(_BUCKET).isin(buckets))
         return rows.where(F.col(BATCH_COLUMN) > after).select(*self._stored.fieldNames())
 
-    def _newest(self, keys: list[str], order: Column | None) -> DataFrame:
+    def _newest(self, rows: DataFrame, keys: list[str], order: Column | None = None) -> DataFrame:
         values = [c for c in self._stored.fieldNames() if c not in keys]
         newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN) if order is None else order)
-        return self.rows().groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
+        return rows.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
 
     def latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row from the newest batch that wrote the key (an update log's current state)."""
-        return self._newest(keys, None).select(*self.schema.fieldNames())
+        return self._newest(self.rows(), keys).select(*self.schema.fieldNames())
+
+    def _merged(self, keys: list[str] | None, order: Column | None = None) -> DataFrame:
+        rows = self.rows()
+        if self.spread is not None:
+            # Dealt by bucket and key at once, rows are compared and written where they are.
+            rows = rows.withColumn(_BUCKET, self._bucket()).repartitionByRange(_BUCKET, self.spread)
+        if keys is None:
+            return rows
+        return self._newest(rows, keys if self.spread is None else [_BUCKET, *keys], order)
 
     def merge(self, keys: list[str] | None = None, order: Column | None = None) -> None:
         """Rewrite all completed batches as one folder, which later reads open in their place.
@@ -107,6 +119,6 @@ class BatchTable:
         done = self.committed()
         if len(done) < 2:
             return
-        rows = self.rows() if keys is None else self._newest(keys, order)
         last = done[-1][0]
-        self._write(rows.where(F.col(BATCH_COLUMN) <= last), last, f"{_MERGED}{new_version_name()}")
+        rows = self._merged(keys, order).where(F.col(BATCH_COLUMN) <= last)
+        self._write(rows, last, f"{_MERGED}{new_version_name()}")

@@ -183,6 +183,18 @@ def test_merged_batches_read_the_same(spark, tmp_path):
     assert table.rows(after=3).count() == 1
 
 
+def test_merging_shuffles_rows_once(spark, tmp_path):
+    from hearth.streaming.batches import BatchTable
+
+    table = BatchTable(spark, f"{tmp_path}/table", spark.range(1).selectExpr("id", "id AS v").schema, spread="id")
+    for batch in range(3):
+        table.write(spark.range(batch, 50).selectExpr("id", f"id + {batch} AS v"), batch)
+    plan = table._merged(["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    table.merge(["id"])
+    assert sorted(table.rows().collect()) == [(i, i + min(i, 2), min(i, 2)) for i in range(50)]
+
+
 def test_refresh_panel_resumes_after_a_stop(spark, landing, store_root, small_dir):
     panel_stream.refresh_panel(spark, landing(0), store_root)
     target = landing(1)
