@@ -34,6 +34,41 @@ def latest_values(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_of_packed(packed: DataFrame) -> DataFrame:
+    """Packed responses without the observations that a later landing of their series replaces.
+
+    ``packed`` has series_id, payload_id, landed_at, dates and values, and may have more
+    columns. Only a series that landed more than once is taken apart, into one row per
+    date, and compared. The others stay whole, so little more than the packed rows is sorted.
+    """
+    others = [c for c in packed.columns if c not in ("dates", "values")]
+    apart = F.transform(
+        F.arrays_zip("dates", "values"),
+        lambda o: F.struct(o["dates"].alias("date"), F.array(o["dates"]).alias("dates"), F.array(o["values"]).alias("values")),
+    )
+    whole = F.array(F.struct(F.lit(None).cast("date").alias("date"), "dates", "values"))
+    # A response may list a date twice.
+    alone = (F.col("landings") == 1) & (F.size(F.array_distinct("dates")) == F.size("dates"))
+    counted = packed.withColumn("landings", F.count("*").over(Window.partitionBy("series_id")))
+    parts = counted.select(*others, F.inline(F.when(alone, whole).otherwise(apart)))
+    newest = Window.partitionBy("series_id", "date").orderBy(landing_order().desc())
+    return parts.withColumn("place", F.row_number().over(newest)).where("place = 1").select(*packed.columns)
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """One row per observation of packed responses: their other columns, date and value."""
+    others = [c for c in packed.columns if c not in ("dates", "values")]
+    return packed.select(*others, F.inline(F.arrays_zip("dates", "values")).alias("date", "value"))
+
+
+def repack(packed: DataFrame) -> DataFrame:
+    """Packed responses with the parts that :func:`latest_of_packed` left of each in one row again."""
+    others = [c for c in packed.columns if c not in ("dates", "values")]
+    parts = packed.groupBy(*others).agg(F.collect_list(F.struct("dates", "values")).alias("parts"))
+    dates, values = F.flatten("parts.dates").alias("dates"), F.flatten("parts.values").alias("values")
+    return parts.select(*others, dates, values)
+
+
 def first_and_latest(rows: DataFrame) -> DataFrame:
     """Per (series_id, date): the earliest and the latest landing's value and payload."""
     first = F.min_by(F.struct("value", "payload_id"), landing_order())

@@ -137,3 +137,17 @@ def kept_payloads(checked: DataFrame) -> DataFrame:
     """Accepted payloads that list no date with two different values."""
     rows = checked.select(*[c for c in checked.columns if c != "kept"], F.explode_outer(F.array("kept")).alias("kept"))
     return rows.where(F.col("kept").isNotNull())
+
+
+def pack(checked: DataFrame, start: str | None) -> DataFrame:
+    """The observations of :func:`kept_rows` from ``start`` on, those of one response in one row.
+
+    Columns: series_id, payload_id, landed_at, dates and values, in the order of the dates. A
+    row of lists takes a fraction of the room of its single observations when it is shuffled or sorted.
+    """
+    listed = F.col("kept")
+    if start is not None:
+        listed = F.filter(listed, lambda o: o["date"] >= F.lit(start).cast("date"))
+    rows = kept_payloads(checked).select("series_id", "payload_id", "landed_at", F.sort_array(listed).alias("listed"))
+    dates, values = F.col("listed.date").alias("dates"), F.col("listed.value").alias("values")
+    return rows.where(F.size("listed") > 0).select("series_id", "payload_id", "landed_at", dates, values)

@@ -12,6 +12,8 @@ Jobs that need the history of a batch's keys read only the buckets of these keys
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,9 +51,10 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write the rows of micro-batch ``batch_id`` as a new attempt of that batch."""
         rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        if self.spread is not None:
-            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        self._write(rows, batch_id, new_version_name())
+        self._write(self._dealt(rows), batch_id, new_version_name())
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows if self.spread is None else rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
 
     def committed(self) -> list[tuple[int, str]]:
         """(last batch id, folder) of what is read: the newest merged batches and those after them."""
@@ -91,34 +94,34 @@ class BatchTable:
             rows = rows.where(F.col(_BUCKET).isin(buckets))
         return rows.where(F.col(BATCH_COLUMN) > after).select(*self._stored.fieldNames())
 
-    def _newest(self, rows: DataFrame, keys: list[str], order: Column | None = None) -> DataFrame:
+    def _newest(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         values = [c for c in self._stored.fieldNames() if c not in keys]
-        newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN) if order is None else order)
+        newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
         return rows.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*")
 
     def latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row from the newest batch that wrote the key (an update log's current state)."""
         return self._newest(self.rows(), keys).select(*self.schema.fieldNames())
 
-    def _merged(self, keys: list[str] | None, order: Column | None = None) -> DataFrame:
+    def _merged(self, keys: list[str] | None) -> DataFrame:
         rows = self.rows()
         if self.spread is not None:
             # Dealt by bucket and key at once, rows are compared and written where they are.
             rows = rows.withColumn(_BUCKET, self._bucket()).repartitionByRange(_BUCKET, self.spread)
         if keys is None:
             return rows
-        return self._newest(rows, keys if self.spread is None else [_BUCKET, *keys], order)
+        return self._newest(rows, keys if self.spread is None else [_BUCKET, *keys])
 
-    def merge(self, keys: list[str] | None = None, order: Column | None = None) -> None:
+    def merge(self, keys: list[str] | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite all completed batches as one folder, which later reads open in their place.
 
-        With ``keys`` only each key's newest row stays, or the greatest by ``order``. Rows
-        keep their batch id. A stream may go on writing meanwhile, and may write its last
+        With ``keys`` only each key's newest row stays, with ``keep`` what it makes of the rows.
+        Rows keep their batch id. A stream may go on writing meanwhile, and may write its last
         batch again: that batch is part of the merged rows already and isn't read twice.
         """
         done = self.committed()
         if len(done) < 2:
             return
         last = done[-1][0]
-        rows = self._merged(keys, order).where(F.col(BATCH_COLUMN) <= last)
-        self._write(rows, last, f"{_MERGED}{new_version_name()}")
+        rows = self._merged(keys) if keep is None else self._dealt(keep(self.rows()))
+        self._write(rows.where(F.col(BATCH_COLUMN) <= last), last, f"{_MERGED}{new_version_name()}")

@@ -14,7 +14,7 @@ from hearth.sources.store import is_dir, storage_root
 
 # Changes with the layout of the stored batches. Streams kept in another layout are left alone
 # and everything that has landed is taken in anew.
-_STREAMS = "streams-2"
+_STREAMS = "streams-3"
 
 
 def read_stream(

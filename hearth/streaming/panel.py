@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hearth.housing import DEFAULT_START, NATIONAL_SERIES
 from hearth.operators import panel as panel_ops
-from hearth.operators import series as series_ops
 from hearth.operators import survey as survey_ops
 from hearth.plans.panel import read_panel
 from hearth.sources.store import CommitLog, TableStore, year_folders
@@ -139,8 +138,7 @@ def compact_panel(
     a refresh has replaced meanwhile keep their newer rows. A compact panel isn't rewritten.
     """
     streams = _streams(spark, source_dir, job, root, start)
-    streams.series.means.merge(["series_id", "year"])
-    streams.series.winners.merge(["series_id", "date"], series_ops.landing_order())
+    streams.series.merge()
     streams.survey.rows.merge()
     streams.index.merge()
     last = streams.log.latest()

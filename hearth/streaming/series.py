@@ -4,16 +4,17 @@ One streaming query decodes each micro-batch of landed responses once and
 writes three per-batch tables:
 
 * ``rejects``: the batch's unusable responses, as they arrive;
-* ``winners``: per (series_id, date) the batch's latest landing. The current
-  long series is the latest landing over all batches' winners, chosen by
-  landing time and payload id, never by arrival, so the result does not
-  depend on the order or grouping in which responses land;
-* ``means``: for every (series_id, year) the batch touched, the yearly mean
+* ``landings``: the batch's usable responses, each with its dates and values in
+  lists. The current long series takes each date from its latest landing over
+  all batches, chosen by landing time and payload id, never by arrival, so the
+  result does not depend on the order or grouping in which responses land;
+* ``means``: for every (series_id, year) that the batch changed, the yearly mean
   recomputed from the current long series, so a revision replaces the values
   it revises. The current means are each key's newest batch.
 
-Winners lie in buckets by series, so the work for a batch grows with the history of the
-series that it brings, not with that of all.
+Landings lie in buckets by series, so the work for a batch grows with the history of the
+series that it brings, not with that of all. Replaced values are stored until ``merge``
+drops them.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ from hearth.sources import series as decode
 from hearth.streaming.batches import BatchTable
 from hearth.streaming.inputs import job_dir, read_stream, run_available
 
-WINNERS_SCHEMA = T.StructType(
+LANDINGS_SCHEMA = T.StructType(
     [
         T.StructField("series_id", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("value", T.DoubleType()),
         T.StructField("payload_id", T.LongType()),
         T.StructField("landed_at", T.TimestampType()),
+        T.StructField("dates", T.ArrayType(T.DateType())),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
     ]
 )
 REJECTS_SCHEMA = T.StructType(
@@ -64,12 +65,13 @@ class SeriesStream:
         self.spark = spark
         self.base = base
         self.rejects = BatchTable(spark, f"{base}/rejects", REJECTS_SCHEMA)
-        self.winners = BatchTable(spark, f"{base}/winners", WINNERS_SCHEMA, spread="series_id")
+        self.landings = BatchTable(spark, f"{base}/landings", LANDINGS_SCHEMA, spread="series_id")
         self.means = BatchTable(spark, f"{base}/means", MEANS_SCHEMA)
 
     def long(self) -> DataFrame:
         """The current upserted long series: series_id, date, value, payload_id."""
-        return merge_winners(self.winners.rows()).select("series_id", "date", "value", "payload_id")
+        current = ops.unpack(ops.latest_of_packed(self.landings.rows()))
+        return current.select("series_id", "date", "value", "payload_id")
 
     def yearly_means(self) -> DataFrame:
         return self.means.latest(["series_id", "year"])
@@ -80,34 +82,27 @@ class SeriesStream:
         run_available(writer, f"{self.base}/checkpoint")
 
     def _batch(self, payloads: DataFrame, batch_id: int, start: str | None) -> None:
-        checked = decode.check_payloads(payloads).persist()
+        checked = decode.check_payloads(payloads).drop("observations").persist()
         try:
             self.rejects.write(decode.rejects(checked), batch_id)
-            rows = ops.floor_dates(decode.kept_rows(checked), start)
-            self.winners.write(merge_winners(rows), batch_id)
+            self.landings.write(decode.pack(checked, start), batch_id)
         finally:
             checked.unpersist()
-        won = self.winners.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id)
-        touched = won.select("series_id", F.year("date").cast("int").alias("year")).distinct()
+        landed_now = self.landings.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id)
+        series = landed_now.select("series_id").distinct()
         # The history of the batch's series alone.
-        current = merge_winners(self.winners.rows(like=won)).withColumn("year", F.year("date").cast("int"))
-        affected = current.join(touched, ["series_id", "year"], "left_semi")
-        means = affected.groupBy("series_id", "year").agg(
-            F.avg("value").alias("mean_value"), F.count("value").alias("observations")
+        known = self.landings.rows(like=series).join(series, "series_id", "left_semi")
+        current = ops.unpack(ops.latest_of_packed(known))
+        means = current.groupBy("series_id", F.year("date").cast("int").alias("year")).agg(
+            F.avg("value").alias("mean_value"), F.count("value").alias("observations"), F.max("batch_id").alias("newest")
         )
-        self.means.write(means, batch_id)
-
-
-def merge_winners(rows: DataFrame) -> DataFrame:
-    """Per (series_id, date) the latest landing: later landed_at, ties to the larger payload_id."""
-    win = F.max_by(F.struct("value", "payload_id", "landed_at"), ops.landing_order())
-    return rows.groupBy("series_id", "date").agg(win.alias("w")).select(
-        "series_id",
-        "date",
-        F.col("w.value").alias("value"),
-        F.col("w.payload_id").alias("payload_id"),
-        F.col("w.landed_at").alias("landed_at"),
-    )
+        # In other years none of the batch's values counts.
+        self.means.write(means.where(F.col("newest") == batch_id), batch_id)
+
+    def merge(self) -> None:
+        """Rewrite the tables' small batches as one each, without the values that later landings replaced."""
+        self.means.merge(["series_id", "year"])
+        self.landings.merge(keep=lambda rows: ops.repack(ops.latest_of_packed(rows)))
 
 
 def series_stream(

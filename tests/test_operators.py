@@ -240,3 +240,30 @@ def test_panel_and_history_questions_match_reference_sql(spark, data_root, scale
         (series_plans.series_revision_history, series_plans.SERIES_REVISION_HISTORY_SQL),
     ]:
         assert rows(job(spark, folder).collect()) == rows(con.execute(sql).fetchall())
+
+
+def test_packed_responses_keep_the_latest_values(spark):
+    # Made up for the test: (series, response, landing day, {day: value}).
+    listed = [
+        ("A", 1, 5, [(1, 1.0), (2, None), (2, None)]),
+        ("B", 2, 5, [(1, 1.0), (2, 2.0), (3, 3.0)]),
+        ("B", 3, 6, [(2, 2.5), (4, 4.0)]),
+        ("B", 4, 6, [(4, None)]),
+        ("C", 5, 5, [(1, 7.0), (2, 8.0)]),
+        (None, 6, 5, [(1, 9.0)]),
+    ]
+    rows = [
+        (name, response, dt.datetime(2020, 1, landed), [dt.date(2020, 2, d) for d, _ in obs], [v for _, v in obs])
+        for name, response, landed, obs in listed
+    ]
+    kind = "series_id string, payload_id long, landed_at timestamp, dates array<date>, values array<double>"
+    packed = spark.createDataFrame(rows, kind)
+    latest = series_ops.latest_of_packed(packed)
+    columns = ["series_id", "date", "value", "payload_id"]
+    want = sorted(map(str, series_ops.latest_values(series_ops.unpack(packed)).select(*columns).collect()))
+    assert sorted(map(str, series_ops.unpack(latest).select(*columns).collect())) == want and len(want) == 9
+    # What has landed once is never taken apart.
+    assert latest.where("series_id = 'C'").count() == 1
+    again = series_ops.repack(latest)
+    assert sorted(map(str, series_ops.unpack(again).select(*columns).collect())) == want
+    assert again.count() == again.select("payload_id").distinct().count()

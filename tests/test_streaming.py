@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from hearth.operators import series as series_ops
 from hearth.plans import index as index_plans
 from hearth.plans import panel as panel_plans
 from hearth.plans import series as series_plans
@@ -62,6 +63,19 @@ def test_series_stream_in_steps(spark, landing, store_root, small_dir):
     assert _rows(rejects) == _rows(series_plans.series_payload_rejects(spark, small_dir))
 
 
+def test_series_responses_are_stored_whole(spark, landing, store_root, small_dir):
+    for part in range(PARTS):
+        stream = series_stream.series_stream(spark, landing(part), store_root)
+    stored = stream.landings.rows()
+    assert stored.count() == stored.select("payload_id").distinct().count()
+    want, means = _rows(stream.long()), _rows(stream.yearly_means())
+    listed = series_ops.unpack(stored).count()
+    stream.merge()
+    # Merging drops the values that later landings replaced, and nothing else.
+    assert series_ops.unpack(stream.landings.rows()).count() == sum(want.values()) < listed
+    assert _rows(stream.long()) == want and _rows(stream.yearly_means()) == means
+
+
 def test_survey_stream_in_steps(spark, landing, store_root, small_dir):
     for part in range(PARTS):
         rows = survey_stream.stream_survey_ingest(spark, landing(part), store_root)
