@@ -2,8 +2,9 @@
 
 Each micro-batch's wide rows are stored with their months in lists, in buckets by
 region name. For the names that the batch brings, the yearly means are then computed
-anew from all their stored months, of which exact copies count once. The current means
-are each key's newest batch.
+anew from all their stored months, of which exact copies count once. Only names with more
+than one stored row can have copies; the months of all others are averaged where they are
+read and never shuffled. The current means are each key's newest batch.
 
 Nothing is kept in a state store, and the work for a batch grows with the months of its own
 regions. Copies that land again and again are stored until ``merge`` drops them.
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from hearth.housing import DEFAULT_START
 from hearth.operators import index as ops
+from hearth.operators.clean import require
 from hearth.schemas import INDEX_ID_COLUMNS
 from hearth.sources import index as wide_index
 from hearth.sources import landed
@@ -60,9 +62,23 @@ class IndexStream:
         identifiers = [c for c in INDEX_ID_COLUMNS if c != "region_name"]
         named = wide_index.pack(wide.where(F.col("region_name").isNotNull()), start)
         self.months.write(named.withColumn("others", F.xxhash64(*identifiers)), batch_id)
-        names = self.months.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id).select("region_name").distinct()
-        known = self.months.rows(like=names).join(names, "region_name", "left_semi").drop("batch_id")
-        self.means.write(ops.yearly_means(ops.clean(known)), batch_id)
+        self._write_means(batch_id)
+
+    def _write_means(self, batch_id: int) -> None:
+        landed_now = self.months.rows(after=batch_id - 1).where(F.col("batch_id") == batch_id)
+        known = self.months.rows(like=landed_now)
+        stored = known.groupBy("region_name").agg(F.count("*").alias("rows"), F.max("batch_id").alias("newest"))
+        shared = stored.where((F.col("rows") > 1) & (F.col("newest") == batch_id)).select("region_name").persist()
+        try:
+            # Once counted, the planner knows their size, and doesn't shuffle all months to find those of a few names.
+            shared.count()
+            alone = ops.unpack(landed_now.join(shared, "region_name", "left_anti"))
+            compared = ops.clean(known.join(shared, "region_name", "left_semi").drop("batch_id"))
+            columns = ["region_name", "date", "zhvi"]
+            months = require(alone, ["zhvi"]).select(columns).unionByName(compared.select(columns))
+            self.means.write(ops.yearly_means(months), batch_id)
+        finally:
+            shared.unpersist()
 
     def merge(self) -> None:
         """Rewrite the tables' small batches as one each, and repeated rows once."""

@@ -69,8 +69,11 @@ def refresh(
     )
     # At most one row per calendar year.
     years = [row.year for row in touched.collect() if row.year is not None]
-    index_yearly = index.yearly_means().where(F.col("year").isin(years))
-    clean_survey = survey_ops.clean(survey.survey().where(F.col("year").isin(years)))
+    surveyed = survey.survey().where(F.col("year").isin(years))
+    clean_survey = survey_ops.clean(surveyed)
+    # Surveys leave out many years, whose means would be compared and shuffled for nothing.
+    survey_years = [row.year for row in surveyed.select("year").distinct().collect()]
+    index_yearly = index.yearly_means().where(F.col("year").isin(survey_years))
     national = _national(series.yearly_means().where(F.col("year").isin(years)))
     rebuilt = panel_ops.join_panel(index_yearly, clean_survey, national)
     written = TableStore(spark, root).write_years(rebuilt, "panel")

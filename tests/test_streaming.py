@@ -13,6 +13,7 @@ from hearth.plans import index as index_plans
 from hearth.plans import panel as panel_plans
 from hearth.plans import series as series_plans
 from hearth.plans import survey as survey_plans
+from hearth.schemas import INDEX_ID_COLUMNS
 from hearth.sources.store import CommitLog, TableStore, year_folders
 from hearth.streaming import batches
 from hearth.streaming import index as index_stream
@@ -91,6 +92,31 @@ def test_index_stream_in_steps(spark, landing, store_root, small_dir):
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
 
 
+def test_only_regions_of_several_rows_are_compared(spark, tmp_path, store_root, monkeypatch):
+    folder, compared, clean = tmp_path / "home_value_wide.parquet", [], index_stream.ops.clean
+    folder.mkdir()
+
+    def watched(packed):
+        compared.append({row.region_name for row in packed.select("region_name").collect()})
+        return clean(packed)
+
+    def land(part, *rows):
+        months = "m2001_01_31 double, m2001_02_28 double, m2002_01_31 double"
+        ids = ", ".join(f"{c} string" for c in INDEX_ID_COLUMNS)
+        wide = [(*[name] * len(INDEX_ID_COLUMNS), *values) for name, *values in rows]
+        pq.write_table(spark.createDataFrame(wide, f"{ids}, {months}").toArrow(), folder / f"{part}.parquet")
+        means = index_stream.stream_index_yearly(spark, str(tmp_path), store_root)
+        return {(r.region_name, r.year): r.zhvi for r in means.collect()}
+
+    monkeypatch.setattr(index_stream.ops, "clean", watched)
+    first = land(0, ("Alone", 2.0, 4.0, None), ("Twice", 1.0, 3.0, 8.0), ("Twice", 1.0, 5.0, 8.0))
+    assert first == {("Alone", 2001): 3.0, ("Twice", 2001): 3.0, ("Twice", 2002): 8.0}
+    # A region that lands again is compared with what is stored of it.
+    second = land(1, ("Alone", 2.0, 6.0, 9.0), ("New", None, 7.0, None))
+    assert second == first | {("Alone", 2001): 4.0, ("Alone", 2002): 9.0, ("New", 2001): 7.0}
+    assert compared == [{"Twice"}, {"Alone"}]
+
+
 def test_reject_counts_in_steps(spark, landing, store_root, small_dir):
     for part in range(PARTS):
         counts = reject_stream.stream_reject_counts(spark, landing(part), store_root)
